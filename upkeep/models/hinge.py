@@ -1,0 +1,124 @@
+"""Fitting many support vector machines in the same few passes over the rows.
+
+Each is solved in the primal by Newton's method (Chapelle 2007), on a hinge loss whose corner is rounded
+off and then sharpened pass by pass. A pass sums every unfinished machine's loss, gradient and curvature.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Generator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from upkeep.functions.arrays import matrix, vector
+from upkeep.models.kernel import Basis
+from upkeep.operators.points import Points, sum_over
+
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 100
+# A fit ends when a Newton step promises less than this share of the objective.
+TOLERANCE = 1e-4
+# The multiples of a Newton step that one pass tries together, in place of a line search over many passes.
+_STEP_LENGTHS = np.array([0, 1 / 16, 1 / 4, 1 / 2, 1, 2])
+
+
+@dataclass(frozen=True)
+class HingeProblem:
+    """Minimize |w|^2 / 2 + pull * b + c * sum(max(0, margin - y * (w.x + b))).
+
+    y is -1 for rows with `label` 0 and otherwise 1. Rows whose `fold` is `held_out` are left out.
+    The corner of the loss is rounded over `corner` to either side, which raises it by at most a quarter of
+    that. The fit starts with a corner that is wider by `halvings` factors of two.
+    """
+
+    basis: Basis
+    c: float
+    held_out: int | None = None
+    margin: float = 1.0
+    pull: float = 0.0
+    corner: float = 0.125
+    halvings: int = 4
+
+
+class _Trial(NamedTuple):
+    """Candidate weights for a problem, one row for each step length."""
+
+    problem: HingeProblem
+    candidates: np.ndarray
+    corner: float
+
+    @property
+    def length(self) -> int:
+        steps, size = self.candidates.shape
+        return steps + steps * size + size**2
+
+    def sums(self, terms: np.ndarray, signs: np.ndarray, folds: np.ndarray | None) -> np.ndarray:
+        """Over these rows, end to end: each candidate's loss, each one's gradient, and their mean curvature."""
+        shortfall = self.problem.margin - signs * (self.candidates @ terms.T)
+        if self.problem.held_out is not None:
+            shortfall[:, folds == self.problem.held_out] = -self.corner
+        slope = np.clip(shortfall / (2 * self.corner) + 0.5, 0, 1)
+        losses = np.where(slope < 1, self.corner * slope**2, shortfall).sum(axis=1)
+        bend = ((slope > 0) & (slope < 1)).mean(axis=0) / (2 * self.corner)
+        bending = terms[bend > 0] * np.sqrt(bend[bend > 0, None])
+        return np.concatenate([losses, (-(slope * signs) @ terms).ravel(), (bending.T @ bending).ravel()])
+
+
+def _newton(problem: HingeProblem) -> Generator[_Trial, np.ndarray, np.ndarray]:
+    """Yields the weights to try, receives their sums over all rows, and returns the best weights."""
+    penalty = np.pad(problem.basis.penalty, (0, 1))
+    steps, size = len(_STEP_LENGTHS), len(penalty)
+    weights, direction, caution = np.zeros(size), np.zeros(size), 1.0
+    for passes in range(MAX_PASSES):
+        corner = problem.corner * 2 ** max(problem.halvings - passes, 0)
+        candidates = weights + np.outer(caution * _STEP_LENGTHS, direction)
+        sums = problem.c * (yield _Trial(problem, candidates, corner))
+        losses, gradients, curvature = np.split(sums, [steps, steps + steps * size])
+        objectives = losses + (candidates @ penalty * candidates).sum(axis=1) / 2 + problem.pull * candidates[:, -1]
+        best = objectives.argmin()
+        weights = candidates[best]
+        caution = caution * _STEP_LENGTHS[1] if best == 0 and passes > problem.halvings else 1.0
+
+        gradient = gradients.reshape(steps, size)[best] + penalty @ weights
+        gradient[-1] += problem.pull
+        curvature = curvature.reshape(size, size) + penalty
+        # One row's worth of curvature bounds the intercept's step when no row lies in the corner.
+        curvature[-1, -1] = curvature[-1, -1] or problem.c / (2 * corner)
+        direction = -np.linalg.solve(curvature, gradient)
+        if passes >= problem.halvings and -gradient @ direction <= TOLERANCE * abs(objectives[best]):
+            return weights
+    log.warning("A support vector machine had not converged after %d passes", MAX_PASSES)
+    return weights
+
+
+def _sums_of(points: Points, trials: Sequence[_Trial]) -> list[np.ndarray]:
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        features, columns = matrix(batch["features"]), batch.schema.names
+        signs = 2.0 * vector(batch["label"]) - 1 if "label" in columns else np.ones(len(batch))
+        folds = vector(batch["fold"]) if "fold" in columns else None
+        bases = {id(trial.problem.basis): trial.problem.basis for trial in trials}
+        terms = {key: basis.terms(features) for key, basis in bases.items()}
+        return np.concatenate([trial.sums(terms[id(trial.problem.basis)], signs, folds) for trial in trials])
+
+    ends = np.cumsum([trial.length for trial in trials])
+    return np.split(sum_over(points, measure, int(ends[-1])), ends[:-1])
+
+
+def solve(points: Points, problems: Sequence[HingeProblem]) -> list[np.ndarray]:
+    """The weights of each problem's basis terms, with the intercept last."""
+    solvers = [_newton(problem) for problem in problems]
+    trials, solutions = {number: next(solver) for number, solver in enumerate(solvers)}, {}
+    with points.cached() as rows:
+        while trials:
+            for number, sums in zip(list(trials), _sums_of(rows, list(trials.values())), strict=True):
+                try:
+                    trials[number] = solvers[number].send(sums)
+                except StopIteration as finished:
+                    solutions[number] = finished.value
+                    del trials[number]
+    return [solutions[number] for number in range(len(problems))]
