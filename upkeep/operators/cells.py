@@ -21,7 +21,9 @@ from upkeep.operators.points import TASK_ROWS, Points
 
 # The tree is sent to every task. Rather than aim for more cells than this, cells grow.
 MAX_CELLS = 2**17
-_MIN_CELL_ROWS = 1024
+MIN_CELL_ROWS = 1024
+# A cell holds this many times the square root of all rows, so the cells and their number grow alike.
+CELL_ROWS_PER_ROOT = 16
 # A cell is measured out with this many sample rows, at least and at most.
 _CELL_SAMPLE = (32, 256)
 _NODES_PER_CELL = 32
@@ -31,8 +33,8 @@ Splitter = Callable[[pa.Table, float, float], Trees]
 
 
 def cell_capacity(rows: int, most: int = TASK_ROWS, trees: int = 1) -> int:
-    """The rows per cell to aim for. Both the cells and their number grow with the square root of the rows."""
-    return max(min(16 * math.isqrt(rows), most), _MIN_CELL_ROWS, rows * trees // MAX_CELLS)
+    """The rows per cell to aim for when each of `trees` trees divides that many rows."""
+    return max(min(CELL_ROWS_PER_ROOT * math.isqrt(rows), most), MIN_CELL_ROWS, rows * trees // MAX_CELLS)
 
 
 def with_cells(df: DataFrame, trees: Trees) -> DataFrame:

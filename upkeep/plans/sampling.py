@@ -43,10 +43,13 @@ def build_training_sets_split_first(spark: SparkSession, data_dir: str, output_d
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the readings 70/30 at random with the same failure share on both sides. Writes `split_sizes`."""
+    """Split the readings 70/30 at random with the same failure share on both sides.
+
+    Writes the returned `split`, and the `split_sizes` of each class.
+    """
     split = split_readings(read_table(spark, data_dir, "readings").select("reading_id", "failure"))
-    OutputFolder(spark, output_dir).write_table("split_sizes", split_sizes(split, ["failure"]))
-    return split
+    tables = {"split": lambda: split, "split_sizes": lambda: split_sizes(split, ["failure"])}
+    return OutputFolder(spark, output_dir).write_tables(tables)["split"]
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
