@@ -60,7 +60,7 @@ def points_of(spark, features, ids=None, **columns):
     """A matrix as `Points` in several partitions, numbered from 0 unless ids are given."""
     ids = np.arange(len(features)) if ids is None else ids
     table = pa.table({"id": ids, "features": pa.array(list(features), pa.list_(pa.float64())), **columns})
-    return Points.stored(spark.createDataFrame(table).repartition(3), "test-points")
+    return Points.stored(spark.createDataFrame(table).repartition(3))
 
 
 def _same(found, wanted, tolerance):

@@ -8,7 +8,6 @@ from tests.awkward import GOOD_LINE
 from tests.support import assert_same_rows, rows_of, table_rows
 from upkeep.operators.encoding import Vocabulary, one_hot
 from upkeep.plans import ingestion, preparation
-from upkeep.sources.csv_lines import read_upload_folder
 from upkeep.sources.schemas import UPLOADED_READING
 from upkeep.sources.tables import SchemaError, read_table
 
@@ -29,7 +28,7 @@ def test_a_folder_of_csv_files_is_ingested(spark, tmp_path, output):
     (uploads := tmp_path / "uploads").mkdir()
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
         (uploads / name).write_bytes(line_end.join([",".join(UPLOADED_READING), '"open', GOOD_LINE, "", ""]).encode())
-    stored = ingestion.ingest_lines(read_upload_folder(spark.read, str(uploads)), output)
+    stored = ingestion.ingest_reading_csv(spark, str(tmp_path), output.root, uploads=str(uploads))
     assert_same_rows(stored, [brute_force.csv_record(GOOD_LINE)] * 2)
     assert sorted(output.read_table("rejected_lines").collect()) == [
         ("unix.csv", '"open', "shape", 1),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame_of
 from upkeep.operators import components, quantiles, splitting
 from upkeep.operators.joins import salted_join
-from upkeep.operators.ordering import running_totals, sampled_blocks, with_positions
+from upkeep.operators.ordering import running_totals, with_blocks, with_positions
 
 
 def test_quantiles_stay_exact_over_several_passes(spark, monkeypatch, no_broadcasts):
@@ -47,7 +47,7 @@ def test_running_totals_carry_over_blocks(lopsided):
 
 
 def test_blocks_split_a_hot_key_with_a_hot_step(lopsided):
-    sizes = frame_of(lopsided.groupBy("key", sampled_blocks(lopsided, ["key"], ["step", "id"])).count())
+    sizes = frame_of(with_blocks(lopsided, ["key"], ["step", "id"], "block").groupBy("key", "block").count())
     assert sizes["count"].max() < 6000 / 20
 
 

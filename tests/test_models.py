@@ -12,14 +12,16 @@ from tests.support import frame_of, points_of
 from upkeep.functions.regression_trees import Limits, regression_trees
 from upkeep.models import boosting, tuning
 from upkeep.models.binning import BinnedRows
+from upkeep.models.features import labelled_points
 from upkeep.models.forest import Forest, ForestShape
-from upkeep.models.hinge import HingeProblem, solve
 from upkeep.models.kernel import Basis
+from upkeep.models.linear import CrossFit, Hinge, LogLoss, Problem, solve
 from upkeep.models.random_forest import RandomForest
 from upkeep.models.remaining_life import RemainingLifeModel
 from upkeep.operators.points import Points, sum_over
 from upkeep.plans import classification, life_histories
 from upkeep.sources.schemas import DAILY_SENSORS
+from upkeep.sources.tables import read_table
 
 
 def ring_problem(rows, seed):
@@ -107,11 +109,11 @@ def test_boosted_leaves_follow_from_all_earlier_trees(train, monkeypatch):
     model = boosting.GradientBoosting.fit(BinnedRows.of(train, 4), {"learning_rate": 0.3, "max_depth": 2, "trees": 9})
     points, labels = ring_problem(3000, seed=0)
     bins = np.ascontiguousarray(model.bins.of(points).T)
-    assert (model.ensemble.places(bins, 0, 1) == ~best_split(bins.T, labels)).all()
+    assert (model.ensemble.leaves(bins)[0] // 2 == ~best_split(bins.T, labels)).all()
 
     margins = np.full(3000, math.log(labels.mean() / (1 - labels.mean())))
     for tree in range(9):
-        chance, leaves = 1 / (1 + np.exp(-margins)), model.ensemble.places(bins, tree, 2)
+        chance, leaves = 1 / (1 + np.exp(-margins)), model.ensemble.leaves(bins)[tree]
         for inside in (leaves == leaf for leaf in set(leaves)):
             margins[inside] += 0.3 * (labels - chance)[inside].sum() / (chance * (1 - chance))[inside].sum()
     found = frame_of(model.with_probability(train.frame), "id").probability
@@ -124,11 +126,30 @@ def test_the_hinge_solver_reaches_mllibs_minimum(train):
     def objective(weights, intercept):
         return weights @ weights / 2 + np.maximum(0, 1 - (2 * labels - 1) * (points @ weights + intercept)).sum()
 
-    (ours,) = solve(train, [HingeProblem(Basis.linear(4), c=1.0)])
+    (ours,) = solve(train, [Problem(Basis.linear(4), Hinge(), c=1.0)])
     theirs = LinearSVC(regParam=1 / 3000, standardization=False).fit(as_vectors(train.frame))
     assert objective(ours[:-1], ours[-1]) <= 1.001 * objective(theirs.coefficients.toArray(), theirs.intercept)
 
 
+def test_each_logistic_fit_of_a_search_is_the_minimum_without_its_fold(train):
+    (points, labels), basis, penalties = ring_problem(3000, seed=0), Basis.linear(4), (0.01, 10.0)
+    fits = CrossFit.of(train, [Problem(basis, LogLoss(), c) for c in penalties], folds=5)
+    margins = np.stack(frame_of(fits.held_out, "id").margins)
+    for place, c in enumerate(penalties):
+        np.testing.assert_allclose(fits.weights[place], brute_force.logistic_weights(points, labels, c), atol=1e-4)
+        for held in (np.arange(3000) % 5 == fold for fold in range(5)):
+            weights = brute_force.logistic_weights(points[~held], labels[~held], c)
+            np.testing.assert_allclose(margins[held, place], points[held] @ weights[:-1] + weights[-1], atol=1e-4)
+
+
+def test_radial_machines_converge_in_a_few_passes_despite_far_outliers(spark, fleet_dir, monkeypatch, caplog):
+    monkeypatch.setattr("upkeep.models.linear.MAX_PASSES", 25)
+    points = labelled_points(read_table(spark, fleet_dir, "readings"))
+    basis = Basis.radial(points)
+    solve(points, [Problem(basis, Hinge(), c) for c in (0.1, 1.0, 10.0)])
+    assert "not converged" not in caplog.text
+
+
 def test_landmarks_reproduce_the_radial_kernel(train):
     basis, points = Basis.radial(train), ring_problem(300, seed=2)[0]
     terms = basis.terms(points)[:, :-1]

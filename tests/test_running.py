@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from upkeep import cli
 from upkeep.jobs import JOBS
-from upkeep.sources.workspace import materialize, shared_folder
+from upkeep.sources.workspace import materialize_with, shared_folder
 
 
 def test_help_names_every_job():
@@ -28,8 +29,10 @@ def test_a_stream_takes_its_pace_from_the_command_line(awkward_dir, output):
 
 
 def test_working_tables_lie_in_the_sessions_shared_folder(spark):
-    files = materialize(spark.range(3), "test").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    table, figures = materialize_with(spark.range(53, numPartitions=53), F.count("*"), F.max("id"))
+    assert list(shared.glob("*/rdd-*/part-00052"))
+    assert figures == [table.count(), 52]
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
+from tests.awkward import GOOD_LINE
 from tests.support import assert_same_rows, frame_of, pick, rows_of, run_sql, table_rows, write_table
 from upkeep.models.remaining_life import RemainingLifeModel
 from upkeep.plans.life_histories import machine_days
 from upkeep.sources.outputs import OutputFolder
-from upkeep.sources.schemas import DAILY_SENSORS
+from upkeep.sources.schemas import DAILY_SENSORS, UPLOADED_READING
 from upkeep.sources.tables import literal_table, read_table
 from upkeep.streaming import messages, monitors, readings, results_sql
 from upkeep.streaming.runner import Pace, fit_once, read_stream, run_stream
@@ -134,8 +135,8 @@ def test_monitored_days(spark, run_in_stages, awkward_dir, output):
     assert_same_rows(found, expected, tolerance=0)
 
     log = frame_of(AppendTable(output.child("alert_log"), monitors.LOG_ENTRY).read(), "equipment_id", "entry_no")
-    by_machine = sorted(expected, key=lambda row: row["equipment_id"])
-    entries = [(row["dia"], kind) for row in by_machine for kind in ["warning"] * row["flag"] + ["alert"] * row["alert"]]
+    rows = sorted(expected, key=lambda row: row["equipment_id"])
+    entries = [(row["dia"], kind) for row in rows for kind in ["warning"] * row["flag"] + ["alert"] * row["alert"]]
     assert list(zip(log.dia, log.kind)) == entries
     assert (log.entry_no == log.groupby("equipment_id").cumcount() + 1).all()
 
@@ -223,6 +224,30 @@ def test_a_replayed_history_raises_the_same_alerts(spark, small_dir, tmp_path, o
     assert_same_rows(alerts, run_sql(results_sql.MAINTENANCE_ALERTS, small_dir))
 
 
+def test_the_rehearsed_monitor_counts_each_machines_days_in_their_order(spark, awkward_dir, output):
+    series = frame_of(monitors.replay_monitor_stream(spark, awkward_dir, output.root, deliveries=2))
+    chart = series.pivot(index=["equipment_id", "dia"], columns="series", values="value").reset_index()
+    shown = [*DAILY_SENSORS, "rul"]
+    np.testing.assert_array_equal(chart[shown], brute_force.finite_columns(brute_force.load_days(awkward_dir), shown))
+    expected = pd.DataFrame(brute_force.count_in_order(with_flags(chart.to_dict("records"))))
+    assert chart.flag.tolist() == expected.flag.tolist()
+    assert chart.alert.tolist() == expected.alert.tolist() and chart.alert.any()
+    assert len(list(Path(output.path("scored_days")).iterdir())) == 2
+
+
+def test_csv_files_are_scored_as_they_are_uploaded(spark, small_dir, tmp_path, output):
+    (uploads := tmp_path / "uploads").mkdir()
+    for number in (1, 2):
+        (uploads / f"{number}.csv").write_text("\n".join([",".join(UPLOADED_READING), GOOD_LINE, "too,short"]))
+        assert readings.score_failures_stream(spark, small_dir, output.root, uploads=str(uploads)).count() == number
+    assert sorted(frame_of(output.read_table("rejected_lines")).file_name) == ["1.csv", "2.csv"]
+
+
+def test_a_stream_refuses_a_table_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sensor_messages"):
+        messages.subscribe_messages_stream(spark, str(tmp_path))
+
+
 def test_broker_records_become_sensor_messages(spark):
     records = spark.sql(
         "SELECT 'plant' AS topic, 1 AS partition, 5L AS offset, timestamp'2024-05-01 12:00:00+02:00' AS timestamp, "

@@ -14,11 +14,13 @@ from upkeep.session import build_session
 from upkeep.sources.outputs import OutputFolder
 from upkeep.streaming.runner import Pace
 
+# The annotations of the job parameters that can be set from the command line, and how to read each.
+_OPTION_TYPES = {"int": int, "float": float, "str | None": str}
 
-def _number_options(job: Callable[..., DataFrame]) -> dict[str, int | float]:
-    """A job's parameters that have a number as their default."""
-    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: default for name, default in defaults.items() if isinstance(default, int | float)}
+
+def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [each for each in parameters if each.kind is each.KEYWORD_ONLY and each.annotation in _OPTION_TYPES]
 
 
 def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
@@ -35,9 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for this job's outputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print that many rows of the result")
-        for option, default in _number_options(job).items():
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        for option in _options(job):
+            flag, read = f"--{option.name.replace('_', '-')}", _OPTION_TYPES[option.annotation]
+            command.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
         if _takes(job, "pace"):
             command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval like '5 seconds'")
             command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
@@ -47,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. If it stores nothing itself, its result is stored under the job's name."""
     job = JOBS[arguments.job]
-    options = {name: getattr(arguments, name) for name in _number_options(job)}
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if _takes(job, "pace"):
         options["pace"] = Pace(arguments.every, arguments.files_per_batch)
     if _takes(job, "output_dir"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import TypeVar
 
 import numpy as np
@@ -12,8 +13,13 @@ from pyspark.sql import functions as F
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.expr(f"double({quoted(value)})") if isinstance(value, str) else value.cast("double")
 
 
 def is_finite(value: Column | str) -> Column:
@@ -42,6 +48,11 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def weighted_sum(array: str, weights: Iterable[float]) -> Column:
+    """The dot product of an array column and fixed weights, spelt out so that Spark compiles it."""
+    return F.expr(" + ".join(f"{quoted(array)}[{place}] * {weight}D" for place, weight in enumerate(weights)))
+
+
 def settle(value: Numbers) -> Numbers:
     """Finite values cut to 38 significant bits (Veltkamp's splitting).
 

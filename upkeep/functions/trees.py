@@ -33,6 +33,16 @@ class Trees(NamedTuple):
     def unsplit(cls, roots: int) -> Trees:
         return cls(np.zeros(roots, int), np.full(roots, np.inf), np.arange(roots), np.ones(roots), np.zeros(roots))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """The trees of all parts, in their order."""
+        starts = np.cumsum([0, *(len(part.left) for part in parts)])
+        moved = [part._replace(left=part.left + start) for part, start in zip(parts, starts)]
+        below_root = np.concatenate([np.arange(len(part.left)) >= len(part.roots) for part in parts])
+        order = np.argsort(below_root, kind="stable")
+        whole = cls(*(np.concatenate(arrays)[order] for arrays in zip(*moved, strict=True)))
+        return whole._replace(left=np.argsort(order, kind="stable")[whole.left])
+
     @classmethod
     def from_row(cls, table: pa.Table, row: int = 0) -> Trees:
         return cls(*(vector(table[name][row].values) for name in cls._fields))

@@ -22,7 +22,7 @@ TEST_SHARE = 0.2
 def split_labelled_days(histories: DataFrame, columns: Sequence[str] = DAILY_SENSORS) -> DataFrame:
     """The distinct machine days that have a `rul`, with `columns` and a `split` that holds out a fifth."""
     days = histories.where(F.isnotnull("rul")).select(*MACHINE_DAY, "rul", *columns).distinct()
-    return with_split(materialize(days, "labelled-days"), MACHINE_DAY, TEST_SHARE)
+    return with_split(materialize(days), MACHINE_DAY, TEST_SHARE)
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class RemainingLifeModel:
         merged = train.agg(
             F.min(F.xxhash64(*MACHINE_DAY)).alias("id"), F.count("*").alias("weight"), F.sum("rul").alias("total")
         )
-        examples = Points.stored(merged, "life-examples")
+        examples = Points.stored(merged)
         if not examples.count:
             raise ValueError("There are no machine days with a known remaining life to learn from")
         scaling.save(folder)

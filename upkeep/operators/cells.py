@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,8 +33,11 @@ Splitter = Callable[[pa.Table, float, float], Trees]
 
 
 def cell_capacity(rows: int, most: int = TASK_ROWS, trees: int = 1) -> int:
-    """The rows per cell to aim for when each of `trees` trees divides that many rows."""
-    return max(min(CELL_ROWS_PER_ROOT * math.isqrt(rows), most), MIN_CELL_ROWS, rows * trees // MAX_CELLS)
+    """The rows per cell to aim for when each of `trees` trees divides that many rows.
+
+    Several trees keep the cores busy with fewer cuts each, so their cells may be larger, up to `most`.
+    """
+    return max(min(CELL_ROWS_PER_ROOT * math.isqrt(rows) * trees, most), MIN_CELL_ROWS, rows * trees // MAX_CELLS)
 
 
 def with_cells(df: DataFrame, trees: Trees) -> DataFrame:
@@ -49,9 +52,14 @@ def with_cells(df: DataFrame, trees: Trees) -> DataFrame:
     return df.withColumn("cell", F.coalesce(leaves("features", root), F.lit(0)) if trees.is_split.any() else root)
 
 
+def by_cell(df: DataFrame, tasks: int) -> GroupedData:
+    """The rows of each `cell`, with the cells dealt in turn to a set number of tasks: bytes understate their cost."""
+    return df.withColumn("cell", F.col("cell").cast("int")).repartitionById(tasks, "cell").groupBy("cell")
+
+
 def per_cell(points: Points, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply `work` to the rows of each cell. The tasks are set here, since bytes understate their cost."""
-    return points.frame.repartition(points.tasks, "cell").groupBy("cell").applyInArrow(work, schema)
+    """Apply `work` to the rows of each cell."""
+    return by_cell(points.frame, points.tasks).applyInArrow(work, schema)
 
 
 def _subtrees(sample: Points, split: Splitter, leaf_rows: float, rate: float) -> dict[int, Trees]:

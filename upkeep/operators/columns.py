@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from upkeep.functions.numeric import is_finite, nan_to_null
+from upkeep.functions.numeric import is_finite, nan_to_null, quoted
 from upkeep.sources.tables import SchemaError, literal_table
 
 
@@ -41,7 +41,7 @@ def recorded(df: DataFrame, name: str) -> Column:
 
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column: the `keep` columns, column_name and a double value."""
-    doubles = [F.col(name).cast("double").alias(name) for name in columns]
+    doubles = [F.expr(f"double({name}) AS {name}") for name in map(quoted, columns)]
     return df.unpivot(list(keep), doubles, "column_name", "value")
 
 

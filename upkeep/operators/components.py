@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from upkeep.functions.arrays import vector
 from upkeep.functions.draws import random_bits
 from upkeep.operators.joins import attach
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize, materialize_with
 
 # A graph with at most this many edges is finished by one task.
 SMALL_GRAPH_EDGES = 1_000_000
@@ -44,17 +44,17 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     neighbouring hub. That removes a quarter of the nodes or more each time, even from a long chain.
     """
     proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = materialize(proper.distinct(), "edges")
-    if edges.count() <= SMALL_GRAPH_EDGES:
+    edges, (count,) = materialize_with(proper.distinct(), F.count("*"))
+    if count <= SMALL_GRAPH_EDGES:
         return edges.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint")
 
     a_is_hub, b_is_hub = (random_bits(f"hubs at depth {depth}", end) > 0 for end in ("a", "b"))
     spokes = edges.where(a_is_hub != b_is_hub).groupBy(F.when(a_is_hub, F.col("b")).otherwise(F.col("a")).alias("node"))
     hub = F.min(F.when(a_is_hub, F.col("a")).otherwise(F.col("b")))
-    merges = materialize(spokes.agg(hub.alias("component")), "merges")
+    merges = materialize(spokes.agg(hub.alias("component")))
 
     contracted = connected_components(relabel(relabel(edges, "a", merges), "b", merges), depth + 1)
     stars = merges.union(merges.select("component", "component"))
-    members = materialize(relabel(stars, "component", contracted).unionByName(contracted).distinct(), "members")
+    members = materialize(relabel(stars, "component", contracted).unionByName(contracted).distinct())
     smallest = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return materialize(relabel(members, "component", smallest), "components")
+    return materialize(relabel(members, "component", smallest))

@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import finite
 from upkeep.operators.columns import melt
-from upkeep.operators.joins import attach
+from upkeep.operators.joins import fits_broadcast, sized_join
 from upkeep.operators.ordering import running_totals
 from upkeep.operators.scaling import Scaling
 from upkeep.sources.tables import literal_table
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize, materialize_with
+
+_BYTES_PER_RANK = 24
 
 
 def product_sums(df: DataFrame, values: Sequence[Column]) -> np.ndarray:
-    """The matrix of the sums of the products of every two values, from one aggregation."""
-    named = df.select(*(value.alias(f"v{place}") for place, value in enumerate(values)))
-    first, second = np.triu_indices(len(values))
-    sums = named.selectExpr(*(f"coalesce(sum(v{a} * v{b}), 0)" for a, b in zip(first, second))).first()
+    """The matrix of the sums of the products of every two values, from one aggregation.
+
+    Each row of the matrix is a group, since Spark does not compile an aggregation of hundreds of sums.
+    """
+    names = [f"v{place}" for place in range(len(values))]
+    factors = df.select(*values).toDF(*names).select("*", F.posexplode(F.array(*names)).alias("place", "value"))
     products = np.zeros((len(values), len(values)))
-    products[first, second] = products[second, first] = sums
+    for place, *sums in factors.groupBy("place").agg(*(F.expr(f"sum(value * {name})") for name in names)).collect():
+        products[place] = sums
     return products
 
 
@@ -66,17 +71,28 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return whole.select("column_a", "column_b", F.zeroifnull("n").alias("n"), "r")
 
 
-def rank_correlations(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Spearman correlations over the `n` rows in which all columns are finite. Ties share their mean rank."""
-    complete = df.select(*keys, *(finite(name).alias(name) for name in columns)).dropna(subset=list(columns))
-    values = melt(complete, columns, keys)
-    counts = materialize(values.groupBy("column_name", "value").agg(F.count("*").alias("ties")), "values")
+def centred_ranks(df: DataFrame) -> DataFrame:
+    """Replace every value of a table of finite doubles by its rank in its column, less the mean rank.
+
+    Only distinct values are ranked, and equal ones share the mean of their ranks.
+    """
+    counts = materialize(melt(df, df.columns).groupBy("column_name", "value").agg(F.count("*").alias("ties")))
     ranked = running_totals(counts, ["column_name"], ["value"], {"reached": F.col("ties")})
     centred_rank = F.col("reached") - (F.col("ties") + F.col("total_reached")) / 2
-    ranks = ranked.select("column_name", "value", centred_rank.alias("rank"))
-
-    of_column = [F.max(F.when(F.col("column_name") == name, F.col("rank"))).alias(name) for name in columns]
-    rows = attach(values, ranks, ["column_name", "value"]).groupBy(*keys).agg(*of_column)
+    of_column = {name: F.col("column_name") == name for name in df.columns}
+    ranks = ranked.select("column_name", "value", centred_rank.alias("_rank"))
+    ranks, sizes = materialize_with(ranks, *(F.count_if(chosen) * _BYTES_PER_RANK for chosen in of_column.values()))
+    for (name, chosen), size in zip(of_column.items(), sizes, strict=True):
+        lookup = ranks.where(chosen).select(F.col("value").alias(name), "_rank")
+        df = sized_join(df, lookup, size, [name]).drop(name).withColumnRenamed("_rank", name)
+        if not fits_broadcast(size):
+            df = materialize(df)
+    return df.select(*of_column)
+
+
+def rank_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spearman correlations over the `n` rows in which all columns are finite."""
+    rows = centred_ranks(materialize(df.select(*(finite(name).alias(name) for name in columns)).dropna()))
     products = product_sums(rows, [*map(F.col, columns), F.lit(1)])
     n = int(products[-1, -1])
     pairs = [(first, second, n, rho) for first, second, rho in pearson_rows(columns, products)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from upkeep.session import shuffle_width
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize_with
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_SALTS = 1024
@@ -26,18 +26,23 @@ def estimated_bytes(df: DataFrame) -> Column:
     return F.zeroifnull(F.sum(size))
 
 
+def fits_broadcast(table_bytes: int) -> bool:
+    return table_bytes <= BROADCAST_BYTES
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left shuffle join that spreads the facts of the most frequent keys over many tasks.
 
     With s salts, the s most frequent keys are each split s ways, and no other key can hold more than
-    1/s of the facts. Only the lookup rows of those s keys are copied.
+    1/s of the facts. Only the lookup rows of those s keys are copied. A fact's salt comes from its
+    partition, which spreads exact copies too and stays the same when a task is run again.
     """
     keys = list(keys)
     salts = min(shuffle_width(facts.sparkSession), MAX_SALTS)
     frequent = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), *keys).limit(salts)
     hot = F.broadcast(frequent.select(*keys, F.lit(salts).alias("_salts")))
     ways = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*facts.columns), ways))
+    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
@@ -46,12 +51,12 @@ def sized_join(
     facts: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast a lookup table of known size if it is small, and salt the hot keys if it is not."""
-    if lookup_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(lookup_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
 def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute and measure `lookup`, then add its columns to the facts with `sized_join`."""
-    lookup = materialize(lookup, "lookup")
-    return sized_join(facts, lookup, lookup.agg(estimated_bytes(lookup)).first()[0], keys, how)
+    lookup, (size,) = materialize_with(lookup, estimated_bytes(lookup))
+    return sized_join(facts, lookup, size, keys, how)

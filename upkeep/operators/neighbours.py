@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.functions.arrays import matrix, ragged_column, vector
+from upkeep.functions.arrays import matrix, matrix_column, ragged_column, vector
 from upkeep.functions.distances import SLACK, TiledPoints, box_gaps, nearest
 from upkeep.functions.trees import Trees, spatial_tree
 from upkeep.operators.cells import carve, cell_capacity, per_cell, visit_cells, with_cells
 from upkeep.operators.joins import attach
 from upkeep.operators.ordering import top_per_group
 from upkeep.operators.points import Points
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize, materialize_with
 
 NEIGHBOURS_SCHEMA = "id bigint, neighbours array<struct<distance: double, neighbour_id: bigint>>"
 _ROUTES_AT_ONCE = 100_000
+_FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
 @dataclass(frozen=True)
@@ -86,10 +87,15 @@ def locate(points: Points, capacity: int) -> tuple[DataFrame, CellMap]:
         return spatial_tree(matrix(sample["features"]), leaf_rows, max_nodes)
 
     tree = carve(points, split, capacity)
-    located = materialize(with_cells(points.frame, tree), "located-points")
+    located = materialize(with_cells(points.frame, tree))
     return located, CellMap.measure(tree, located)
 
 
+def _with_fingerprint(points: DataFrame) -> DataFrame:
+    """The id and features with 128 bits that tell equal points, which sort and join far faster than arrays."""
+    return points.select("id", "features", *(F.xxhash64(F.lit(name), "features").alias(name) for name in _FINGERPRINT))
+
+
 def _neighbour_column(ids: np.ndarray, distances: np.ndarray, kept: np.ndarray) -> pa.ListArray:
     pairs = pa.StructArray.from_arrays([distances[kept], ids[kept]], ["distance", "neighbour_id"])
     return ragged_column(pairs, kept.sum(axis=1))
@@ -123,7 +129,7 @@ class NeighbourSearch:
         )
         others = (ids[found] != ids[:, None]) & (distances < np.inf)
         searched = {"neighbours": _neighbour_column(ids[found], distances, others), "reach": reach, "visits": visits}
-        return pa.table({"id": ids, "features": residents["features"], **searched})
+        return pa.table({"cell": np.full(len(ids), home), "id": ids, "features": matrix_column(points), **searched})
 
     def _on_visit(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("id")
@@ -134,48 +140,55 @@ class NeighbourSearch:
 
     def run(self, points: Points) -> Neighbourhoods:
         # Of many equal points, only the k + 1 with the smallest ids can be anyone's neighbours.
-        thinned = top_per_group(points.frame.select("id", "features"), ["features"], [F.col("id")], self.k + 1)
-        capacity = cell_capacity(points.count)
-        located, cell_map = locate(Points(materialize(thinned, "thinned-points"), points.count), capacity)
-        residents = located.select("cell", "id", "features")
-
-        schema = f"{NEIGHBOURS_SCHEMA}, features array<double>, reach double, visits array<bigint>"
-        at_home = per_cell(Points(residents, points.count), lambda rows: self._at_home(rows, cell_map), schema)
-        at_home = materialize(at_home, "neighbours-at-home")
+        thinned = top_per_group(_with_fingerprint(points.frame), _FINGERPRINT, [F.col("id")], self.k + 1)
+        is_stand_in = F.col("place") == self.k + 1
+        thinned, (count, crowds) = materialize_with(thinned.drop(*_FINGERPRINT), F.count("*"), F.count_if(is_stand_in))
+        capacity = cell_capacity(count)
+        residents, cell_map = locate(Points(thinned.drop("place"), count), capacity)
+
+        schema = f"cell bigint, {NEIGHBOURS_SCHEMA}, features array<double>, reach double, visits array<bigint>"
+        at_home = per_cell(Points(residents, count), lambda rows: self._at_home(rows, cell_map), schema)
+        at_home = materialize(at_home)
         visitors = at_home.select(F.explode("visits").alias("cell"), "id", "features", "reach")
         elsewhere = visit_cells(visitors, residents, self._on_visit, NEIGHBOURS_SCHEMA, capacity, points.tasks)
 
         travels = F.size("visits") > 0
         closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
-        candidates = at_home.where(travels).select("id", "neighbours").unionByName(elsewhere)
-        merged = candidates.repartition(points.tasks, "id").groupBy("id").agg(closest.alias("neighbours"))
-        lists = materialize(merged, "neighbours").unionByName(at_home.where(~travels).select("id", "neighbours"))
-        crowds = located.where(F.col("place") == self.k + 1).select("features", F.col("id").alias("stand_in"))
-        return Neighbourhoods(points, lists, None if crowds.isEmpty() else crowds)
+        settled, pending = (at_home.where(test).select("cell", "id", "neighbours") for test in (~travels, travels))
+        candidates = pending.unionByName(elsewhere, allowMissingColumns=True).repartition(points.tasks, "id")
+        merged = candidates.groupBy("id").agg(F.max("cell").alias("cell"), closest.alias("neighbours"))
+        stand_ins = _with_fingerprint(thinned.where(is_stand_in)).select(*_FINGERPRINT, F.col("id").alias("stand_in"))
+        return Neighbourhoods(points, settled, materialize(merged), stand_ins if crowds else None)
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """The outcome of a search: `lists` has each searched point's `id` and its `neighbours`, nearest first.
+    """The outcome of a search. Only the points `near_borders` can have neighbours outside their cell.
 
     Where more than k + 1 points are equal, the last one searched stands in for the rest, whose neighbours
     are the same. A crowd of copies of any size thus costs no more than a small one.
     """
 
     points: Points
-    lists: DataFrame
+    inner: DataFrame
+    near_borders: DataFrame
     crowds: DataFrame | None
 
+    @property
+    def lists(self) -> DataFrame:
+        """Each searched point's `cell`, `id` and `neighbours`, nearest first."""
+        return self.inner.unionByName(self.near_borders)
+
     def for_all_points(self, results: DataFrame) -> DataFrame:
         """Extend `results`, which has one row per `id` in `lists`, to the copies that were not searched."""
         if self.crowds is None:
             return results
         shared = self.crowds.join(results.withColumnRenamed("id", "stand_in"), "stand_in")
-        copies = attach(self.points.frame.select("id", "features"), shared, ["features"])
-        return results.unionByName(copies.where(F.col("id") > F.col("stand_in")).select(*results.columns))
+        copies = attach(_with_fingerprint(self.points.frame).drop("features"), shared, _FINGERPRINT)
+        return results.unionByName(materialize(copies.where(F.col("id") > F.col("stand_in")).select(*results.columns)))
 
 
 def nearest_neighbours(points: Points, k: int) -> DataFrame:
     """The `id` and the exact `neighbours` of every point: its k nearest others, or all if there are fewer."""
     found = NeighbourSearch(k).run(points)
-    return found.for_all_points(found.lists)
+    return found.for_all_points(found.lists.drop("cell"))

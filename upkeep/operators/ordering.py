@@ -19,10 +19,12 @@ from upkeep.sources.tables import literal_table
 
 MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 16
+# With this many hash slots per wanted place, the first few keys seldom share a slot.
+SLOTS_PER_PLACE = 16
 
 
-def sampled_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Column:
-    """A block number that never falls along `order` and cuts the rows of `df` into similar parts.
+def with_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "_block") -> DataFrame:
+    """Add a block number that never falls along `order` and cuts the rows of `df` into similar parts.
 
     The cuts come from a sample of fixed size and enter the plan as literals, so every evaluation
     puts a row in the same block. They affect the balance of the work, never a result.
@@ -30,16 +32,16 @@ def sampled_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -
     blocks = min(4 * shuffle_width(df.sparkSession), MAX_BLOCKS)
     drawn = df.withColumn("_draw", random_bits("blocks", *groups, *order))
     slots = drawn.groupBy(F.pmod("_draw", F.lit(blocks * _SAMPLES_PER_BLOCK)))
-    sample = slots.agg(*(F.min_by(name, "_draw").alias(name) for name in order)).select(*order)
-    picked = sorted(sample.collect())[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
-    text = json.dumps([row.asDict() for row in picked], default=lambda moment: moment.isoformat())
-    cuts = F.from_json(F.lit(text), ArrayType(sample.schema))
+    sample = slots.agg(*(F.min_by(column, "_draw").alias(column) for column in order)).select(*order)
+    cuts = [row.asDict() for row in sorted(sample.collect())[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(blocks.bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    # A binary search with one projection per step, which Spark compiles; it would interpret a lambda.
+    searched, passed, key = df.withColumn(name, F.lit(0)), F.col(name), F.struct(*order)
+    for power in reversed(range(len(cuts).bit_length())):
+        text = json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)], default=lambda moment: moment.isoformat())
+        cut = F.get(F.from_json(F.lit(text), ArrayType(sample.schema)), F.shiftright(passed, power + 1))
+        searched = searched.withColumn(name, F.when(cut <= key, passed + 2**power).otherwise(passed))
+    return searched
 
 
 def running_totals(
@@ -59,9 +61,7 @@ def running_totals(
     The columns of `per_group` are left-joined by way of the blocks, so a large group is no hot key.
     `block` may replace the sampled blocks by any number that never falls along the order.
     """
-    if block is None:
-        block = sampled_blocks(df, groups, order)
-    rows = df.withColumns({"_block": block, **sums})
+    rows = (with_blocks(df, groups, order) if block is None else df.withColumn("_block", block)).withColumns(dict(sums))
     blocks = rows.groupBy(*groups, "_block").agg(
         *(F.sum(name).alias(name) for name in sums),
         *(F.min_by(name, F.struct(*order) if order[1:] else order[0]).alias(name) for name in look_ahead),
@@ -89,7 +89,7 @@ def running_totals(
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 without gaps, in ascending `order`, which must be unique and not null."""
-    rows = df.withColumn("_block", sampled_blocks(df, [], order))
+    rows = with_blocks(df, [], order)
     starts, passed = [], 0
     for block, size in sorted(rows.groupBy("_block").count().collect()):
         starts.append((block, passed))
@@ -100,9 +100,18 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows in `order`, with their `position` from 0. No task keeps more than that many."""
-    entry = F.struct(F.struct(*order).alias("key"), F.struct("*").alias("row"))
-    head = df.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    """The first `count` distinct rows in `order`, whose columns must not be null, with their `position` from 0.
+
+    The first keys of a few hash slots all differ, so no wanted row comes after the `count`-th of them. Only
+    the rows up to there are shuffled to remove copies.
+    """
+    key = F.struct(*order)
+    firsts = df.groupBy(F.pmod(F.xxhash64(key), F.lit(SLOTS_PER_PLACE * count))).agg(F.min(key).alias("key"))
+    if bound := firsts.orderBy("key").offset(count - 1).first():
+        last = F.struct(*map(F.lit, bound.key)).cast(firsts.schema["key"].dataType)
+        df = df.where((F.col(order[0]) <= last[order[0]]) & (key <= last))
+    entry = F.struct(key.alias("key"), F.struct("*").alias("row"))
+    head = df.distinct().orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return head.select(F.posexplode("entries").alias("position", "entry")).select("position", "entry.row.*")
 
 

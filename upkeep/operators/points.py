@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.arrays import matrix
 from upkeep.functions.draws import uniform
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize_with
 
 # No task is meant to hold more rows than this at once.
 TASK_ROWS = 1_000_000
 SAMPLE_ROWS = 4096
-_MIN_TASK_ROWS = 1000
+# In a pass each task returns its sums, which fewer rows than this would not be worth.
+_LEAST_PASS_ROWS = 4000
 _PARTIALS_PER_MERGE = 32
 
 
@@ -29,18 +30,19 @@ class Points:
 
     frame: DataFrame
     count: int
+    least_task_rows: int = 1000
 
     @classmethod
-    def stored(cls, df: DataFrame, purpose: str) -> Points:
-        """Points from a working table of `df`, whose rows are cheap to count."""
-        table = materialize(df, purpose)
-        return cls(table, table.count())
+    def stored(cls, df: DataFrame) -> Points:
+        """Points from a working table of `df`."""
+        table, (count,) = materialize_with(df, F.count("*"))
+        return cls(table, count)
 
     @property
     def tasks(self) -> int:
         """Over how many tasks to spread work on these rows: all cores, and more if the rows need it."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, self.count // _MIN_TASK_ROWS), math.ceil(self.count / TASK_ROWS), 1)
+        return max(min(cores, self.count // self.least_task_rows), math.ceil(self.count / TASK_ROWS), 1)
 
     def spread(self) -> DataFrame:
         """The rows on all cores. Small tables are read by few tasks; large ones need no shuffle for this."""
@@ -55,9 +57,9 @@ class Points:
     @contextmanager
     def cached(self) -> Iterator[Points]:
         """The points spread and kept on the executors, for work that passes over them many times."""
-        frame = self.spread().persist()
+        frame = Points(self.frame, self.count, _LEAST_PASS_ROWS).spread().persist()
         try:
-            yield Points(frame, self.count)
+            yield Points(frame, self.count, _LEAST_PASS_ROWS)
         finally:
             frame.unpersist()
 

@@ -2,86 +2,71 @@
 
 Spark's `percentile` holds all distinct values of a group in one task. Here a histogram finds the bin
 in which each wanted rank lies, and further passes look only inside those bins. Each pass narrows a
-bin several thousand times, so two or three passes serve a trillion values.
+bin several thousand times, so three or four passes serve a trillion values.
+
+A bin holds `_size` of its group's `_n` values, from `_low` to `_high`, and `_first` values lie below it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import indicator
 from upkeep.operators.joins import attach, estimated_bytes, sized_join
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize_with
 
 # A bin of at most this many values is resolved into its distinct values.
 RESOLVABLE_VALUES = 1_000_000
 _SUB_BINS = 8192
-_BINS_PER_DOUBLING = 128
+# 128 bins per doubling, which rise with the value and need no knowledge of its range. The binary
+# logarithm of every positive double exceeds -1100.
+_LOGARITHMIC_BIN = "if(_value = 0, 0, bigint(signum(_value)) * floor((log2(abs(_value)) + 1100) * 128))"
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _logarithmic_bin(value: Column) -> Column:
-    """A bin that rises with the value and needs no knowledge of its range; log2 of a double exceeds -1100."""
-    magnitude = F.floor((F.log2(F.abs(value)) + 1100) * _BINS_PER_DOUBLING)
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
-
-
-def _sub_bin(value: Column) -> Column:
-    low, high = F.col("_low"), F.col("_high")
-    resolvable = (F.col("_size") <= RESOLVABLE_VALUES) | (low == high)
-    return F.when(resolvable, value).otherwise(F.floor((value - low) / (high - low) * _SUB_BINS))
-
-
-def _histogram(values: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
     """Size and range of every occupied bin, and how many values the earlier bins of its keys hold."""
-    bins = values.groupBy(*keys, slot.alias("_slot")).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    bins = values.groupBy(*keys, F.expr(f"{slot} AS _slot")).agg(
+        *map(F.expr, ("count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"))
     )
-    so_far = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    return bins.withColumn("_earlier", F.sum("_size").over(so_far) - F.col("_size"))
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("_first") <= rank) & (rank < F.col("_first") + F.col("_size"))
+    before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    return bins.withColumn("_earlier", F.zeroifnull(F.sum("_size").over(before)))
 
 
-def _interpolated(position: Column) -> Column:
-    below = F.max(F.when(_holds(F.floor(position)), F.col("_low")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("_low")))
-    return below + (above - below) * (position - F.floor(position))
+def _interpolated(position: str) -> str:
+    """An aggregate over bins of one distinct value each: the value at a position between two ranks."""
+    below, above = (f"max(_low) FILTER (WHERE _first <= {side}({position}))" for side in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
-def quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probabilities: Mapping[str, float]
-) -> DataFrame:
+def quantiles(df: DataFrame, groups: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
     """One row per group, with a column for each named probability p.
 
     A quantile is interpolated linearly at position p(n - 1) of the sorted values. Values must be
     finite and group keys not null.
     """
     values = df.select(*groups, F.col(value).alias("_value"))
-    positions = {name: p * (F.col("_n") - 1) for name, p in probabilities.items()}
-    wanted = reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()))
+    positions = {name: f"{p}D * (_n - 1)" for name, p in probabilities.items()}
+    wanted = " OR ".join(f"(_first <= ceil({at}) AND floor({at}) < _first + _size)" for at in positions.values())
+    resolvable = f"_size <= {RESOLVABLE_VALUES} OR _low = _high"
+    sub_bin = f"if({resolvable}, _value, floor((_value - _low) / (_high - _low) * {_SUB_BINS}))"
 
-    bins = _histogram(values, groups, _logarithmic_bin(F.col("_value"))).withColumns(
+    bins = _histogram(values, groups, _LOGARITHMIC_BIN).withColumns(
         {"_n": F.sum("_size").over(Window.partitionBy(*groups)), "_first": F.col("_earlier")}
     )
-    resolved = False
-    while not resolved:
-        bins = materialize(bins.where(wanted).drop("_slot", "_earlier"), "quantile-bins")
-        too_large = (F.col("_size") > RESOLVABLE_VALUES) & (F.col("_low") < F.col("_high"))
-        size, resolved = bins.agg(estimated_bytes(bins), F.count_if(too_large) == 0).first()
+    is_last_pass = False
+    while not is_last_pass:
+        bins = bins.where(wanted).drop("_slot", "_earlier")
+        all_resolvable = F.expr(f"count_if(NOT ({resolvable})) = 0")
+        bins, (size, is_last_pass) = materialize_with(bins, estimated_bytes(bins), all_resolvable)
         inside = sized_join(values, bins, size, groups).where("_value BETWEEN _low AND _high")
-        bins = _histogram(inside, [*groups, "_n", "_first"], _sub_bin(F.col("_value")))
-        bins = bins.withColumn("_first", F.col("_first") + F.col("_earlier"))
+        bins = _histogram(inside, [*groups, "_n", "_first"], sub_bin).withColumn("_first", F.expr("_first + _earlier"))
 
-    found = [_interpolated(position).alias(name) for name, position in positions.items()]
+    found = [F.expr(_interpolated(position)).alias(name) for name, position in positions.items()]
     return bins.where(wanted).groupBy(*groups, "_n").agg(*found).drop("_n")
 
 

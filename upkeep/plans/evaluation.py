@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from upkeep.detectors import CONTAMINATION
 from upkeep.functions.numeric import is_finite
 from upkeep.operators import curves, metrics
-from upkeep.operators.charts import flag_chart_points
+from upkeep.operators.charts import flag_chart_axes
 from upkeep.operators.quantiles import flag_top
+from upkeep.session import run_all
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.report_store import ReportStore
 from upkeep.sources.tables import read_table
@@ -42,7 +43,7 @@ def _logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the classifiers of each run by accuracy, precision, recall, F1, ROC AUC and average precision."""
-    predictions = materialize(_logged_predictions(spark, data_dir).drop("reading_id"), "predictions")
+    predictions = materialize(_logged_predictions(spark, data_dir).drop("reading_id"))
     areas = curves.curve_areas(curves.score_tallies(predictions, RUN_AND_MODEL), RUN_AND_MODEL)
     figures = metrics.binary_metrics(predictions, RUN_AND_MODEL).join(areas, RUN_AND_MODEL)
     return figures.select(*RUN_AND_MODEL, "n", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
@@ -63,7 +64,7 @@ def upsert_model_reports(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Returns the store, `class_reports`, after the last run.
     """
-    reports = materialize(classification_reports(spark, data_dir), "reports")
+    reports = materialize(classification_reports(spark, data_dir))
     store = ReportStore(spark, OutputFolder(spark, output_dir).path("class_reports"))
     for run in sorted(reports.select("run_no").distinct().collect()):
         store.replace(reports.where(F.col("run_no") == run.run_no))
@@ -89,7 +90,7 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each alarm device's raw scores into flags for those strictly above its 98th percentile."""
     scores = read_table(spark, data_dir, "detector_scores").where(is_finite("score")).distinct()
-    flagged = flag_top(materialize(scores, "detector-scores"), "score", CONTAMINATION, ["detector"])
+    flagged = flag_top(materialize(scores), "score", CONTAMINATION, ["detector"])
     return flagged.select("detector", "reading_id", "score", "threshold", "flag")
 
 
@@ -106,4 +107,9 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points of each alarm device's chart: sample index, load and flag."""
-    return flag_chart_points(contamination_flags(spark, data_dir), read_table(spark, data_dir, "readings"))
+    steps = {
+        "flags": lambda: contamination_flags(spark, data_dir),
+        "axes": lambda: flag_chart_axes(read_table(spark, data_dir, "readings")),
+    }
+    flags, axes = run_all(spark, steps).values()
+    return flags.join(axes, "reading_id").select("detector", *axes.columns, "flag")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.sources.csv_lines import parse_records, record_lines, rejected_lines, valid_records
+from upkeep.sources.csv_lines import parse_records, read_upload_folder, record_lines, rejected_lines, valid_records
 from upkeep.sources.messages import decode_messages, field_inventory, rejected
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.tables import read_table
@@ -18,27 +18,37 @@ def ingest_lines(lines: DataFrame, folder: OutputFolder) -> DataFrame:
     """Store the valid records among `lines` (file_name, line), quarantine the rest, and return the records."""
     # Each line is parsed once, and only rejected lines keep their text.
     parsed = parse_records(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-    parsed = materialize(parsed, "parsed-lines")
+    parsed = materialize(parsed)
     tables = {"rejected_lines": lambda: rejected_lines(parsed), "uploaded_readings": lambda: valid_records(parsed)}
     return folder.write_tables(tables)["uploaded_readings"]
 
 
-def ingest_reading_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _uploaded_lines(spark: SparkSession, data_dir: str, uploads: str | None) -> DataFrame:
+    if uploads:
+        return read_upload_folder(spark.read, uploads)
+    return record_lines(read_table(spark, data_dir, "reading_csv_lines"))
+
+
+def ingest_reading_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, uploads: str | None = None
+) -> DataFrame:
     """Validate uploaded CSV readings, store the good records and set the bad lines aside.
 
-    Writes `uploaded_readings`, which is returned, and `rejected_lines`. Repeated records all stay, and a
-    rerun replaces both tables.
+    Reads the table of uploaded lines, or else the CSV files in the folder `uploads`. Writes `uploaded_readings`,
+    which is returned, and `rejected_lines`. Repeated records all stay, and a rerun replaces both tables.
     """
-    lines = record_lines(read_table(spark, data_dir, "reading_csv_lines"))
-    return ingest_lines(lines, OutputFolder(spark, output_dir))
+    return ingest_lines(_uploaded_lines(spark, data_dir, uploads), OutputFolder(spark, output_dir))
 
 
-def reading_csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reading_csv_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, uploads: str | None = None
+) -> DataFrame:
     """List each file's invalid CSV lines with the reason, so that their senders can repair them.
 
-    The reason is the first of 'shape', 'key', 'sensor' and 'label' that applies. Writes `rejected_lines`.
+    Reads the table of uploaded lines, or else the CSV files in the folder `uploads`. The reason is the first of
+    'shape', 'key', 'sensor' and 'label' that applies. Writes `rejected_lines`.
     """
-    parsed = parse_records(record_lines(read_table(spark, data_dir, "reading_csv_lines")))
+    parsed = parse_records(_uploaded_lines(spark, data_dir, uploads))
     return OutputFolder(spark, output_dir).write_table("rejected_lines", rejected_lines(parsed))
 
 

@@ -40,7 +40,6 @@ __all__ = [
 PREVIEW_ROWS = 5
 SNAPSHOT_DAY = 30
 SENSORS_AND_LIFE = (*DAILY_SENSORS, "rul")
-DAY_CONTENT = ("equipment_name", *SENSORS_AND_LIFE, "anomaly")
 
 
 def machine_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -49,9 +48,8 @@ def machine_days(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
 
 
 def _preview(days: DataFrame) -> DataFrame:
-    sensors = [finite(name).alias(name) for name in DAILY_SENSORS]
-    shown = days.select("equipment_id", "equipment_name", "dia", *sensors, "rul", "anomaly")
-    return first_rows(shown, MACHINE_DAY, PREVIEW_ROWS)
+    shown = days.select("equipment_id", "equipment_name", "dia", *SENSORS_AND_LIFE, "anomaly")
+    return first_rows(shown, MACHINE_DAY, PREVIEW_ROWS).withColumns({name: finite(name) for name in DAILY_SENSORS})
 
 
 def _life_density(days: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def explore_rul_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     returned `summary` of every numeric column.
     """
     folder = OutputFolder(spark, output_dir)
-    days = materialize(read_table(spark, data_dir, "rul_readings").distinct(), "machine-days")
+    days = materialize(read_table(spark, data_dir, "rul_readings").distinct())
     folder.write_csv("life_histories_csv", days)
     tables = {
         "first_rows": lambda: _preview(days),
@@ -79,7 +77,7 @@ def explore_rul_readings(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def first_rul_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the first five machine days."""
-    return _preview(machine_days(spark, data_dir, DAY_CONTENT))
+    return _preview(read_table(spark, data_dir, "rul_readings"))
 
 
 def equipment_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def fleet_snapshot_points(spark: SparkSession, data_dir: str, *, day: int = SNAP
 
 def rul_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the smooth distribution of remaining life over all machine days."""
-    return _life_density(materialize(machine_days(spark, data_dir, ["rul"]).select("rul"), "remaining-lives"))
+    return _life_density(materialize(machine_days(spark, data_dir, ["rul"]).select("rul")))
 
 
 def rul_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +105,7 @@ def rul_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure monotone relations among the daily sensors and remaining life, unmoved by spikes or curved wear."""
-    return rank_correlations(machine_days(spark, data_dir, SENSORS_AND_LIFE), MACHINE_DAY, SENSORS_AND_LIFE)
+    return rank_correlations(machine_days(spark, data_dir, SENSORS_AND_LIFE), SENSORS_AND_LIFE)
 
 
 def rul_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark deletes a working table once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,3 +72,14 @@ def run_all(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[s
     if outcomes.errors:
         raise next(iter(outcomes.errors.values()))
     return outcomes.results
+
+
+def once(step: Callable[[], T]) -> Callable[[], T]:
+    """A step that concurrent steps share: the first to ask runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(step)
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared

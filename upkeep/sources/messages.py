@@ -128,7 +128,7 @@ def field_inventory(decoded: DataFrame) -> DataFrame:
     """How many accepted messages carry each member path with each JSON type, at any depth of nesting."""
     schema = "path string, json_type string, messages bigint"
     counts = accepted(decoded).select("raw").mapInArrow(_count_fields, schema)
-    fields = materialize(counts.groupBy("path", "json_type").agg(F.sum("messages").alias("messages")), "fields")
+    fields = materialize(counts.groupBy("path", "json_type").agg(F.sum("messages").alias("messages")))
     # Every accepted message has exactly one timestamp, so that path counts them.
     total = fields.where(F.col("path") == "timestamp").agg(F.sum("messages")).scalar()
     return fields.withColumn("share", F.col("messages") / total)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,14 +32,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All Parquet files below `path`; no rows if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return literal_table(spark, [], schema)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on any file system that Spark can reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def read_if_present(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    """All Parquet files below the paths; no rows if nothing has been written there yet."""
+    if present := [path for path in paths if exists(spark, path)]:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*present)
+    return literal_table(spark, [], schema)
 
 
 class OutputFolder:
@@ -90,10 +92,13 @@ class OutputFolder:
         df.write.mode("overwrite").options(**CSV_FORMAT).csv(self.path(name))
         return read_csv(self.spark, self.path(name), df.schema)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Store a short text as a single file."""
+        literal_table(self.spark, [(text,)], "value string").write.mode("overwrite").text(self.path(name))
+
     def write_document(self, name: str, content: dict) -> None:
         """Store fitted values as JSON text. NumPy arrays become lists."""
-        text = json.dumps(content, default=lambda array: array.tolist())
-        literal_table(self.spark, [(text,)], "value string").write.mode("overwrite").text(self.path(name))
+        self.write_text(name, json.dumps(content, default=lambda array: array.tolist()))
 
     def read_document(self, name: str) -> dict:
         """Read stored values back. Lists become NumPy arrays."""

@@ -1,7 +1,7 @@
 """Working tables in the folder that all executors share.
 
-Results that are read more than once, or that end a step of an iteration, are written there. They
-outlive any executor, and their size is known to the optimizer.
+Results that are read more than once, or that end a step of an iteration, are checkpointed there. They
+outlive any executor, and plans that go on from them start afresh.
 """
 
 from __future__ import annotations
@@ -10,21 +10,19 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="upkeep-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder, ready for use. Only a single-machine session need not name one."""
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="upkeep-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,8 +30,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/upkeep-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a working table, and return that table."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    shared_folder(df.sparkSession)
+    # Renaming makes the columns the table's own, so it can meet the table it came from without ambiguity.
+    return df.checkpoint().toDF(*df.columns)
+
+
+def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, and the values of aggregates over the working table.
+
+    An `Observation` would save reading it again, but in Spark 4.1 it leaves the session unable to apply
+    freshly fitted MLlib models.
+    """
+    table = materialize(df)
+    return table, list(table.agg(*aggregates).first())

@@ -14,6 +14,7 @@ from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY, TABLES, ddl
 from upkeep.sources.workspace import materialize
 from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
+from upkeep.streaming.sources import kafka_messages
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
 __all__ = [
@@ -52,13 +53,23 @@ def subscribe(messages: DataFrame, folder: OutputFolder, pace: Pace = CATCH_UP)
 
 
 def subscribe_messages_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    kafka: str | None = None,
 ) -> DataFrame:
     """Subscribe to the sensor messages and decode each into an envelope of timestamp, data and raw text.
 
-    Appends to the returned `envelopes` and to `rejected_messages`, which keeps the payloads.
+    Follows the table of messages, or else the topic that `kafka` names as SERVERS/TOPIC. Appends to the returned
+    `envelopes` and to `rejected_messages`, which keeps the payloads.
     """
-    return subscribe(read_stream(spark, data_dir, "sensor_messages", pace), OutputFolder(spark, output_dir), pace)
+    if kafka:
+        messages = kafka_messages(spark, *kafka.rsplit("/", 1))
+    else:
+        messages = read_stream(spark, data_dir, "sensor_messages", pace)
+    return subscribe(messages, OutputFolder(spark, output_dir), pace)
 
 
 def upsert_message_readings_stream(
@@ -112,7 +123,7 @@ def flag_message_outliers_stream(
     folder = OutputFolder(spark, output_dir)
 
     def fit(saved: OutputFolder) -> None:
-        days = materialize(machine_days(spark, data_dir, DAILY_SENSORS), "machine-days")
+        days = materialize(machine_days(spark, data_dir, DAILY_SENSORS))
         measures = measure(days, DAILY_SENSORS)
         Scaling.of(measures).save(saved)
         points = days.select(F.xxhash64(*MACHINE_DAY).alias("id"), Scaling.of(measures).vector().alias("features"))

@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 
 from upkeep.models.remaining_life import RemainingLifeModel, split_labelled_days
 from upkeep.operators.alerts import alerts_raised, count_flags, flag_deviations, log_entries
+from upkeep.operators.charts import panel_series
 from upkeep.sources.messages import accepted, rejected, with_daily_reading
 from upkeep.sources.outputs import OutputFolder
-from upkeep.sources.schemas import MACHINE_DAY
-from upkeep.sources.tables import read_table
+from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY
+from upkeep.sources.tables import read_table, table_path
+from upkeep.sources.workspace import materialize
 from upkeep.streaming.messages import MESSAGE_ORDER, first_deliveries, quarantine_of
 from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
+from upkeep.streaming.sources import replay
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
-__all__ = ["monitor_rul_stream", "monitor_messages_stream", "maintenance_alerts_stream"]
+__all__ = ["monitor_rul_stream", "replay_monitor_stream", "monitor_messages_stream", "maintenance_alerts_stream"]
 
 DAY_ORDER = ("received_at", "dia")
+REPLAY_DELIVERIES = 3
 
 ALERT = "equipment_id bigint, alert_no int, dia int, received_at timestamp_ntz"
 LOG_ENTRY = "equipment_id bigint, entry_no int, dia int, kind string, message string, logged_at string"
@@ -61,31 +65,56 @@ def _life_model(spark: SparkSession, data_dir: str, folder: OutputFolder) -> Rem
     return RemainingLifeModel.load(fit_once(folder, fit))
 
 
-def monitor_rul_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+def monitor_days(
+    days: DataFrame, model: RemainingLifeModel, order: Sequence[str], folder: OutputFolder, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Predict every arriving machine day's remaining life, warn on large errors and alert on every third warning.
-
-    Saves the regression tree as `model` before the first start. Appends to the returned `scored_days` and to
-    the operators' `alert_log`. Repeated days count once, and late days count when they arrive.
-    """
-    folder = OutputFolder(spark, output_dir)
-    model, counter = _life_model(spark, data_dir, folder), FlagCounter(folder, DAY_ORDER)
+    """Score any stream of machine days into `scored_days` and `alert_log`, counting each batch's flags in `order`."""
+    counter = FlagCounter(folder, order)
     scored = AppendTable(folder.child("scored_days"), f"{SCORED_DAY}, counter int, alert int")
     alert_log = AppendTable(folder.child("alert_log"), LOG_ENTRY)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with kept(batch) as days:
-            predicted = model.predict(days, [*MACHINE_DAY, "equipment_name", "rul", "received_at"])
+        with kept(batch) as arrived:
+            predicted = model.predict(arrived, [*MACHINE_DAY, "equipment_name", "rul", "received_at"])
             with counter.counting(flag_deviations(predicted, "predicted_rul"), number) as counted:
                 scored.append(counted, number)
                 alert_log.append(log_entries(counted, "predicted_rul"), number)
 
-    days = read_stream(spark, data_dir, "rul_readings", pace).dropDuplicates(list(MACHINE_DAY))
-    run_stream(days, folder, handle, pace)
+    run_stream(days.dropDuplicates(list(MACHINE_DAY)), folder, handle, pace)
     return scored.read()
 
 
+def monitor_rul_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Predict every arriving machine day's remaining life, warn on large errors and alert on every third warning.
+
+    Saves the regression tree as `model` before the first start. Appends to the returned `scored_days` and to
+    the operators' `alert_log`. Repeated days count once, and late days count when they arrive.
+    """
+    folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings", pace)
+    return monitor_days(days, _life_model(spark, data_dir, folder), DAY_ORDER, folder, pace)
+
+
+def replay_monitor_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = REPLAY_DELIVERIES
+) -> DataFrame:
+    """Rehearse the monitor on the stored life histories, and give the series of its live chart with its alerts.
+
+    All machines age together: their days go by `dia` to `inbox`, in several deliveries, and the monitor resumes
+    after each. Besides the monitor's outputs, writes the returned `series`: per machine and day the six sensors,
+    true and predicted remaining life, and the 0/1 flag and alert.
+    """
+    folder = OutputFolder(spark, output_dir)
+    model, inbox = _life_model(spark, data_dir, folder), folder.path("inbox")
+    days = materialize(read_table(spark, data_dir, "rul_readings").distinct())
+    for _ in replay(days, ["dia", "equipment_id"], table_path(inbox, "rul_readings"), deliveries):
+        scored = monitor_days(read_stream(spark, inbox, "rul_readings"), model, ["dia"], folder)
+    charted = scored.join(days.select(*MACHINE_DAY, *DAILY_SENSORS), list(MACHINE_DAY))
+    panels = {"sensors": DAILY_SENSORS, "life": ("rul", "predicted_rul"), "events": ("flag", "alert")}
+    return folder.write_table("series", panel_series(charted, MACHINE_DAY, panels))
+
+
 def monitor_messages_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:

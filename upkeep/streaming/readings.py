@@ -11,11 +11,11 @@ from upkeep.models.logistic import Logistic
 from upkeep.operators.columns import finite_values
 from upkeep.operators.points import Points
 from upkeep.operators.scaling import mean_within_range
-from upkeep.sources.csv_lines import parse_records, record_lines, rejected_lines, valid_records
+from upkeep.sources.csv_lines import parse_records, read_upload_folder, record_lines, rejected_lines, valid_records
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import SENSORS
 from upkeep.sources.tables import read_table
-from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
+from upkeep.streaming.runner import CATCH_UP, Pace, file_reader, fit_once, kept, read_stream, run_stream
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
 __all__ = ["score_failures_stream", "running_sensor_profile_stream"]
@@ -49,13 +49,22 @@ def score_uploads(lines: DataFrame, readings: DataFrame, folder: OutputFolder, p
 
 
 def score_failures_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    uploads: str | None = None,
 ) -> DataFrame:
     """Score uploaded CSV readings for their risk of failure as they arrive, with a model of the stored readings.
 
-    Saves that as `model` before the first start. Appends to the returned `predictions` and to `rejected_lines`.
+    Follows the table of uploaded lines, or else the CSV files in the folder `uploads`. Saves the `model` before
+    the first start. Appends to the returned `predictions` and to `rejected_lines`.
     """
-    lines = record_lines(read_stream(spark, data_dir, "reading_csv_lines", pace))
+    if uploads:
+        lines = read_upload_folder(file_reader(spark, pace), uploads)
+    else:
+        lines = record_lines(read_stream(spark, data_dir, "reading_csv_lines", pace))
     return score_uploads(lines, read_table(spark, data_dir, "readings"), OutputFolder(spark, output_dir), pace)
 
 

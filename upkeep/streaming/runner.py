@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from upkeep.sources.outputs import OutputFolder, read_if_present
+from upkeep.sources.outputs import OutputFolder, exists
 from upkeep.sources.schemas import TABLES, ddl
+from upkeep.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +40,24 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader that takes files in the order in which they arrive."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """An input table as a stream of its files, in the order in which they arrive."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    """An input table as a stream of its files."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}")
     # A stream can follow a single file only if the path is a pattern.
-    return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}}}.parquet")
+    return file_reader(spark, pace).schema(ddl(TABLES[name])).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def fit_once(folder: OutputFolder, fit: Callable[[OutputFolder], object]) -> OutputFolder:
     """The folder of a stream's model, which `fit` fills before the first start. Restarts keep that model."""
     saved = folder.child("model")
-    if not read_if_present(folder.spark, saved.path("fitted"), "fitted_at timestamp").inputFiles():
+    if not exists(folder.spark, saved.path("fitted")):
         fit(saved)
         saved.write_table("fitted", folder.spark.sql("SELECT current_timestamp() AS fitted_at"))
     return saved

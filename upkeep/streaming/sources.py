@@ -37,6 +37,8 @@ def replay(df: DataFrame, order: Sequence[str], path: str, deliveries: int) -> I
     A streaming job that reads that table sees the history unfold as if it were live. Rows that tie in `order`
     come in any order among themselves.
     """
+    if deliveries < 1:
+        raise ValueError("A replay needs at least one delivery")
     rows = df.count()
     numbered = with_positions(df, order, "_position")
     parts = numbered.withColumn("delivery", F.expr(f"_position * {deliveries} div {max(rows, 1)}")).drop("_position")

@@ -24,7 +24,7 @@ class AppendTable:
         self.folder.write_table(f"batch={batch}", rows.select(*StructType.fromDDL(self.schema).names))
 
     def read(self) -> DataFrame:
-        return read_if_present(self.folder.spark, self.folder.root, self.schema)
+        return read_if_present(self.folder.spark, self.schema, self.folder.root)
 
 
 @dataclass(frozen=True)
@@ -42,21 +42,21 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     merge_every: int = 16
 
-    def _latest(self, path: str) -> DataFrame:
-        versions = read_if_present(self.folder.spark, path, f"{self.schema}, batch bigint")
+    def _latest(self, paths: Sequence[str]) -> DataFrame:
+        versions = read_if_present(self.folder.spark, f"{self.schema}, batch bigint", *paths)
         return top_per_group(versions, self.keys, [*map(F.desc, self.newest_by), F.desc("batch")], 1).drop("place")
 
-    def _path_of(self, merges: int, batches: int) -> str:
+    def _paths_of(self, merges: int, batches: int) -> list[str]:
         """The table after that many merges, and that many of the batches that followed."""
         names = [f"merged-{merges % 2}", *(f"changes-{slot}" for slot in range(batches))]
-        return self.folder.path(f"{{{','.join(names)}}}")
+        return [self.folder.path(name) for name in names]
 
     def read(self) -> DataFrame:
-        return self._latest(self.folder.root).drop("batch")
+        return self._latest([self.folder.root]).drop("batch")
 
     def before(self, batch: int) -> DataFrame:
         """The rows as the running batch found them, even if an earlier attempt at it has already written."""
-        return self._latest(self._path_of(*divmod(batch, self.merge_every))).drop("batch")
+        return self._latest(self._paths_of(*divmod(batch, self.merge_every))).drop("batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows. Every batch must call this, also one without rows."""
@@ -64,4 +64,4 @@ class KeyedTable:
         versioned = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch"))
         self.folder.write_table(f"changes-{slot}", versioned)
         if slot + 1 == self.merge_every:
-            self.folder.write_table(f"merged-{(merges + 1) % 2}", self._latest(self._path_of(merges, slot + 1)))
+            self.folder.write_table(f"merged-{(merges + 1) % 2}", self._latest(self._paths_of(merges, slot + 1)))
