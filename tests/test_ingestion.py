@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -8,8 +9,9 @@ from tests.awkward import GOOD_LINE
 from tests.support import assert_same_rows, rows_of, table_rows
 from upkeep.operators.encoding import Vocabulary, one_hot
 from upkeep.plans import ingestion, preparation
+from upkeep.sources.csv_lines import parse_records
 from upkeep.sources.schemas import UPLOADED_READING
-from upkeep.sources.tables import SchemaError, read_table
+from upkeep.sources.tables import SchemaError, literal_table, read_table
 
 
 def test_csv_lines_are_split_into_records_and_rejects(spark, data_dir, output):
@@ -24,6 +26,26 @@ def test_csv_lines_are_split_into_records_and_rejects(spark, data_dir, output):
     assert_same_rows(ingestion.reading_csv_rejects(spark, data_dir), rejects)
 
 
+def test_randomly_damaged_lines_are_judged_like_by_hand(spark):
+    draw = random.Random(5)
+    # Made-up damage for the test: pieces that CSV parsers and number parsers treat specially.
+    pieces = ['"', '"', '""', ",", " ", "\t", "\r", "\0", "\\", "#", "'", "e", "E9", "-", "+", ".", "0", "inf", "é", ""]
+
+    def damaged(field):
+        place = draw.randint(0, len(field))
+        text = field[:place] + "".join(draw.choices(pieces, k=draw.randrange(4))) + field[place:] * draw.randrange(2)
+        return draw.choice([text, f'"{text}"', '"' + text.replace('"', '""') + '"'])
+
+    def line():
+        fields = GOOD_LINE.split(",")
+        return ",".join(damaged(text) if draw.random() < (0.7 if text.isalpha() else 0.05) else text for text in fields)
+
+    lines = literal_table(spark, [(line(),) for _ in range(20_000)], "line string")
+    for row in rows_of(parse_records(lines)):
+        text, reason = row.pop("line"), row.pop("reason")
+        assert (reason or row) == brute_force.csv_record(text), repr(text)
+
+
 def test_a_folder_of_csv_files_is_ingested(spark, tmp_path, output):
     (uploads := tmp_path / "uploads").mkdir()
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):

@@ -44,7 +44,7 @@ class Trees(NamedTuple):
         return whole._replace(left=np.argsort(order, kind="stable")[whole.left])
 
     @classmethod
-    def from_row(cls, table: pa.Table, row: int = 0) -> Trees:
+    def from_row(cls, table: pa.Table, row: int) -> Trees:
         return cls(*(vector(table[name][row].values) for name in cls._fields))
 
     def to_row(self, **keys: int) -> pa.Table:

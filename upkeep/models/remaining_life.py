@@ -39,8 +39,7 @@ class RemainingLifeModel:
             F.min(F.xxhash64(*MACHINE_DAY)).alias("id"), F.count("*").alias("weight"), F.sum("rul").alias("total")
         )
         examples = Points.stored(merged)
-        if not examples.count:
-            raise ValueError("There are no machine days with a known remaining life to learn from")
+        examples.require_rows()
         scaling.save(folder)
         return cls(scaling, Forest.fit(examples, ForestShape(), folder))
 

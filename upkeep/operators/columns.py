@@ -50,6 +50,22 @@ def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return melt(df, columns, keep).where(is_finite("value"))
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`finite_values` with each value once, and its number of `copies`.
+
+    Sensors have a limited resolution, so this grows far more slowly than the table.
+    """
+    return finite_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+
+
+def elements(array: Column | str, place: str, value: str) -> Column:
+    """One row for each element of an array that is never empty, with its position.
+
+    For a plain `posexplode` Spark adds a test for emptiness and pushes it down, where it builds the array again.
+    """
+    return F.posexplode_outer(array).alias(place, value)
+
+
 def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Give `figures` a row for each column_name that it lacks, with 0 in `counts` and otherwise nulls."""
     names = literal_table(figures.sparkSession, [(name,) for name in columns], "column_name string")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import finite
-from upkeep.operators.columns import melt
+from upkeep.operators.columns import elements, value_counts
 from upkeep.operators.joins import fits_broadcast, sized_join
 from upkeep.operators.ordering import running_totals
 from upkeep.operators.scaling import Scaling
@@ -54,9 +54,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlations, each over the `n` rows in which both of its columns are finite."""
     pairs = (
         df.select(F.array(*map(finite, columns)).alias("values"))
-        .select("values", F.posexplode("values").alias("a", "x"))
+        .select("values", elements("values", "a", "x"))
         .where(F.isnotnull("x"))
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        .select("a", "x", elements("values", "b", "y"))
         .where(F.isnotnull("y") & (F.col("a") <= F.col("b")))
     )
     # `corr` raises an error for a constant column in ANSI mode.
@@ -76,9 +76,9 @@ def centred_ranks(df: DataFrame) -> DataFrame:
 
     Only distinct values are ranked, and equal ones share the mean of their ranks.
     """
-    counts = materialize(melt(df, df.columns).groupBy("column_name", "value").agg(F.count("*").alias("ties")))
-    ranked = running_totals(counts, ["column_name"], ["value"], {"reached": F.col("ties")})
-    centred_rank = F.col("reached") - (F.col("ties") + F.col("total_reached")) / 2
+    counts = materialize(value_counts(df, df.columns))
+    ranked = running_totals(counts, ["column_name"], ["value"], {"reached": F.col("copies")})
+    centred_rank = F.col("reached") - (F.col("copies") + F.col("total_reached")) / 2
     of_column = {name: F.col("column_name") == name for name in df.columns}
     ranks = ranked.select("column_name", "value", centred_rank.alias("_rank"))
     ranks, sizes = materialize_with(ranks, *(F.count_if(chosen) * _BYTES_PER_RANK for chosen in of_column.values()))

@@ -19,13 +19,14 @@ from upkeep.functions.arrays import matrix, matrix_column, ragged_column, vector
 from upkeep.functions.distances import SLACK, TiledPoints, box_gaps, nearest
 from upkeep.functions.trees import Trees, spatial_tree
 from upkeep.operators.cells import carve, cell_capacity, per_cell, visit_cells, with_cells
-from upkeep.operators.joins import attach
+from upkeep.operators.joins import attach, sized_join
 from upkeep.operators.ordering import top_per_group
 from upkeep.operators.points import Points
 from upkeep.sources.workspace import materialize, materialize_with
 
 NEIGHBOURS_SCHEMA = "id bigint, neighbours array<struct<distance: double, neighbour_id: bigint>>"
 _ROUTES_AT_ONCE = 100_000
+_BYTES_PER_STAND_IN = 32
 _FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
@@ -158,7 +159,7 @@ class NeighbourSearch:
         candidates = pending.unionByName(elsewhere, allowMissingColumns=True).repartition(points.tasks, "id")
         merged = candidates.groupBy("id").agg(F.max("cell").alias("cell"), closest.alias("neighbours"))
         stand_ins = _with_fingerprint(thinned.where(is_stand_in)).select(*_FINGERPRINT, F.col("id").alias("stand_in"))
-        return Neighbourhoods(points, settled, materialize(merged), stand_ins if crowds else None)
+        return Neighbourhoods(points, settled, materialize(merged), stand_ins, crowds)
 
 
 @dataclass(frozen=True)
@@ -172,7 +173,8 @@ class Neighbourhoods:
     points: Points
     inner: DataFrame
     near_borders: DataFrame
-    crowds: DataFrame | None
+    stand_ins: DataFrame
+    crowds: int
 
     @property
     def lists(self) -> DataFrame:
@@ -181,9 +183,10 @@ class Neighbourhoods:
 
     def for_all_points(self, results: DataFrame) -> DataFrame:
         """Extend `results`, which has one row per `id` in `lists`, to the copies that were not searched."""
-        if self.crowds is None:
+        if not self.crowds:
             return results
-        shared = self.crowds.join(results.withColumnRenamed("id", "stand_in"), "stand_in")
+        searched = results.withColumnRenamed("id", "stand_in")
+        shared = sized_join(searched, self.stand_ins, self.crowds * _BYTES_PER_STAND_IN, ["stand_in"])
         copies = attach(_with_fingerprint(self.points.frame).drop("features"), shared, _FINGERPRINT)
         return results.unionByName(materialize(copies.where(F.col("id") > F.col("stand_in")).select(*results.columns)))
 

@@ -44,6 +44,10 @@ class Points:
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
         return max(min(cores, self.count // self.least_task_rows), math.ceil(self.count / TASK_ROWS), 1)
 
+    def require_rows(self) -> None:
+        if not self.count:
+            raise ValueError("There are no labelled rows to learn from")
+
     def spread(self) -> DataFrame:
         """The rows on all cores. Small tables are read by few tasks; large ones need no shuffle for this."""
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
@@ -96,4 +100,4 @@ def sum_over(points: Points, measure: Callable[[pa.RecordBatch], np.ndarray], le
     while tasks > _PARTIALS_PER_MERGE:
         tasks = math.ceil(tasks / _PARTIALS_PER_MERGE)
         partials = partials.repartition(tasks).mapInArrow(merged, "sums binary")
-    return sum((_unpacked(row.sums, length) for row in partials.collect()), np.zeros(length))
+    return sum((_unpacked(one, length) for one in partials.toArrow()["sums"].to_pylist()), np.zeros(length))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import ratio
 from upkeep.operators import frequencies, summaries
-from upkeep.operators.columns import categorical_columns, for_every_column, numeric_columns
+from upkeep.operators.columns import categorical_columns, for_every_column, numeric_columns, value_counts
 from upkeep.operators.correlation import cramers_v, pairwise_correlations
 from upkeep.operators.distributions import equal_width_bins, histograms, pair_counts
 from upkeep.operators.scaling import TableMeasures, measure
+from upkeep.session import once
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.tables import literal_table, union_all
+from upkeep.sources.workspace import materialize
 
 # Numbers with at most this many distinct values are taken for categories.
 CATEGORY_VALUES = 5
@@ -110,10 +112,11 @@ def write_profile(df: DataFrame, key: str, owner: str, folder: OutputFolder) ->
     """
     numbers, texts = numeric_columns(df.drop(key)), categorical_columns(df.drop(key))
     columns, measures = [name for name in df.columns if name in numbers + texts], measure(df, numbers)
+    counts = once(lambda: materialize(value_counts(df, numbers)))
     from_rows: dict[str, Callable[[], DataFrame]] = {
-        "numeric_variables": lambda: summaries.profile(df, numbers),
+        "numeric_variables": lambda: summaries.profile(df, numbers, counts()),
         "text_variables": lambda: text_profile(df, texts),
-        "frequent_values": lambda: frequencies.most_frequent(df, columns),
+        "frequent_values": lambda: frequencies.most_frequent(df, columns, number_counts=counts()),
         "extreme_values": lambda: frequencies.extremes(df, key, numbers),
         "histograms": lambda: histograms(df, measures),
         "correlations": lambda: pairwise_correlations(df, numbers),

@@ -31,7 +31,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
     """Size and range of every occupied bin, and how many values the earlier bins of its keys hold."""
     bins = values.groupBy(*keys, F.expr(f"{slot} AS _slot")).agg(
-        *map(F.expr, ("count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"))
+        *map(F.expr, ("sum(_copies) AS _size", "min(_value) AS _low", "max(_value) AS _high"))
     )
     before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     return bins.withColumn("_earlier", F.zeroifnull(F.sum("_size").over(before)))
@@ -43,13 +43,15 @@ def _interpolated(position: str) -> str:
     return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
-def quantiles(df: DataFrame, groups: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+def quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, probabilities: Mapping[str, float], copies: str | None = None
+) -> DataFrame:
     """One row per group, with a column for each named probability p.
 
     A quantile is interpolated linearly at position p(n - 1) of the sorted values. Values must be
-    finite and group keys not null.
+    finite and group keys not null. A row stands for as many values as its column `copies` says, if given.
     """
-    values = df.select(*groups, F.col(value).alias("_value"))
+    values = df.select(*groups, value, copies or F.lit(1)).toDF(*groups, "_value", "_copies")
     positions = {name: f"{p}D * (_n - 1)" for name, p in probabilities.items()}
     wanted = " OR ".join(f"(_first <= ceil({at}) AND floor({at}) < _first + _size)" for at in positions.values())
     resolvable = f"_size <= {RESOLVABLE_VALUES} OR _low = _high"

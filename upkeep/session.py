@@ -28,6 +28,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark deletes a working table once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

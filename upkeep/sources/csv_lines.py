@@ -1,29 +1,34 @@
 """Strict, line-by-line validation of uploaded CSV readings.
 
-Spark's CSV reader repairs stray quotes, trims numbers and accepts forms such as `1d`. Uploads must be
-rejected for these instead, with a reason, so fields are matched against their grammar before the cast.
+Spark's CSV parser repairs stray quotes, trims numbers and accepts forms such as `1d`. Uploads must be rejected
+for these instead, with a reason, so each line is also matched against the grammar of its fields.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from upkeep.functions.numeric import finite
-from upkeep.sources.schemas import LABELS, SENSORS, UPLOADED_READING
+from upkeep.sources.schemas import LABELS, SENSORS, UPLOADED_READING, ddl
 
 KEYS = ("equipment_id", "time_step")
 # How loggers write a sensor value that they do not have.
 MISSING_MARKS = ("", "NaN", "inf", "-inf")
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+# A field that does not fit its type becomes null, as do the marks for infinity, which are not Spark's.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
 
 
 def record_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -37,51 +42,30 @@ def read_upload_folder(reader: DataFrameReader | DataStreamReader, path: str) ->
     return lines.where(~F.col("line").isin("", ",".join(UPLOADED_READING)))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _breaks(grammar: str = "", columns: Sequence[str] = ()) -> Column:
+    """Whether a line lacks the declared fields, with those in `columns` following the grammar, quoted or not."""
+    fields = [f'(?:{grammar}|"(?:{grammar})")' if name in columns else _ANY_FIELD for name in UPLOADED_READING]
+    return ~F.col("line").rlike(rf"\A{','.join(fields)}\z")
 
 
-def _typed(name: str) -> Column:
-    """A field in its declared type; null if it is empty or does not follow that type's grammar."""
-    text = F.col(name)
-    value = text.try_cast(UPLOADED_READING[name])
-    if name in KEYS:
-        return F.when(text.rlike(_INTEGER), value)
-    if name in SENSORS:
-        return F.when((text != "") & text.rlike(_DECIMAL), finite(value))
-    if name in LABELS:
-        return F.when(text.isin("0", "1"), value)
-    return F.when(text != "", text)
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add to each line its typed fields and `reason`: null if it is valid, else the first failed check."""
-    fields = F.col("fields")
-    split = lines.withColumn("fields", F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_NEXT_FIELD)))
-    # Matching stops at the first unsound quote, and then the fields do not cover the whole line.
-    covered = F.octet_length(F.array_join(fields, ",")) == F.octet_length("line")
-    texts = split.select(
-        *lines.columns,
-        (covered & (F.size(fields) == len(UPLOADED_READING))).alias("well_formed"),
-        *(_unquoted(F.get(fields, place)).alias(name) for place, name in enumerate(UPLOADED_READING)),
-    )
-    typed = texts.select(
-        *lines.columns,
-        "well_formed",
-        *(_typed(name).alias(name) for name in UPLOADED_READING),
-        *(F.col(name).isin(*MISSING_MARKS).alias(f"no_{name}") for name in SENSORS),
-    )
+    record = F.from_csv(F.when(~F.col("misshapen"), F.col("line")), ddl(UPLOADED_READING), _CSV_OPTIONS)
+    overflows = _any(F.abs(name) == math.inf for name in SENSORS)
     reason = (
-        F.when(~F.col("well_formed"), "shape")
-        .when(~reduce(and_, map(F.isnotnull, KEYS)), "key")
-        .when(~reduce(and_, (F.isnotnull(name) | F.col(f"no_{name}") for name in SENSORS)), "sensor")
-        .when(~reduce(and_, map(F.isnotnull, LABELS)), "label")
+        F.when(F.col("misshapen"), "shape")
+        .when(_breaks(_INTEGER, KEYS) | _any(map(F.isnull, KEYS)), "key")
+        .when(_breaks("|".join([_DECIMAL, *MISSING_MARKS]), SENSORS) | overflows, "sensor")
+        .when(_breaks("[01]", LABELS) | _any(map(F.isnull, LABELS)), "label")
     )
-    # A filter on `reason` cannot be pushed through the generator, where it would split each line anew
-    # for every field that it looks at.
-    record = F.struct(reason.alias("reason"), *UPLOADED_READING)
-    return typed.select(*lines.columns, F.inline(F.array(record)))
+    # Filters are not pushed through the generators, below which they would parse and match each line again.
+    parsed = lines.withColumn("misshapen", _breaks()).select("*", F.inline(F.array(record)))
+    judged = parsed.withColumn("reason", F.explode(F.array(reason))).drop("misshapen")
+    return judged.withColumns({name: finite(name) for name in SENSORS})
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
