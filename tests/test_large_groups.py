@@ -12,15 +12,26 @@ from upkeep.operators.joins import salted_join
 from upkeep.operators.ordering import running_totals, with_blocks, with_positions
 
 
-def test_quantiles_stay_exact_over_several_passes(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(quantiles, "RESOLVABLE_VALUES", 20)
+@pytest.fixture(scope="module")
+def groups():
     random = np.random.default_rng(0)
-    groups = {
+    return {
         "crowded": np.append(1e9 + random.random(3000) * 1e-3, 1e9 + 1e5),
         "tied": np.where(random.random(3000) < 0.6, 5.0, random.normal(5, 1e-3, 3000)),
         "vast": random.choice([-1, 0, 1], 500) * 10 ** random.uniform(-300, 300, 500),
         "single": np.array([-2.5]),
     }
+
+
+@pytest.mark.parametrize("probability", [0.0, 0.37, 0.98, 1.0])
+def test_the_quantile_of_a_whole_column_is_exact(spark, groups, probability):
+    for values in groups.values():
+        found = quantiles.overall_quantile(spark.createDataFrame(pa.table({"x": values})), "x", probability)
+        assert found == pytest.approx(np.quantile(values, probability), rel=1e-14, abs=0)
+
+
+def test_quantiles_stay_exact_over_several_passes(spark, groups, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(quantiles, "RESOLVABLE_VALUES", 20)
     table = pa.concat_tables(pa.table({"g": [name] * len(values), "x": values}) for name, values in groups.items())
     wanted = {"least": 0.0, "p05": 0.05, "median": 0.5, "p98": 0.98, "most": 1.0}
     found = quantiles.quantiles(spark.createDataFrame(table), ["g"], "x", wanted)

@@ -120,6 +120,22 @@ def test_boosted_leaves_follow_from_all_earlier_trees(train, monkeypatch):
     np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-5)
 
 
+def test_boosting_without_overlap_is_the_textbook_method(train, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_STAGE", 7)
+    setting, (points, labels) = {"learning_rate": 0.3, "max_depth": 2, "trees": 6}, ring_problem(3000, seed=0)
+    model = boosting.GradientBoosting.fit(BinnedRows.of(train, 4), setting, overlap=False)
+    bins, margins = model.bins.of(points), np.full(3000, math.log(labels.mean() / (1 - labels.mean())))
+    for _ in range(6):
+        chance, leaves = 1 / (1 + np.exp(-margins)), [np.arange(3000)]
+        for _ in range(2):
+            lefts = [best_split(bins[rows], (labels - chance)[rows]) for rows in leaves]
+            leaves = [rows[side] for rows, left in zip(leaves, lefts) for side in (left, ~left)]
+        for rows in leaves:
+            margins[rows] += 0.3 * (labels - chance)[rows].sum() / (chance * (1 - chance))[rows].sum()
+    found = frame_of(model.with_probability(train.frame), "id").probability
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-5)
+
+
 def test_the_hinge_solver_reaches_mllibs_minimum(train):
     points, labels = ring_problem(3000, seed=0)
 

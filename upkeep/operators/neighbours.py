@@ -142,39 +142,37 @@ class NeighbourSearch:
     def run(self, points: Points) -> Neighbourhoods:
         # Of many equal points, only the k + 1 with the smallest ids can be anyone's neighbours.
         thinned = top_per_group(_with_fingerprint(points.frame), _FINGERPRINT, [F.col("id")], self.k + 1)
-        is_stand_in = F.col("place") == self.k + 1
-        thinned, (count, crowds) = materialize_with(thinned.drop(*_FINGERPRINT), F.count("*"), F.count_if(is_stand_in))
+        thinned = thinned.select("id", "features", (F.col("place") == self.k + 1).alias("stands_in"))
+        thinned, (count, crowds) = materialize_with(thinned, F.count("*"), F.count_if("stands_in"))
         capacity = cell_capacity(count)
-        residents, cell_map = locate(Points(thinned.drop("place"), count), capacity)
+        residents, cell_map = locate(Points(thinned.drop("stands_in"), count), capacity)
 
         schema = f"cell bigint, {NEIGHBOURS_SCHEMA}, features array<double>, reach double, visits array<bigint>"
-        at_home = per_cell(Points(residents, count), lambda rows: self._at_home(rows, cell_map), schema)
-        at_home = materialize(at_home)
+        at_home = materialize(per_cell(Points(residents, count), lambda rows: self._at_home(rows, cell_map), schema))
         visitors = at_home.select(F.explode("visits").alias("cell"), "id", "features", "reach")
         elsewhere = visit_cells(visitors, residents, self._on_visit, NEIGHBOURS_SCHEMA, capacity, points.tasks)
 
         travels = F.size("visits") > 0
-        closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
         settled, pending = (at_home.where(test).select("cell", "id", "neighbours") for test in (~travels, travels))
         candidates = pending.unionByName(elsewhere, allowMissingColumns=True).repartition(points.tasks, "id")
+        closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
         merged = candidates.groupBy("id").agg(F.max("cell").alias("cell"), closest.alias("neighbours"))
-        stand_ins = _with_fingerprint(thinned.where(is_stand_in)).select(*_FINGERPRINT, F.col("id").alias("stand_in"))
-        return Neighbourhoods(points, settled, materialize(merged), stand_ins, crowds)
+        return Neighbourhoods(points, thinned, crowds, settled, materialize(merged))
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
     """The outcome of a search. Only the points `near_borders` can have neighbours outside their cell.
 
-    Where more than k + 1 points are equal, the last one searched stands in for the rest, whose neighbours
-    are the same. A crowd of copies of any size thus costs no more than a small one.
+    Where more than k + 1 points are equal, the last one `searched` stands in for the rest, whose neighbours
+    are the same. Each of these `crowds` thus costs no more than a small one, whatever its size.
     """
 
     points: Points
+    searched: DataFrame
+    crowds: int
     inner: DataFrame
     near_borders: DataFrame
-    stand_ins: DataFrame
-    crowds: int
 
     @property
     def lists(self) -> DataFrame:
@@ -185,9 +183,10 @@ class Neighbourhoods:
         """Extend `results`, which has one row per `id` in `lists`, to the copies that were not searched."""
         if not self.crowds:
             return results
-        searched = results.withColumnRenamed("id", "stand_in")
-        shared = sized_join(searched, self.stand_ins, self.crowds * _BYTES_PER_STAND_IN, ["stand_in"])
-        copies = attach(_with_fingerprint(self.points.frame).drop("features"), shared, _FINGERPRINT)
+        stand_ins = _with_fingerprint(self.searched.where("stands_in")).drop("features")
+        shared = sized_join(results, stand_ins, self.crowds * _BYTES_PER_STAND_IN, ["id"])
+        everyone = _with_fingerprint(self.points.frame).drop("features")
+        copies = attach(everyone, shared.withColumnRenamed("id", "stand_in"), _FINGERPRINT)
         return results.unionByName(materialize(copies.where(F.col("id") > F.col("stand_in")).select(*results.columns)))
 
 

@@ -9,9 +9,12 @@ A bin holds `_size` of its group's `_n` values, from `_low` to `_high`, and `_fi
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import indicator
@@ -28,13 +31,15 @@ _LOGARITHMIC_BIN = "if(_value = 0, 0, bigint(signum(_value)) * floor((log2(abs(_
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def _bins(values: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+    figures = ("sum(_copies) AS _size", "min(_value) AS _low", "max(_value) AS _high")
+    return values.groupBy(*keys, slot.alias("_slot")).agg(*map(F.expr, figures))
+
+
 def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
     """Size and range of every occupied bin, and how many values the earlier bins of its keys hold."""
-    bins = values.groupBy(*keys, F.expr(f"{slot} AS _slot")).agg(
-        *map(F.expr, ("sum(_copies) AS _size", "min(_value) AS _low", "max(_value) AS _high"))
-    )
     before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    return bins.withColumn("_earlier", F.zeroifnull(F.sum("_size").over(before)))
+    return _bins(values, keys, F.expr(slot)).withColumn("_earlier", F.zeroifnull(F.sum("_size").over(before)))
 
 
 def _interpolated(position: str) -> str:
@@ -73,9 +78,27 @@ def quantiles(
 
 
 def overall_quantile(df: DataFrame, value: str, probability: float) -> float | None:
-    """One quantile of a whole column; None if there are no rows."""
-    found = quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, {"quantile": probability}).collect()
-    return found[0].quantile if found else None
+    """One quantile of a whole column; None if there are no rows.
+
+    A single histogram is small enough to fetch, so the next pass needs only a filter instead of a join.
+    """
+    values = df.select(value, F.lit(1)).toDF("_value", "_copies")
+
+    def histogram(rows: DataFrame, slot: Column) -> list[Row]:
+        return sorted(_bins(rows, [], slot).select("_low", "_high", "_size").collect())
+
+    if not (bins := histogram(values, F.expr(_LOGARITHMIC_BIN))):
+        return None
+    position = probability * (sum(size for *_, size in bins) - 1)
+    while True:
+        firsts = list(accumulate((size for *_, size in bins), initial=0))
+        below, above = (bisect_right(firsts, side(position)) - 1 for side in (math.floor, math.ceil))
+        low, high, _ = bins[below]
+        if below < above or low == high:
+            return high + (bins[above]["_low"] - high) * (position % 1)
+        position -= firsts[below]
+        inside = values.where(F.col("_value").between(low, high))
+        bins = histogram(inside, F.floor((F.col("_value") - low) / (high - low) * _SUB_BINS))
 
 
 def flag_top(df: DataFrame, score: str, share: float, groups: Sequence[str] = ()) -> DataFrame:

@@ -26,7 +26,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark deletes a working table once no DataFrame refers to it.
