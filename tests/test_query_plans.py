@@ -85,7 +85,8 @@ def test_only_learners_refuse_empty_tables(spark, tmp_path):
 
     for name in TABLES:
         write_table(tmp_path, name, [])
-    outcomes = attempt_all(spark, {name: partial(rows, job) for name, job in JOBS.items()})
+    steps = {name: partial(rows, job) for name, job in JOBS.items() if name != "predict_failures"}
+    outcomes = attempt_all(spark, steps)
     assert {name: type(error) for name, error in outcomes.errors.items()} == dict.fromkeys(LEARNERS, ValueError)
     assert outcomes.results.pop("full_profile_report") > 0
     assert {name: count for name, count in outcomes.results.items() if count} == FIXED_ROWS

@@ -14,9 +14,9 @@ from tests import brute_force
 from tests.awkward import GOOD_LINE
 from tests.support import assert_same_rows, frame_of, pick, rows_of, run_sql, table_rows, write_table
 from upkeep.models.remaining_life import RemainingLifeModel
-from upkeep.plans.life_histories import machine_days
+from upkeep.plans.life_histories import machine_days, train_rul_model
 from upkeep.sources.outputs import OutputFolder
-from upkeep.sources.schemas import DAILY_SENSORS, UPLOADED_READING
+from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY, UPLOADED_READING
 from upkeep.sources.tables import literal_table, read_table
 from upkeep.streaming import messages, monitors, readings, results_sql
 from upkeep.streaming.runner import Pace, fit_once, read_stream, run_stream
@@ -154,6 +154,13 @@ def test_the_monitor_predicts_unknown_machines_well(spark, fleet_dir):
     assert brute_force.r_squared(frame_of(monitors.monitor_messages_stream(spark, fleet_dir))) >= 0.7
 
 
+def test_the_monitor_can_use_a_tree_that_was_trained_elsewhere(spark, small_dir, tmp_path, output):
+    trained = frame_of(train_rul_model(spark, small_dir, output.root))
+    inbox = write_table(tmp_path, "rul_readings", table_rows(small_dir, "rul_readings")[:200])
+    both = frame_of(monitors.monitor_rul_stream(spark, inbox, trained=output.root)).merge(trained, on=list(MACHINE_DAY))
+    assert (both.split == "test").any() and both.predicted_rul_x.equals(both.predicted_rul_y)
+
+
 def test_scored_uploads(run_in_stages, awkward_dir, output):
     found = run_in_stages(readings.score_failures_stream, "reading_csv_lines", "readings")
     stored, outcomes = brute_force.load_readings(awkward_dir), brute_force.load_csv_records(awkward_dir)

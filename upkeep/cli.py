@@ -15,12 +15,17 @@ from upkeep.sources.outputs import OutputFolder
 from upkeep.streaming.runner import Pace
 
 # The annotations of the job parameters that can be set from the command line, and how to read each.
-_OPTION_TYPES = {"int": int, "float": float, "str | None": str}
+_OPTION_KINDS = {
+    "bool": {"action": "store_true"},
+    "int": {"type": int},
+    "str": {"required": True},
+    "str | None": {},
+}
 
 
 def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return [each for each in parameters if each.kind is each.KEYWORD_ONLY and each.annotation in _OPTION_TYPES]
+    return [each for each in parameters if each.kind is each.KEYWORD_ONLY and each.annotation in _OPTION_KINDS]
 
 
 def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
@@ -38,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print that many rows of the result")
         for option in _options(job):
-            flag, read = f"--{option.name.replace('_', '-')}", _OPTION_TYPES[option.annotation]
-            command.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, default=option.default, **_OPTION_KINDS[option.annotation])
         if _takes(job, "pace"):
             command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval like '5 seconds'")
             command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
@@ -60,6 +65,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("upkeep").setLevel(logging.INFO)
     result = run_job(build_session(arguments.master), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=60)

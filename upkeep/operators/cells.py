@@ -20,7 +20,7 @@ from upkeep.functions.trees import TREES_SCHEMA, Trees
 from upkeep.operators.points import TASK_ROWS, Points
 
 # The tree is sent to every task. Rather than aim for more cells than this, cells grow.
-MAX_CELLS = 2**17
+MAX_CELLS = 2**18
 MIN_CELL_ROWS = 1024
 # A cell holds this many times the square root of all rows, so the cells and their number grow alike.
 CELL_ROWS_PER_ROOT = 16

@@ -60,7 +60,13 @@ class Points:
 
     @contextmanager
     def cached(self) -> Iterator[Points]:
-        """The points spread and kept on the executors, for work that passes over them many times."""
+        """The points spread and kept on the executors, for work that passes over them many times.
+
+        Concurrent work on the same points should share one such block, which the inner ones then leave alone.
+        """
+        if self.frame.is_cached:
+            yield self
+            return
         frame = Points(self.frame, self.count, _LEAST_PASS_ROWS).spread().persist()
         try:
             yield Points(frame, self.count, _LEAST_PASS_ROWS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from upkeep.session import attempt_all
 from upkeep.sources.tables import literal_table
 from upkeep.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 files in which text keeps its white space and times keep their microseconds.
 CSV_FORMAT = {
     "header": True,
@@ -65,6 +68,7 @@ class OutputFolder:
         """Store `df` as Parquet and return the stored table."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        log.info("Wrote %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def write_tables(
@@ -90,6 +94,7 @@ class OutputFolder:
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Export `df` as CSV files with a header, one per partition, and return them read back."""
         df.write.mode("overwrite").options(**CSV_FORMAT).csv(self.path(name))
+        log.info("Exported %s", self.path(name))
         return read_csv(self.spark, self.path(name), df.schema)
 
     def write_text(self, name: str, text: str) -> None:

@@ -58,7 +58,10 @@ def _alerts(counted: DataFrame) -> DataFrame:
     return counted.where(F.col("alert") == 1).withColumn("alert_no", alerts_raised(F.col("flags")).cast("int"))
 
 
-def _life_model(spark: SparkSession, data_dir: str, folder: OutputFolder) -> RemainingLifeModel:
+def _life_model(spark: SparkSession, data_dir: str, folder: OutputFolder, trained: str | None) -> RemainingLifeModel:
+    if trained:
+        return RemainingLifeModel.load(OutputFolder(spark, trained).child("model"))
+
     def fit(saved: OutputFolder) -> None:
         RemainingLifeModel.fit(split_labelled_days(read_table(spark, data_dir, "rul_readings")), saved)
 
@@ -85,19 +88,30 @@ def monitor_days(
 
 
 def monitor_rul_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    trained: str | None = None,
 ) -> DataFrame:
     """Predict every arriving machine day's remaining life, warn on large errors and alert on every third warning.
 
-    Saves the regression tree as `model` before the first start. Appends to the returned `scored_days` and to
-    the operators' `alert_log`. Repeated days count once, and late days count when they arrive.
+    Uses the regression tree in `trained`, an output folder of `train_rul_model`, or else fits and saves a `model`
+    before the first start. Appends to the returned `scored_days` and to the operators' `alert_log`. Repeated days
+    count once, and late days count when they arrive.
     """
     folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings", pace)
-    return monitor_days(days, _life_model(spark, data_dir, folder), DAY_ORDER, folder, pace)
+    return monitor_days(days, _life_model(spark, data_dir, folder, trained), DAY_ORDER, folder, pace)
 
 
 def replay_monitor_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, deliveries: int = REPLAY_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    deliveries: int = REPLAY_DELIVERIES,
+    trained: str | None = None,
 ) -> DataFrame:
     """Rehearse the monitor on the stored life histories, and give the series of its live chart with its alerts.
 
@@ -106,7 +120,7 @@ def replay_monitor_stream(
     true and predicted remaining life, and the 0/1 flag and alert.
     """
     folder = OutputFolder(spark, output_dir)
-    model, inbox = _life_model(spark, data_dir, folder), folder.path("inbox")
+    model, inbox = _life_model(spark, data_dir, folder, trained), folder.path("inbox")
     days = materialize(read_table(spark, data_dir, "rul_readings").distinct())
     for _ in replay(days, ["dia", "equipment_id"], table_path(inbox, "rul_readings"), deliveries):
         scored = monitor_days(read_stream(spark, inbox, "rul_readings"), model, ["dia"], folder)
@@ -116,15 +130,21 @@ def replay_monitor_stream(
 
 
 def monitor_messages_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    trained: str | None = None,
 ) -> DataFrame:
     """Decode live messages, predict remaining life with the tree trained on the life histories, and raise alerts.
 
-    Saves that tree as `model` before the first start. Appends to the returned `scored_messages`, to `alerts` and
-    to `rejected_messages`. Redeliveries count once, and corrections count anew.
+    Uses the tree in `trained`, an output folder of `train_rul_model`, or else fits and saves a `model` before the
+    first start. Appends to the returned `scored_messages`, to `alerts` and to `rejected_messages`. Redeliveries
+    count once, and corrections count anew.
     """
     folder = OutputFolder(spark, output_dir)
-    model, counter = _life_model(spark, data_dir, folder), FlagCounter(folder, MESSAGE_ORDER)
+    model, counter = _life_model(spark, data_dir, folder, trained), FlagCounter(folder, MESSAGE_ORDER)
     scored = AppendTable(folder.child("scored_messages"), f"message_id bigint, {SCORED_DAY}, alert int")
     alerts = AppendTable(folder.child("alerts"), f"{ALERT}, message_id bigint")
 
