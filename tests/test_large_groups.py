@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame_of
 from upkeep.operators import components, quantiles, splitting
+from upkeep.operators.correlation import centred_ranks
 from upkeep.operators.joins import salted_join
 from upkeep.operators.ordering import running_totals, with_blocks, with_positions
+from upkeep.streaming.deduplication import without_nearby_copies
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,18 @@ def test_salted_join_equals_a_plain_join(spark, lopsided, how):
     assert_same_rows(salted_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
+def test_a_hot_key_leaves_each_task_once_and_no_key_is_lost(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS key", "'text' AS payload")
+    copies = frame_of(without_nearby_copies(rows, ["key"])).key.value_counts()
+    assert len(copies) == 60_001 and copies.max() == copies[0] == 2
+
+
+def test_ranks_are_the_same_through_salted_joins(lopsided, no_broadcasts):
+    values = lopsided.selectExpr("double(key) AS key", "double(step) AS step")
+    expected = frame_of(values).rank() - (6000 + 1) / 2
+    assert_same_rows(centred_ranks(values), expected.to_dict("records"), tolerance=0)
+
+
 def test_splits_do_not_depend_on_partitioning_or_the_number_of_passes(lopsided, monkeypatch):
     labelled = lopsided.withColumn("label", (F.col("amount") < 2).cast("int"))
     once = frame_of(splitting.with_split(labelled, ["id"], 0.3, by="label"), "id")

@@ -1,6 +1,7 @@
 """The learners against brute force, against MLlib, and against held-out rows."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests import brute_force
-from tests.support import frame_of, points_of
+from tests.support import frame_of, pick, points_of, rows_of
 from upkeep.functions.regression_trees import Limits, regression_trees
 from upkeep.models import boosting, tuning
 from upkeep.models.binning import BinnedRows
@@ -20,6 +21,7 @@ from upkeep.models.random_forest import RandomForest
 from upkeep.models.remaining_life import RemainingLifeModel
 from upkeep.operators.points import Points, sum_over
 from upkeep.plans import classification, life_histories
+from upkeep.session import run_all
 from upkeep.sources.schemas import DAILY_SENSORS
 from upkeep.sources.tables import read_table
 
@@ -198,6 +200,21 @@ def test_cross_validation_foretells_the_saved_models_quality(train, unseen, outp
     assert achieved >= least_auc and achieved == pytest.approx(max(found.mean_auc), abs=0.02)
 
 
+def test_the_whole_grids_are_tuned_on_awkward_readings(spark, awkward_dir):
+    jobs = [
+        classification.tune_random_forest,
+        classification.tune_svm,
+        classification.tune_gradient_boosting,
+        classification.tune_logistic_regression,
+    ]
+    results = run_all(spark, {job.__name__: partial(job, spark, awkward_dir) for job in jobs})
+    for family, rows in zip(tuning.FAMILIES, map(rows_of, results.values()), strict=True):
+        means = [row["mean_auc"] for row in rows]
+        assert pick(rows, *family.grid) == family.settings
+        assert means == pytest.approx([sum(row["fold_auc"]) / 5 for row in rows]) and max(means) >= 0.9
+        assert [row["setting"] for row in rows if row["best"]] == [1 + np.argmax(means)]
+
+
 def test_logistic_coefficients_are_the_minimum(spark, data_dir):
     readings = brute_force.load_readings(data_dir)
     points = brute_force.standardize(brute_force.raw_features(readings))

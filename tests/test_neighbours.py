@@ -118,3 +118,17 @@ def test_splitting_first_learns_nothing_from_test_readings(spark, data_dir):
     assert set(made.split) == {"train"} and rows[rows.split == "train"].failure.mean() == 0.5
     bases = real[in_train & (real.failure == made.failure.iloc[0])]
     gaps_along_segments(bases, made.reading_id, made.neighbour_id, made.features)
+
+
+def test_readings_are_split_and_folded_in_exact_proportions(spark, data_dir, output):
+    readings = brute_force.load_readings(data_dir)
+    split = frame_of(sampling.stratified_split(spark, data_dir, output.root), "reading_id")
+    folds = frame_of(sampling.stratified_folds(spark, data_dir), "reading_id")
+    assert split.reading_id.tolist() == folds.reading_id.tolist() == readings.reading_id.tolist()
+    tests = split[split.split == "test"]
+    assert len(tests) == math.ceil(3 * len(split) / 10)
+    assert abs(tests.failure.sum() - len(tests) * readings.failure.mean()) < 1
+    reported = {row[:2]: row.n for row in output.read_table("split_sizes").collect()}
+    assert reported == split.groupby(["split", "failure"]).size().to_dict()
+    sizes = folds.groupby(["failure", "fold"]).size().unstack().to_numpy()
+    assert sizes.shape == (2, 5) and np.ptp([*sizes, sizes.sum(axis=0)], axis=1).max() <= 1

@@ -13,6 +13,7 @@ from upkeep.sources.messages import accepted, decode_messages, rejected, with_da
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY, TABLES, ddl
 from upkeep.sources.workspace import materialize
+from upkeep.streaming.deduplication import first_arrivals
 from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
 from upkeep.streaming.sources import kafka_messages
 from upkeep.streaming.tables import AppendTable, KeyedTable
@@ -31,8 +32,8 @@ DAILY_READING = f"equipment_id bigint, dia int, message_id bigint, received_at t
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message of a stream once, decoded. Only ids are remembered, and for good: a redelivery has no deadline."""
-    return decode_messages(messages.dropDuplicates(["message_id"]))
+    """Each message of a stream once, decoded."""
+    return decode_messages(first_arrivals(messages, ["message_id"]))
 
 
 def quarantine_of(folder: OutputFolder) -> AppendTable:

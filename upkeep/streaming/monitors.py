@@ -22,6 +22,7 @@ from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY
 from upkeep.sources.tables import read_table, table_path
 from upkeep.sources.workspace import materialize
+from upkeep.streaming.deduplication import first_arrivals
 from upkeep.streaming.messages import MESSAGE_ORDER, first_deliveries, quarantine_of
 from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
 from upkeep.streaming.sources import replay
@@ -83,7 +84,7 @@ def monitor_days(
                 scored.append(counted, number)
                 alert_log.append(log_entries(counted, "predicted_rul"), number)
 
-    run_stream(days.dropDuplicates(list(MACHINE_DAY)), folder, handle, pace)
+    run_stream(first_arrivals(days, MACHINE_DAY), folder, handle, pace)
     return scored.read()
 
 
@@ -178,5 +179,5 @@ def maintenance_alerts_stream(
     # Only flagged days can raise an alert, so only they are shuffled and remembered.
     estimates = flag_deviations(read_stream(spark, data_dir, "rul_estimates", pace), "estimated_rul")
     flagged = estimates.where(F.col("flag") == 1).select(*MACHINE_DAY, "received_at", "flag")
-    run_stream(flagged.dropDuplicates(list(MACHINE_DAY)), folder, handle, pace)
+    run_stream(first_arrivals(flagged, MACHINE_DAY), folder, handle, pace)
     return alerts.read()
