@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.functions.arrays import matrix, matrix_column, ragged_column, vector
+from upkeep.functions.arrays import matrix, ragged_column, vector
 from upkeep.functions.distances import SLACK, TiledPoints, box_gaps, nearest
 from upkeep.functions.trees import Trees, spatial_tree
 from upkeep.operators.cells import carve, cell_capacity, per_cell, visit_cells, with_cells
@@ -117,6 +117,7 @@ class NeighbourSearch:
     tolerance: float = 0.0
 
     def _at_home(self, residents: pa.Table, cell_map: CellMap) -> pa.Table:
+        """The neighbours within a cell. Points that may have nearer ones elsewhere keep their features for that."""
         residents = residents.sort_by("id")
         ids, points = vector(residents["id"]), matrix(residents["features"])
         found, distances = nearest(points, np.full(len(ids), self.within), TiledPoints(points), self.k + 1)
@@ -129,8 +130,17 @@ class NeighbourSearch:
             lambda point, node: unsettled[point] & (node != home),
         )
         others = (ids[found] != ids[:, None]) & (distances < np.inf)
-        searched = {"neighbours": _neighbour_column(ids[found], distances, others), "reach": reach, "visits": visits}
-        return pa.table({"cell": np.full(len(ids), home), "id": ids, "features": matrix_column(points), **searched})
+        travels = vector(visits.value_lengths()) > 0
+        return pa.table(
+            {
+                "cell": np.full(len(ids), home),
+                "id": ids,
+                "neighbours": _neighbour_column(ids[found], distances, others),
+                "features": ragged_column(points[travels].ravel(), travels * points.shape[1]),
+                "reach": reach,
+                "visits": visits,
+            }
+        )
 
     def _on_visit(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("id")
@@ -145,7 +155,7 @@ class NeighbourSearch:
         thinned = thinned.select("id", "features", (F.col("place") == self.k + 1).alias("stands_in"))
         thinned, (count, crowds) = materialize_with(thinned, F.count("*"), F.count_if("stands_in"))
         capacity = cell_capacity(count)
-        residents, cell_map = locate(Points(thinned.drop("stands_in"), count), capacity)
+        residents, cell_map = locate(Points(thinned, count), capacity)
 
         schema = f"cell bigint, {NEIGHBOURS_SCHEMA}, features array<double>, reach double, visits array<bigint>"
         at_home = materialize(per_cell(Points(residents, count), lambda rows: self._at_home(rows, cell_map), schema))
@@ -157,7 +167,7 @@ class NeighbourSearch:
         candidates = pending.unionByName(elsewhere, allowMissingColumns=True).repartition(points.tasks, "id")
         closest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k)
         merged = candidates.groupBy("id").agg(F.max("cell").alias("cell"), closest.alias("neighbours"))
-        return Neighbourhoods(points, thinned, crowds, settled, materialize(merged))
+        return Neighbourhoods(points, residents, cell_map, crowds, settled, materialize(merged))
 
 
 @dataclass(frozen=True)
@@ -170,6 +180,7 @@ class Neighbourhoods:
 
     points: Points
     searched: DataFrame
+    cell_map: CellMap
     crowds: int
     inner: DataFrame
     near_borders: DataFrame
