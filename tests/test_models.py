@@ -90,6 +90,17 @@ def test_an_unpruned_tree_over_many_cells_fits_every_row(spark, tiny_cells, outp
     assert max(row.weight[0] for row in tree.branches.collect()) <= 200
 
 
+@pytest.mark.parametrize("shape", [ForestShape(), ForestShape(groves=2, grove_trees=3, bootstrap=True)])
+def test_shuffled_rows_get_the_predictions_of_a_broadcast_forest(train, unseen, tiny_cells, monkeypatch, output, shape):
+    monkeypatch.setattr("upkeep.models.forest.NODES_PER_ROW", 16)
+    examples = Points(train.frame.selectExpr("id", "features", "1 AS weight", "label AS total"), train.count)
+    broadcast = frame_of(Forest.fit(examples, shape, output).predict(unseen, "chance"), "id")
+    monkeypatch.setattr("upkeep.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("upkeep.models.forest.LEAST_SHIFT_ROWS", 1)
+    assert frame_of(Forest.load(output).predict(unseen, "chance"), "id").equals(broadcast)
+    assert brute_force.roc_auc(broadcast.label, broadcast.chance) >= 0.8
+
+
 def test_a_forest_stops_at_its_depth_even_within_the_trunk(train, tiny_cells, output):
     setting = {"trees": 1, "max_depth": 2, "min_split": 2}
     tree = RandomForest.fit(BinnedRows.of(train, 4), setting, output)
