@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame_of, run_sql
+from upkeep.operators.sketches import estimated_distinct_counts
 from upkeep.plans import evaluation, evaluation_sql, exploration, life_histories, profiling
 from upkeep.sources.schemas import SENSORS
 
@@ -64,6 +66,13 @@ def test_distinct_estimates(spark, folder):
         assert estimate == pytest.approx(readings[name].nunique(), rel=0.05, abs=1)
 
 
+def test_distinct_estimates_depend_only_on_the_set_of_values(spark):
+    values = spark.range(60_000, numPartitions=1).selectExpr("id", "id % 3000 AS few", "id % 9000 / 7 AS some")
+    expected = estimated_distinct_counts(values).drop("n").collect()
+    for changed in (values.sortWithinPartitions(F.desc("id")), values.union(values).repartition(5)):
+        assert estimated_distinct_counts(changed).drop("n").collect() == expected
+
+
 def test_frequent_value_estimates(spark, folder):
     found = frame_of(profiling.approx_frequent_values(spark, folder))
     for sensor, values in sensor_values(folder).items():

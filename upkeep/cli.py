@@ -32,6 +32,13 @@ def _takes(job: Callable[..., DataFrame], parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="upkeep", description="Equipment-health analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -41,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for this job's outputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print that many rows of the result")
         for option in _options(job):
             flag = f"--{option.name.replace('_', '-')}"
@@ -66,6 +74,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("upkeep").setLevel(logging.INFO)
-    result = run_job(build_session(arguments.master), arguments)
+    result = run_job(build_session(arguments.master, dict(arguments.conf)), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=60)

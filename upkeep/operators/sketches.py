@@ -37,7 +37,8 @@ def estimated_distinct_counts(df: DataFrame) -> DataFrame:
         # Adding zero turns -0 into 0.
         value = finite(name) + 0.0 if data_type in ("float", "double") else F.col(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(value))
+        # Until it has been through a union, a sketch's estimate depends on the order of the values.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n"), estimate.alias("estimate"))
 
     sketched = df.agg(F.array(*(figures(*column) for column in df.dtypes)).alias("columns"))

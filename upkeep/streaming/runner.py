@@ -7,10 +7,11 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from upkeep.sources.outputs import OutputFolder, exists
 from upkeep.sources.schemas import TABLES, ddl
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -72,24 +74,22 @@ def kept(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Keys never expire, so state must not live on the heap. A store that the session names is left alone."""
-    is_chosen = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not is_chosen:
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+            return writer.start()
         spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        if not is_chosen:
+        try:
+            return writer.start()
+        finally:
             spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def _run_with_restarts(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> None:
     failures = 0
     while True:
-        with _state_on_disk(spark):
-            query = writer.start()
+        query = _start_with_state_on_disk(spark, writer)
         try:
             query.awaitTermination()
             return
