@@ -184,7 +184,8 @@ def test_a_keyed_table_survives_merges_and_repeated_batches(spark, output):
             table.upsert(literal_table(spark, changes.items(), table.schema), batch)
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(Path(output.root).iterdir())) == 4
+    folders = sorted(path.name.removeprefix("level-") for path in Path(output.root).iterdir())
+    assert folders == ["0-0", "0-1", "1-0", "1-1", "2-0"]
 
 
 def test_a_keyed_table_ignores_an_older_row_that_comes_later(spark, output):

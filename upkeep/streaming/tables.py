@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key: the newest by the columns `newest_by`, and then by batch.
 
-    A batch writes only its own rows, and reading takes each key's newest. Every `merge_every` batches the
-    table is merged into one of two alternating folders, and the batches' folders are then used again. So
-    the table stays near its true size, and no write destroys the only copy of a row.
+    A batch writes only its own rows, and reading takes each key's newest. Once a level has `merge_every` folders,
+    they are merged into one of the next level and then used again. So a row is rewritten only a few times in the
+    table's life, and no write destroys the only copy of a row.
     """
 
     folder: OutputFolder
@@ -46,22 +47,24 @@ class KeyedTable:
         versions = read_if_present(self.folder.spark, f"{self.schema}, batch bigint", *paths)
         return top_per_group(versions, self.keys, [*map(F.desc, self.newest_by), F.desc("batch")], 1).drop("place")
 
-    def _paths_of(self, merges: int, batches: int) -> list[str]:
-        """The table after that many merges, and that many of the batches that followed."""
-        names = [f"merged-{merges % 2}", *(f"changes-{slot}" for slot in range(batches))]
-        return [self.folder.path(name) for name in names]
+    def _paths(self, level: int, slots: int) -> list[str]:
+        return [self.folder.path(f"level-{level}-{slot}") for slot in range(slots)]
 
     def read(self) -> DataFrame:
         return self._latest([self.folder.root]).drop("batch")
 
     def before(self, batch: int) -> DataFrame:
         """The rows as the running batch found them, even if an earlier attempt at it has already written."""
-        return self._latest(self._paths_of(*divmod(batch, self.merge_every))).drop("batch")
+        in_use = [batch // self.merge_every**level % self.merge_every for level in range(batch.bit_length())]
+        paths = [path for level, slots in enumerate(in_use) for path in self._paths(level, slots)]
+        return self._latest(paths).drop("batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows. Every batch must call this, also one without rows."""
-        merges, slot = divmod(batch, self.merge_every)
-        versioned = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch"))
-        self.folder.write_table(f"changes-{slot}", versioned)
-        if slot + 1 == self.merge_every:
-            self.folder.write_table(f"merged-{(merges + 1) % 2}", self._latest(self._paths_of(merges, slot + 1)))
+        versions = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch"))
+        for level in count():
+            slot = batch // self.merge_every**level % self.merge_every
+            self.folder.write_table(f"level-{level}-{slot}", versions)
+            if slot + 1 < self.merge_every:
+                return
+            versions = self._latest(self._paths(level, self.merge_every))
