@@ -26,7 +26,7 @@ def test_csv_lines_are_split_into_records_and_rejects(spark, data_dir, output):
     assert_same_rows(ingestion.reading_csv_rejects(spark, data_dir), rejects)
 
 
-def test_randomly_damaged_lines_are_judged_like_by_hand(spark):
+def test_randomly_damaged_lines_are_read_as_by_hand(spark):
     draw = random.Random(5)
     # Made-up damage for the test: pieces that CSV parsers and number parsers treat specially.
     pieces = ['"', '"', '""', ",", " ", "\t", "\r", "\0", "\\", "#", "'", "e", "E9", "-", "+", ".", "0", "inf", "é", ""]

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, LongType, NumericType, StringType
 
 from upkeep.functions.numeric import is_finite, nan_to_null, quoted
-from upkeep.sources.tables import SchemaError, literal_table
+from upkeep.sources.tables import SchemaError, literal_table, union_all
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -53,9 +53,14 @@ def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`finite_values` with each value once, and its number of `copies`.
 
-    Sensors have a limited resolution, so this grows far more slowly than the table.
+    Sensors have a limited resolution, so this grows far more slowly than the table. Bigints are counted before
+    they become doubles, which cannot tell large ones apart.
     """
-    return finite_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    bigints, copies = [name for name in columns if df.schema[name].dataType == LongType()], F.count("*").alias("copies")
+    parts = [finite_values(df.groupBy(name).agg(copies), [name], ["copies"]) for name in bigints]
+    if others := [name for name in columns if name not in bigints]:
+        parts.append(finite_values(df, others).groupBy("column_name", "value").agg(copies))
+    return union_all(df.sparkSession, parts, "column_name string, value double, copies bigint")
 
 
 def elements(array: Column | str, place: str, value: str) -> Column:

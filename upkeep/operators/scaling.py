@@ -42,8 +42,13 @@ class TableMeasures:
 
 
 def mean_within_range(value: Column | str) -> Column:
-    """The mean, kept between minimum and maximum so that a constant column's mean is that constant."""
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    """The mean, kept between minimum and maximum so that a constant column's mean is that constant.
+
+    Whole parts add up without error, so averaging them separately keeps the digits of values far from zero.
+    """
+    whole = F.rint(value)
+    mean = F.avg(whole) + F.avg((F.col(value) if isinstance(value, str) else value) - whole)
+    return F.least(F.greatest(mean, F.min(value)), F.max(value))
 
 
 def measure(df: DataFrame, columns: Sequence[str]) -> TableMeasures:

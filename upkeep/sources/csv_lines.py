@@ -64,8 +64,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
     # Filters are not pushed through the generators, below which they would parse and match each line again.
     parsed = lines.withColumn("misshapen", _breaks()).select("*", F.inline(F.array(record)))
-    judged = parsed.withColumn("reason", F.explode(F.array(reason))).drop("misshapen")
-    return judged.withColumns({name: finite(name) for name in SENSORS})
+    checked = parsed.withColumn("reason", F.explode(F.array(reason))).drop("misshapen")
+    return checked.withColumns({name: finite(name) for name in SENSORS})
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
