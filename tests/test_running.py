@@ -40,3 +40,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize(("in_use", "changes"), [(None, 1), ("file:/tmp/old/1", 1), ("hdfs://head:8020/scratch/1", 0)])
+def test_the_named_folder_replaces_any_other(in_use, changes):
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///scratch"
+    assert chosen == ["hdfs:///scratch/"] * changes

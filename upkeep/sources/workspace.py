@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,10 +19,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, ready for use. Only a single-machine session need not name one."""
     context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+    in_use = context.getCheckpointDir()
+    if named and (in_use is None or urlparse(named).path.strip("./") not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="upkeep-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="upkeep-"))
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
