@@ -43,6 +43,10 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     merge_every: int = 16
 
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("A merge needs at least two folders")
+
     def _latest(self, paths: Sequence[str]) -> DataFrame:
         versions = read_if_present(self.folder.spark, f"{self.schema}, batch bigint", *paths)
         return top_per_group(versions, self.keys, [*map(F.desc, self.newest_by), F.desc("batch")], 1).drop("place")
