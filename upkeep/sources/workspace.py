@@ -34,6 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/upkeep-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once, into a Parquet working table, of which later steps read only the columns they need."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a working table, and return that table."""
     shared_folder(df.sparkSession)
