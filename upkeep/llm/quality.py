@@ -24,6 +24,18 @@ UNCALIBRATED_THRESHOLD = 0.7
 # Shares are taken as if each text had so many more plain words, lest a short one look odd by chance.
 PRIOR_WORDS = 20
 PRIOR_WORD_CHARS = 5
+# What plain prose stays within, after Rae et al. 2021 where they have the rule. Exceeding one rejects nothing by
+# itself: the forest learns which excesses are rare in the corpus, and the labels how rare is too rare.
+ALLOWANCES = {
+    "characters per word": 10,
+    "words per character": 1 / 3,
+    "symbols per word": 0.1,
+    "capitals": 0.2,
+    "other characters than letters": 0.25,
+    "words without a letter": 0.2,
+    "doubled words": 0.1,
+    "the most frequent word": 0.2,
+}
 
 _SCORE_DIGITS = 4
 
@@ -34,17 +46,19 @@ def fails_base_rules() -> Column:
 
 
 def rule_features() -> Column:
-    """The statistics as shares that do not depend on a text's length."""
+    """By how much a text exceeds each rule's allowance. No split is spent on the variation within plain prose."""
     words, characters = F.col("n_words") + PRIOR_WORDS, F.col("word_chars") + PRIOR_WORDS * PRIOR_WORD_CHARS
-    return F.array(
-        characters / words,
-        F.col("n_symbols") / words,
-        F.col("n_capitals") / characters,
-        (F.col("word_chars") - F.col("n_letters")) / characters,
-        (F.col("n_words") - F.col("n_letter_words")) / words,
-        F.col("n_doubled_words") / words,
-        F.col("n_top_word") / words,
-    )
+    measured = {
+        "characters per word": characters / words,
+        "words per character": words / characters,
+        "symbols per word": F.col("n_symbols") / words,
+        "capitals": F.col("n_capitals") / characters,
+        "other characters than letters": (F.col("word_chars") - F.col("n_letters")) / characters,
+        "words without a letter": (F.col("n_words") - F.col("n_letter_words")) / words,
+        "doubled words": F.col("n_doubled_words") / words,
+        "the most frequent word": F.col("n_top_word") / words,
+    }
+    return F.array(*(F.greatest(measured[rule] - allowed, F.lit(0.0)) for rule, allowed in ALLOWANCES.items()))
 
 
 def grow_forest(statistics: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE) -> IsolationTrees:
