@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from upkeep import cli
 from upkeep.jobs import JOBS
-from upkeep.sources.workspace import materialize_with, shared_folder
+from upkeep.session import run_all
+from upkeep.sources.workspace import materialize, materialize_with, shared_folder, store, tidy
 
 
 def test_help_names_every_job():
@@ -35,6 +36,25 @@ def test_working_tables_lie_in_the_sessions_shared_folder(spark):
     assert figures == [table.count(), 52]
 
 
+def test_a_job_leaves_only_the_working_tables_that_its_result_reads(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def tables():
+        return {*shared.glob("*/rdd-*"), *shared.glob("upkeep-*/*")}
+
+    @tidy
+    def job(given):
+        steps = {"stored": lambda: store(given, "unread"), "checkpointed": lambda: materialize(given)}
+        first, second = run_all(spark, steps).values()
+        return store(second, "read").withColumn("largest", materialize(first).agg(F.max("id")).scalar())
+
+    given = store(spark.range(3), "given")
+    before = tables()
+    result = job(given)
+    assert sorted(path.name.split("-")[0] for path in tables() - before) == ["rdd", "read"]
+    assert sorted(result.collect()) == [(0, 2), (1, 2), (2, 2)] and given.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

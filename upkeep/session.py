@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cache
-from threading import Lock
+from threading import Lock, RLock
 from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,7 @@ DEFAULTS = {
     # Spark deletes a working table once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_SETTING_LOCKS: dict[tuple[int, str], RLock] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,6 +42,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Blocks in other threads wait, so none restores it too early."""
+    with _SETTING_LOCKS.setdefault((spark._jsparkSession.hashCode(), key), RLock()):
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if earlier is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -59,7 +77,8 @@ class Outcomes(Generic[T]):
 def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> Outcomes[T]:
     """Run the steps as concurrent Spark jobs. A step that fails is logged and stops no other."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        inheriting = {name: inheritable_thread_target(spark)(step) for name, step in steps.items()}
+        futures = {name: pool.submit(copy_context().run, step) for name, step in inheriting.items()}
     errors = {name: future.exception() for name, future in futures.items() if future.exception() is not None}
     for name, error in errors.items():
         log.error("Step %s failed", name, exc_info=error)

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from upkeep.functions.numeric import quoted
 from upkeep.session import attempt_all
 from upkeep.sources.tables import literal_table
 from upkeep.sources.workspace import new_folder
@@ -69,7 +70,7 @@ class OutputFolder:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         log.info("Wrote %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*map(quoted, df.columns))
 
     def write_tables(
         self, makers: Mapping[str, Callable[[], DataFrame]], optional: Sequence[str] = ()
@@ -97,6 +98,14 @@ class OutputFolder:
         log.info("Exported %s", self.path(name))
         return read_csv(self.spark, self.path(name), df.schema)
 
+    def mark(self, name: str) -> None:
+        """Note with an empty file that a step has been completed."""
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        location.getFileSystem(self.spark._jsc.hadoopConfiguration()).createNewFile(location)
+
+    def is_marked(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def write_text(self, name: str, text: str) -> None:
         """Store a short text as a single file."""
         literal_table(self.spark, [(text,)], "value string").write.mode("overwrite").text(self.path(name))

@@ -12,6 +12,7 @@ SENSORS = (
     "load",
 )
 LABELS = ("failure", "anomaly")
+READING_KEYS = ("reading_id", "equipment_id", "time_step")
 READING_NUMBERS = ("equipment_id", "time_step", *SENSORS, *LABELS)
 
 # The sensors of the daily life histories: temperature, vibration, pressure, flow, oil level and speed.

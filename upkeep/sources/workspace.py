@@ -1,7 +1,8 @@
 """Working tables in the folder that all executors share.
 
-Results that are read more than once, or that end a step of an iteration, are checkpointed there. They
-outlive any executor, and plans that go on from them start afresh.
+Results that are read more than once, or that end a step of an iteration, are stored there. They outlive any
+executor, and plans that go on from them start afresh. A job deletes its own when it ends, apart from those that
+its result still reads.
 """
 
 from __future__ import annotations
@@ -9,12 +10,36 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
+
+class _RunningJob:
+    """The working `tables` that the running job has made so far. A task that is sent this object gets a blank one."""
+
+    def __init__(self) -> None:
+        self.tables: ContextVar[list[DataFrame]] = ContextVar("working tables")
+
+    def __reduce__(self) -> tuple:
+        return _RunningJob, ()
+
+    def note(self, table: DataFrame) -> DataFrame:
+        self.tables.get([]).append(table)
+        return table
+
+
+_running = _RunningJob()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, ready for use. Only a single-machine session need not name one."""
@@ -34,18 +59,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/upkeep-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute `df` once, into a Parquet working table, of which later steps read only the columns they need."""
+def store(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute `df` once, into a Parquet working table, of which later steps read only what they need."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
+    return _running.note(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once, into a working table, and return that table."""
+    """Compute `df` once, into a checkpoint, which suits a working table that is small or always read whole."""
     shared_folder(df.sparkSession)
     # Renaming makes the columns the table's own, so it can meet the table it came from without ambiguity.
-    return df.checkpoint().toDF(*df.columns)
+    return _running.note(df.checkpoint()).toDF(*df.columns)
 
 
 def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
@@ -56,3 +81,45 @@ def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, lis
     """
     table = materialize(df)
     return table, list(table.agg(*aggregates).first())
+
+
+def _folders_read(df: DataFrame) -> set[str]:
+    """The checkpoints and the folders of files that `df` reads, also in subqueries."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plan, folders = df._jdf.queryExecution().analyzed(), set()
+    for leaf in (leaf for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())):
+        if leaf.nodeName() == "LogicalRDD" and (checkpoint := leaf.rdd().getCheckpointFile()).isDefined():
+            folders.add(checkpoint.get())
+        elif leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            folders.update(path.toString() for path in items(leaf.relation().location().rootPaths()))
+    return folders
+
+
+def _delete_unread(tables: list[DataFrame], result: object) -> None:
+    needed = _folders_read(result) if tables and isinstance(result, DataFrame) else set()
+    for table in tables:
+        spark, (folder,) = table.sparkSession, _folders_read(table)
+        if folder in needed:
+            _running.note(table)
+        else:
+            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def tidy(job: Callable[P, T]) -> Callable[P, T]:
+    """Have a job delete the working tables that it made, unless the DataFrame that it returns reads them."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> T:
+        tables, result = [], None
+        outer = _running.tables.set(tables)
+        try:
+            return (result := job(*args, **kwargs))
+        finally:
+            _running.tables.reset(outer)
+            _delete_unread(tables, result)
+
+    return run
