@@ -48,11 +48,14 @@ def test_randomly_damaged_lines_are_read_as_by_hand(spark):
 
 def test_a_folder_of_csv_files_is_ingested(spark, tmp_path, output):
     (uploads := tmp_path / "uploads").mkdir()
+    header = ",".join(UPLOADED_READING)
     for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
-        (uploads / name).write_bytes(line_end.join([",".join(UPLOADED_READING), '"open', GOOD_LINE, "", ""]).encode())
+        (uploads / name).write_bytes(line_end.join([header, '"open', GOOD_LINE, "", ""]).encode())
+    (uploads / "joined.csv").write_text(f"{header}\n{header}\n{header}")
     stored = ingestion.ingest_reading_csv(spark, str(tmp_path), output.root, uploads=str(uploads))
     assert_same_rows(stored, [brute_force.csv_record(GOOD_LINE)] * 2)
     assert sorted(output.read_table("rejected_lines").collect()) == [
+        ("joined.csv", header, "key", 2),
         ("unix.csv", '"open', "shape", 1),
         ("windows.csv", '"open', "shape", 1),
     ]

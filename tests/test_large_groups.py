@@ -11,7 +11,7 @@ from upkeep.operators import components, quantiles, splitting
 from upkeep.operators.correlation import centred_ranks
 from upkeep.operators.joins import salted_join
 from upkeep.operators.ordering import running_totals, with_blocks, with_positions
-from upkeep.streaming.deduplication import without_nearby_copies
+from upkeep.streaming.deduplication import first_arrivals
 
 
 @pytest.fixture(scope="module")
@@ -75,10 +75,13 @@ def test_salted_join_equals_a_plain_join(spark, lopsided, how):
     assert_same_rows(salted_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 
-def test_a_hot_key_leaves_each_task_once_and_no_key_is_lost(spark):
-    rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS key", "'text' AS payload")
-    copies = frame_of(without_nearby_copies(rows, ["key"])).key.value_counts()
-    assert len(copies) == 60_001 and copies.max() == copies[0] == 2
+def test_a_row_delivered_very_often_passes_once_and_no_key_is_lost(spark, output):
+    rows = spark.range(90_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "'text' AS payload", "timestamp_ntz'2024-03-10 02:30:00.5' AS received_at"
+    )
+    first = frame_of(first_arrivals(rows.where("key < 30000"), 0, output, ["key"]))
+    second = frame_of(first_arrivals(rows, 1, output, ["key"]))
+    assert (len(first), len(second)) == (20_001, 40_000) and pd.concat([first, second]).key.is_unique
 
 
 def test_ranks_are_the_same_through_salted_joins(lopsided, no_broadcasts):

@@ -95,12 +95,13 @@ def test_the_latest_message_of_a_day_wins(run_in_stages, awkward_dir, output):
     assert_the_rest_is_quarantined(output, awkward_dir, placed_messages(awkward_dir))
 
 
-def test_scaled_messages(run_in_stages, awkward_dir):
+def test_scaled_messages(run_in_stages, awkward_dir, output):
     found = run_in_stages(messages.scale_messages_stream, "sensor_messages", "rul_readings")
     history = brute_force.finite_columns(brute_force.load_days(awkward_dir), DAILY_SENSORS)
     sent = brute_force.finite_columns(pd.DataFrame(brute_force.load_messages(awkward_dir)), ["message_id", *history])
     expected = (sent.sort_values("message_id") - history.mean()) / history.std(ddof=0).where(history.nunique() > 1, 1)
     np.testing.assert_allclose(frame_of(found, "message_id")[history.columns], expected[history.columns], atol=1e-9)
+    assert_the_rest_is_quarantined(output, awkward_dir, brute_force.load_messages(awkward_dir))
 
 
 def test_flagged_messages(run_in_stages, awkward_dir):
@@ -122,6 +123,37 @@ def test_maintenance_alerts(run_in_stages, awkward_dir):
     assert_same_rows(found, run_sql(results_sql.MAINTENANCE_ALERTS, awkward_dir))
 
 
+def test_interleaved_files_small_batches_and_a_restart_change_no_alert(spark, small_dir, tmp_path, output, monkeypatch):
+    rows, handled = table_rows(small_dir, "rul_estimates"), []
+    for half in (rows[::2], rows[1::2]):
+        inbox = write_table(tmp_path, "rul_estimates", half)
+    expected = run_sql(results_sql.MAINTENANCE_ALERTS, small_dir)
+    pace, count = Pace(files_per_batch=1, rows_per_batch=3 * len(expected) // 2), monitors.FlagCounter.count
+
+    def count_and_fail_once(counter, flagged, batch):
+        handled.append(batch)
+        counted = count(counter, flagged, batch)
+        if handled == [0, 1]:
+            raise RuntimeError("power cut")
+        return counted
+
+    monkeypatch.setattr(monitors.FlagCounter, "count", count_and_fail_once)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        monitors.maintenance_alerts_stream(spark, inbox, output.root, pace=pace)
+    assert_same_rows(monitors.maintenance_alerts_stream(spark, inbox, output.root), expected)
+    assert handled == [0, 1, 1, 2] and not Path(output.path("out_of_order")).exists()
+
+
+def test_a_file_that_comes_out_of_order_counts_when_it_comes_and_is_reported(spark, tmp_path, output):
+    def deliver(*days):
+        rows = [dict(equipment_id=1, dia=d, rul=0, estimated_rul=11.0, received_at=datetime(2024, 1, d)) for d in days]
+        return monitors.maintenance_alerts_stream(spark, write_table(tmp_path, "rul_estimates", rows), output.root)
+
+    deliver(5, 6)
+    assert deliver(7, 2, 5).collect() == [(1, 1, 2, datetime(2024, 1, 2))]
+    assert AppendTable(output.child("out_of_order"), monitors.OUT_OF_ORDER).read().collect() == [(1, 1)]
+
+
 def test_running_profiles(run_in_stages, awkward_dir):
     found = run_in_stages(readings.running_sensor_profile_stream, "readings")
     assert_same_rows(found, run_sql(results_sql.SENSOR_PROFILES, awkward_dir))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.jobs import JOBS
 from upkeep.session import build_session
 from upkeep.sources.outputs import OutputFolder
-from upkeep.streaming.runner import Pace
+from upkeep.streaming.runner import ROWS_PER_BATCH, Pace
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 # The annotations of the job parameters that can be set from the command line, and how to read each.
 _OPTION_KINDS = {
@@ -39,12 +41,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="upkeep", description="Equipment-health analytics on Apache Spark.")
+def build_parser(jobs: Jobs = JOBS, program: str = "upkeep") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder for this job's outputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -56,22 +59,25 @@ def build_parser() -> argparse.ArgumentParser:
         if _takes(job, "pace"):
             command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval like '5 seconds'")
             command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
+            command.add_argument(
+                "--rows-per-batch", type=int, default=ROWS_PER_BATCH, help="the most rows in one batch of a monitor"
+            )
     return parser
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. If it stores nothing itself, its result is stored under the job's name."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if _takes(job, "pace"):
-        options["pace"] = Pace(arguments.every, arguments.files_per_batch)
+        options["pace"] = Pace(arguments.every, arguments.files_per_batch, rows_per_batch=arguments.rows_per_batch)
     if _takes(job, "output_dir"):
         return job(spark, arguments.input, arguments.output, **options)
     return OutputFolder(spark, arguments.output).write_table(arguments.job, job(spark, arguments.input, **options))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "upkeep") -> None:
+    arguments = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("upkeep").setLevel(logging.INFO)
     result = run_job(build_session(arguments.master, dict(arguments.conf)), arguments)

@@ -5,30 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.sources.csv_lines import parse_records, read_upload_folder, record_lines, rejected_lines, valid_records
-from upkeep.sources.messages import decode_messages, field_inventory, rejected
+from upkeep.sources.csv_lines import (
+    parse_records,
+    parsed_once,
+    read_upload_folder,
+    record_lines,
+    rejected_lines,
+    valid_records,
+)
+from upkeep.sources.messages import decode_messages, field_inventory, last_name_counts, rejected
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.tables import read_table
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import tidy
 
 __all__ = ["ingest_reading_csv", "reading_csv_rejects", "message_rejects", "message_field_inventory"]
 
 
 def ingest_lines(lines: DataFrame, folder: OutputFolder) -> DataFrame:
     """Store the valid records among `lines` (file_name, line), quarantine the rest, and return the records."""
-    # Each line is parsed once, and only rejected lines keep their text.
-    parsed = parse_records(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-    parsed = materialize(parsed)
+    parsed = parsed_once(lines)
     tables = {"rejected_lines": lambda: rejected_lines(parsed), "uploaded_readings": lambda: valid_records(parsed)}
     return folder.write_tables(tables)["uploaded_readings"]
 
 
+def accepted_uploads(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:
+    """The valid uploaded records with their file_name and line_no. The other lines go to `rejected_lines`."""
+    parsed = parsed_once(record_lines(read_table(spark, data_dir, "reading_csv_lines")))
+    folder.write_table("rejected_lines", rejected_lines(parsed))
+    return valid_records(parsed, "file_name", "line_no")
+
+
 def _uploaded_lines(spark: SparkSession, data_dir: str, uploads: str | None) -> DataFrame:
     if uploads:
         return read_upload_folder(spark.read, uploads)
     return record_lines(read_table(spark, data_dir, "reading_csv_lines"))
 
 
+@tidy
 def ingest_reading_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, uploads: str | None = None
 ) -> DataFrame:
@@ -40,6 +53,7 @@ def ingest_reading_csv(
     return ingest_lines(_uploaded_lines(spark, data_dir, uploads), OutputFolder(spark, output_dir))
 
 
+@tidy
 def reading_csv_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, uploads: str | None = None
 ) -> DataFrame:
@@ -52,20 +66,24 @@ def reading_csv_rejects(
     return OutputFolder(spark, output_dir).write_table("rejected_lines", rejected_lines(parsed))
 
 
+@tidy
 def message_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the messages that cannot be decoded, with the reason and how often each was delivered.
 
     The reason is the first of 'empty', 'encoding', 'syntax', 'not_object' and 'no_timestamp' that applies.
     Writes `rejected_messages`, which also keeps the payloads.
     """
-    deliveries = rejected(decode_messages(read_table(spark, data_dir, "sensor_messages")))
-    messages = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
-    stored = OutputFolder(spark, output_dir).write_table("rejected_messages", messages)
+    with last_name_counts(spark):
+        deliveries = rejected(decode_messages(read_table(spark, data_dir, "sensor_messages")))
+        messages = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
+        stored = OutputFolder(spark, output_dir).write_table("rejected_messages", messages)
     size = F.zeroifnull(F.length("payload"))
     return stored.select("message_id", "topic", "reason", size.alias("payload_bytes"), "deliveries")
 
 
+@tidy
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types the free-form messages carry, and how many messages have each."""
     messages = read_table(spark, data_dir, "sensor_messages").select("message_id", "payload").distinct()
-    return field_inventory(decode_messages(messages))
+    with last_name_counts(spark):
+        return field_inventory(decode_messages(messages))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from upkeep.functions.numeric import finite
 from upkeep.sources.schemas import LABELS, SENSORS, UPLOADED_READING, ddl
+from upkeep.sources.workspace import store
 
 KEYS = ("equipment_id", "time_step")
 # How loggers write a sensor value that they do not have.
@@ -32,14 +33,19 @@ _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"
 
 
 def record_lines(numbered_lines: DataFrame) -> DataFrame:
-    """The file_name and line of every line that is neither a header nor empty."""
-    return numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select("file_name", "line")
+    """The lines that are neither a header nor empty."""
+    return numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
 
 
 def read_upload_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The file_name and line of every record in a folder of CSV files, as a batch or as a stream."""
-    lines = reader.text(path).select(F.col("_metadata.file_name"), F.col("value").alias("line"))
-    return lines.where(~F.col("line").isin("", ",".join(UPLOADED_READING)))
+    """The file_name and line of every line that is not empty in a folder of CSV files, as a batch or as a stream.
+
+    Files are read in parts, which do not know their line numbers. So a header is read like any other line, and
+    its path is noted in `header_of`, by which `rejected_lines` excuses one such line per file.
+    """
+    is_header = F.col("value") == ",".join(UPLOADED_READING)
+    header_of = F.when(is_header, F.col("_metadata.file_path")).alias("header_of")
+    return reader.text(path).where("value != ''").select("_metadata.file_name", F.col("value").alias("line"), header_of)
 
 
 def _breaks(grammar: str = "", columns: Sequence[str] = ()) -> Column:
@@ -68,11 +74,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return checked.withColumns({name: finite(name) for name in SENSORS})
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("reason")).select(*UPLOADED_READING)
+def valid_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    return parsed.where(F.isnull("reason")).select(*keep, *UPLOADED_READING)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """One row per file and distinct rejected line, with its reason and number of copies."""
-    rejected = parsed.where(F.isnotnull("reason"))
-    return rejected.groupBy("file_name", "line", "reason").agg(F.count("*").alias("copies"))
+    copies = F.count("*") - (F.count_distinct("header_of") if "header_of" in parsed.columns else 0)
+    rejected = parsed.where(F.isnotnull("reason")).groupBy("file_name", "line", "reason")
+    return rejected.agg(copies.alias("copies")).where(F.col("copies") > 0)
+
+
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """`parse_records` as a working table, in which only the rejected lines keep their text."""
+    return store(parse_records(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))), "lines")

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from upkeep.functions.numeric import finite
+from upkeep.session import session_setting
+from upkeep.sources.json_outline import OUTLINE_TYPE, outline
 from upkeep.sources.schemas import DAILY_SENSORS
 from upkeep.sources.workspace import materialize
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# The JVM's parser stops at this depth, and at numbers of this many digits. No shorter text reaches any limit.
+_PARSER_LIMIT = 1000
+# The numbers that it holds as doubles, which may round them.
+_FLOATING_NUMBER = "[0-9](?:[eE][+-]?[0-9]|[0-9.]{38})"
+
+
+def last_name_counts(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to compute decoded messages: only a session setting lets an object repeat a name."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def member(name: str, data_type: str = "variant") -> Column:
@@ -29,25 +32,57 @@ def member(name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get("body", f"$.{name}", data_type)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the payload's text (`raw`), its parsed value (`body`) and the `reason` to reject it, if any.
+def _members(value: Column) -> Column:
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 
-    Of a name repeated in an object the last counts. Spark has only a session setting for that, which
-    this function turns on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def _json_type(value: Column) -> Column:
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    return (
+        F.when(_members(value).isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
+    )
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     # The parser ignores whatever follows the first value. So the text is parsed as the first element
     # of an array that ends in the text's own digest: that is the second element only if the text is
     # exactly one value.
     sealed = F.concat(F.lit("["), "raw", F.lit(',"'), "seal", F.lit('"]'))
     intact = F.try_variant_get("sealed", "$[1]", "string") == F.col("seal")
-    parsed = (
+    return (
         messages.withColumns({"raw": F.when(F.is_valid_utf8(text), text), "seal": F.md5("payload")})
         # The generator keeps later filters from being pushed down and parsing the text again.
         .withColumn("sealed", F.explode(F.array(F.try_parse_json(sealed))))
         .withColumn("body", F.when(intact, F.try_variant_get("sealed", "$[0]", "variant")))
+        .drop("seal", "sealed")
     )
+
+
+def _read_again(parsed: DataFrame) -> DataFrame:
+    """Add the `outline` of the texts that the JVM refused or whose timestamp it may have rounded."""
+    outline_type = to_arrow_type(DataType.fromDDL(OUTLINE_TYPE))
+
+    @F.arrow_udf(OUTLINE_TYPE)
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else outline(text) for text in texts.to_pylist()], outline_type)
+
+    doubtful = F.isnull("body") | (_json_type(member("timestamp")) != "string")
+    outlined = parsed.withColumn("outline", F.explode(F.array(outlines(F.when(doubtful, F.col("raw"))))))
+    return outlined.withColumn("body", F.coalesce("body", F.try_parse_json("outline.body")))
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add the payload's text (`raw`), its parsed value (`body`) and the `reason` to reject it, if any.
+
+    Build and compute the result inside `last_name_counts`. Ordinary messages never leave the JVM; only long ones
+    and those with floating-point numbers can get an `outline` from a second reading.
+    """
+    unusual = (F.length("payload") >= _PARSER_LIMIT) | F.col("payload").cast("string").rlike(_FLOATING_NUMBER)
+    ordinary = _parsed(messages.where(~unusual.eqNullSafe(True)))
+    parsed = ordinary.unionByName(_read_again(_parsed(messages.where(unusual))), allowMissingColumns=True)
     reason = (
         F.when(F.isnull("payload") | (F.length("payload") == 0), "empty")
         .when(F.isnull("raw"), "encoding")
@@ -55,7 +90,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(~F.col("raw").rlike(r"\A\s*+\{"), "not_object")
         .when(member("timestamp").isNull(), "no_timestamp")
     )
-    return parsed.select(*messages.columns, "raw", "body", reason.alias("reason"))
+    return parsed.withColumn("reason", reason)
 
 
 def number_member(name: str) -> Column:
@@ -96,39 +131,38 @@ def with_envelope(decoded: DataFrame) -> DataFrame:
 
     `data` is not written anew from the parsed value, which would change numbers that no double holds.
     """
-    return decoded.withColumns(
-        {"timestamp": member("timestamp", "string"), "data": F.btrim("raw", F.lit(" \t\r\n"))}
-    )
+    timestamp = F.coalesce("outline.timestamp", member("timestamp", "string"))
+    return decoded.withColumns({"timestamp": timestamp, "data": F.btrim("raw", F.lit(" \t\r\n"))})
+
+
+def _fields() -> Column:
+    """The `path` and `json_type` of all members of `body`, walked level by level until no object is left."""
 
+    def level(prefix: Column, value: Column) -> Column:
+        def entry(named: Column) -> Column:
+            path = F.concat(prefix, named["key"]).alias("path")
+            return F.struct(path, _json_type(named["value"]).alias("json_type"), named["value"].alias("value"))
 
-def _fields_of(text: str) -> set[tuple[str, str]]:
-    fields, objects = set(), [("", json.loads(text, parse_int=float))]
-    while objects:
-        prefix, members = objects.pop()
-        for name, value in members.items():
-            fields.add((prefix + name, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                objects.append((f"{prefix}{name}.", value))
-    return fields
+        return F.transform(_members(value), entry)
 
+    def deeper(levels: Column, _: Column) -> Column:
+        objects = F.filter(F.element_at(levels, -1), lambda each: each.json_type == "object")
+        below = F.flatten(F.transform(objects, lambda each: level(F.concat(each.path, F.lit(".")), each.value)))
+        return F.when(F.size(objects) > 0, F.concat(levels, F.array(below))).otherwise(levels)
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter(field for text in batch["raw"].to_pylist() for field in _fields_of(text))
-        yield pa.RecordBatch.from_pylist(
-            [
-                # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-                {"path": path.encode(errors="replace").decode(), "json_type": json_type, "messages": count}
-                for (path, json_type), count in counts.items()
-            ]
-        )
+    braces = F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit("{")))
+    steps = F.array_repeat(F.lit(0), F.least(braces - 1, F.lit(_PARSER_LIMIT)))
+    found = F.flatten(F.aggregate(steps, F.array(level(F.lit(""), F.col("body"))), deeper))
+    return F.transform(found, lambda each: each.dropFields("value"))
 
 
 def field_inventory(decoded: DataFrame) -> DataFrame:
     """How many accepted messages carry each member path with each JSON type, at any depth of nesting."""
-    schema = "path string, json_type string, messages bigint"
-    counts = accepted(decoded).select("raw").mapInArrow(_count_fields, schema)
-    fields = materialize(counts.groupBy("path", "json_type").agg(F.sum("messages").alias("messages")))
+    # Spark finds distinct texts by hashing, but compares every two structs.
+    spelt = F.transform(F.coalesce("outline.fields", _fields()), lambda one: F.concat_ws(" ", one.json_type, one.path))
+    counts = accepted(decoded).select(F.explode_outer(F.array_distinct(spelt)).alias("field")).groupBy("field").count()
+    json_type, path = (F.split("field", " ", 2)[part] for part in (0, 1))
+    fields = materialize(counts.select(path, json_type, "count").toDF("path", "json_type", "messages"))
     # Every accepted message has exactly one timestamp, so that path counts them.
     total = fields.where(F.col("path") == "timestamp").agg(F.sum("messages")).scalar()
     return fields.withColumn("share", F.col("messages") / total)

@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from upkeep.sources.outputs import OutputFolder
+from upkeep.sources.schemas import ddl
+from upkeep.sources.workspace import store
+from upkeep.streaming.tables import KeyedTable
 
-def without_nearby_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose keys a task has just seen. Nothing is shuffled, and a frequent key leaves a task once."""
-    keys = list(keys)
+Shape = Callable[[DataFrame], DataFrame]
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = None
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            new = firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            if previous is not None:
-                new = firsts.join(previous, keys, join_type="left anti", use_threads=False)
-            previous = firsts.select(keys)
-            yield batch.take(new["row_min"].combine_chunks())
 
-    return df.mapInArrow(thinned, df.schema)
+def first_arrivals(
+    batch: DataFrame, number: int, folder: OutputFolder, keys: Sequence[str], shape: Shape | None = None
+) -> DataFrame:
+    """A working table with one row for each key of a batch that no earlier batch had, after `shape`.
 
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key. Only keys are remembered, and for good, since a redelivery has no deadline.
-
-    On a stream, `dropDuplicates` alone would shuffle every copy of a row to the one task that holds its key.
+    On a stream, `dropDuplicates` would shuffle every copy of a row to the task that holds its key. Inside the
+    batch it is an aggregate, which thins copies out before the shuffle. Keys are remembered for good in
+    `seen_keys`, since a redelivery has no deadline. A copy has its original's received_at, so only the keys from
+    the batch's span of time are read.
     """
-    return without_nearby_copies(stream, keys).dropDuplicates(list(keys))
+    identity = ["received_at", *keys]
+    seen = KeyedTable(folder.child("seen_keys"), ddl(dict(batch.select(identity).dtypes)), identity)
+    fresh = batch.dropDuplicates(list(keys))
+    if number:
+        span = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+        earlier = seen.versions_before(number).where(F.col("received_at").between(*span))
+        fresh = fresh.join(earlier, list(keys), "left_anti")
+    arrived = store(shape(fresh) if shape else fresh, "arrivals")
+    seen.upsert(arrived, number)
+    return arrived

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from upkeep.detectors.principal_components import ComponentDetector
 from upkeep.operators.points import Points
 from upkeep.operators.scaling import Scaling, measure
 from upkeep.plans.life_histories import machine_days
-from upkeep.sources.messages import accepted, decode_messages, rejected, with_daily_reading, with_envelope, with_sensors
+from upkeep.sources.messages import (
+    accepted,
+    decode_messages,
+    last_name_counts,
+    rejected,
+    with_daily_reading,
+    with_envelope,
+    with_sensors,
+)
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY, TABLES, ddl
-from upkeep.sources.workspace import materialize
-from upkeep.streaming.deduplication import first_arrivals
-from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
+from upkeep.sources.workspace import materialize, tidy
+from upkeep.streaming.deduplication import Shape, first_arrivals
+from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, read_stream, run_stream
 from upkeep.streaming.sources import kafka_messages
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
@@ -28,31 +37,43 @@ __all__ = [
 MESSAGE_ORDER = ("received_at", "message_id")
 SENSOR_VALUES = ddl(dict.fromkeys(DAILY_SENSORS, "double"))
 ENVELOPE = "message_id bigint, topic string, received_at timestamp_ntz, timestamp string, data string, raw string"
-DAILY_READING = f"equipment_id bigint, dia int, message_id bigint, received_at timestamp_ntz, {SENSOR_VALUES}"
-
-
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message of a stream once, decoded."""
-    return decode_messages(first_arrivals(messages, ["message_id"]))
+MEASUREMENT = f"message_id bigint, received_at timestamp_ntz, {SENSOR_VALUES}"
+DAILY_READING = f"equipment_id bigint, dia int, {MEASUREMENT}"
 
 
 def quarantine_of(folder: OutputFolder) -> AppendTable:
     return AppendTable(folder.child("rejected_messages"), f"{ddl(TABLES['sensor_messages'])}, reason string")
 
 
+def new_messages(batch: DataFrame, number: int, folder: OutputFolder, with_members: Shape, schema: str) -> DataFrame:
+    """A batch's accepted messages that are no redeliveries. The rejected ones go to `rejected_messages`.
+
+    Each is decoded once. `with_members` takes from it the columns of `schema`, which has its id and its time.
+    """
+
+    def decoded(messages: DataFrame) -> DataFrame:
+        kept = dict.fromkeys([*StructType.fromDDL(schema).names, "topic", "reason"])
+        payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+        return with_members(decode_messages(messages)).select(*kept, payload)
+
+    with last_name_counts(batch.sparkSession):
+        arrived = first_arrivals(batch, number, folder, ["message_id"], decoded)
+    quarantine_of(folder).append(rejected(arrived), number)
+    return accepted(arrived)
+
+
 def subscribe(messages: DataFrame, folder: OutputFolder, pace: Pace = CATCH_UP) -> DataFrame:
     """Append the envelopes of any stream of messages to `envelopes`, and the bad ones to `rejected_messages`."""
     envelopes = AppendTable(folder.child("envelopes"), ENVELOPE)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with kept(batch) as decoded:
-            envelopes.append(accepted(decoded), number)
-            quarantine_of(folder).append(rejected(decoded), number)
+        envelopes.append(new_messages(batch, number, folder, with_envelope, ENVELOPE), number)
 
-    run_stream(with_envelope(first_deliveries(messages)).drop("body"), folder, handle, pace)
+    run_stream(messages, folder, handle, pace)
     return envelopes.read()
 
 
+@tidy
 def subscribe_messages_stream(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +94,7 @@ def subscribe_messages_stream(
     return subscribe(messages, OutputFolder(spark, output_dir), pace)
 
 
+@tidy
 def upsert_message_readings_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -84,22 +106,20 @@ def upsert_message_readings_stream(
     days = KeyedTable(folder.child("daily_readings"), DAILY_READING, MACHINE_DAY, newest_by=MESSAGE_ORDER)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with kept(batch) as decoded:
-            days.upsert(accepted(decoded), number)
-            quarantine_of(folder).append(rejected(decoded), number)
+        days.upsert(new_messages(batch, number, folder, with_daily_reading, DAILY_READING), number)
 
-    messages = first_deliveries(read_stream(spark, data_dir, "sensor_messages", pace))
-    run_stream(with_daily_reading(messages).drop("raw", "body"), folder, handle, pace)
+    run_stream(read_stream(spark, data_dir, "sensor_messages", pace), folder, handle, pace)
     return days.read()
 
 
+@tidy
 def scale_messages_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Standardize the messages' sensors with the means and deviations of the life histories.
 
-    Saves those as `model` before the first start and appends to the returned `scaled_messages`. A sensor that
-    is no finite JSON number stays null.
+    Saves those as `model` before the first start and appends to the returned `scaled_messages` and to
+    `rejected_messages`. A sensor that is no finite JSON number stays null.
     """
     folder = OutputFolder(spark, output_dir)
 
@@ -107,19 +127,24 @@ def scale_messages_stream(
         Scaling.of(measure(machine_days(spark, data_dir, DAILY_SENSORS), DAILY_SENSORS), filled=False).save(saved)
 
     scaling = Scaling.load(fit_once(folder, fit))
-    messages = accepted(first_deliveries(read_stream(spark, data_dir, "sensor_messages", pace)))
     scaled = AppendTable(folder.child("scaled_messages"), f"message_id bigint, {SENSOR_VALUES}")
-    run_stream(with_sensors(messages).withColumns(scaling.scaled()), folder, scaled.append, pace)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        sensors = new_messages(batch, number, folder, with_sensors, MEASUREMENT)
+        scaled.append(sensors.withColumns(scaling.scaled()), number)
+
+    run_stream(read_stream(spark, data_dir, "sensor_messages", pace), folder, handle, pace)
     return scaled.read()
 
 
+@tidy
 def flag_message_outliers_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Flag abnormal messages with a principal-component detector fitted on the life histories.
 
     Saves scaling, components and threshold as `model` before the first start and appends to the returned
-    `scored_messages`. Missing sensors take the fitted means.
+    `scored_messages` and to `rejected_messages`. Missing sensors take the fitted means.
     """
     folder = OutputFolder(spark, output_dir)
 
@@ -132,8 +157,12 @@ def flag_message_outliers_stream(
         detector.save(saved)
 
     saved = fit_once(folder, fit)
-    messages = accepted(first_deliveries(read_stream(spark, data_dir, "sensor_messages", pace)))
-    points = with_sensors(messages).select("message_id", Scaling.load(saved).vector().alias("features"))
+    scaling, detector = Scaling.load(saved), ComponentDetector.load(saved)
     scored = AppendTable(folder.child("scored_messages"), "message_id bigint, distance double, flag int")
-    run_stream(ComponentDetector.load(saved).apply(points), folder, scored.append, pace)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        sensors = new_messages(batch, number, folder, with_sensors, MEASUREMENT)
+        scored.append(detector.apply(sensors.select("message_id", scaling.vector().alias("features"))), number)
+
+    run_stream(read_stream(spark, data_dir, "sensor_messages", pace), folder, handle, pace)
     return scored.read()

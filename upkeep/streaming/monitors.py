@@ -1,14 +1,15 @@
 """Streaming jobs that watch remaining life and raise a maintenance alert on a machine's every third deviation.
 
-Rows count in order of arrival: batch by batch, and by received_at within a batch. Each machine's number of
-flags is kept in a table rather than in per-key state, so the rows of one busy machine can be counted by many
-tasks.
+All files that are waiting are taken in together, and their rows are worked off by received_at in batches of
+bounded size. So neither the order of those files nor the batches change an alert. Each machine's number of flags
+is kept in a table rather than in per-key state, so the rows of one busy machine can be counted by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,20 @@ from pyspark.sql import functions as F
 from upkeep.models.remaining_life import RemainingLifeModel, split_labelled_days
 from upkeep.operators.alerts import alerts_raised, count_flags, flag_deviations, log_entries
 from upkeep.operators.charts import panel_series
-from upkeep.sources.messages import accepted, rejected, with_daily_reading
+from upkeep.plans.life_histories import machine_days
+from upkeep.sources.messages import with_daily_reading
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY
-from upkeep.sources.tables import read_table, table_path
-from upkeep.sources.workspace import materialize
+from upkeep.sources.tables import read_table
+from upkeep.sources.workspace import materialize, tidy
+from upkeep.streaming.backlog import work_off
 from upkeep.streaming.deduplication import first_arrivals
-from upkeep.streaming.messages import MESSAGE_ORDER, first_deliveries, quarantine_of
-from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, kept, read_stream, run_stream
-from upkeep.streaming.sources import replay
+from upkeep.streaming.messages import DAILY_READING, MESSAGE_ORDER, new_messages
+from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, read_stream, run_stream
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 __all__ = ["monitor_rul_stream", "replay_monitor_stream", "monitor_messages_stream", "maintenance_alerts_stream"]
 
 DAY_ORDER = ("received_at", "dia")
@@ -36,6 +40,7 @@ REPLAY_DELIVERIES = 3
 ALERT = "equipment_id bigint, alert_no int, dia int, received_at timestamp_ntz"
 LOG_ENTRY = "equipment_id bigint, entry_no int, dia int, kind string, message string, logged_at string"
 SCORED_DAY = "equipment_id bigint, dia int, rul int, received_at timestamp_ntz, predicted_rul double, flag int"
+OUT_OF_ORDER = "equipment_id bigint, rows bigint"
 
 
 @dataclass(frozen=True)
@@ -45,14 +50,26 @@ class FlagCounter:
     folder: OutputFolder
     order: Sequence[str]
 
-    @contextmanager
-    def counting(self, flagged: DataFrame, batch: int) -> Iterator[DataFrame]:
-        """The batch's rows with `flags`, `counter` and `alert`, going on from the earlier batches."""
-        totals = KeyedTable(self.folder.child("flag_totals"), "equipment_id bigint, flags bigint", ["equipment_id"])
-        earlier = totals.before(batch).withColumnRenamed("flags", "earlier_flags")
-        with kept(flagged) as rows, kept(count_flags(rows, self.order, machines=earlier)) as counted:
-            yield counted
-            totals.upsert(counted.groupBy("equipment_id").agg(F.max("flags").alias("flags")), batch)
+    def count(self, flagged: DataFrame, batch: int) -> DataFrame:
+        """The batch's stored rows with `flags`, `counter` and `alert`, going on from the earlier batches.
+
+        An alert cannot be taken back. So rows that belong before some already counted count when they come, and
+        their number is reported for each machine in `out_of_order`.
+        """
+        time = flagged.schema[self.order[0]]
+        schema = f"equipment_id bigint, flags bigint, latest {time.dataType.simpleString()}"
+        totals = KeyedTable(self.folder.child("flag_totals"), schema, ["equipment_id"])
+        earlier = totals.before(batch, only=flagged).withColumnRenamed("flags", "earlier_flags")
+        counted = materialize(count_flags(flagged, self.order, machines=earlier))
+        latest = F.max(F.greatest(time.name, "latest")).alias("latest")
+        totals.upsert(counted.groupBy("equipment_id").agg(F.max("flags").alias("flags"), latest), batch)
+
+        overtaken = counted.where(F.col(time.name) < F.col("latest"))
+        if batch and (rows := overtaken.count()):
+            log.warning("%d rows of batch %d belong before rows that were counted already", rows, batch)
+            by_machine = overtaken.groupBy("equipment_id").agg(F.count("*").alias("rows"))
+            AppendTable(self.folder.child("out_of_order"), OUT_OF_ORDER).append(by_machine, batch)
+        return counted
 
 
 def _alerts(counted: DataFrame) -> DataFrame:
@@ -72,22 +89,26 @@ def _life_model(spark: SparkSession, data_dir: str, folder: OutputFolder, traine
 def monitor_days(
     days: DataFrame, model: RemainingLifeModel, order: Sequence[str], folder: OutputFolder, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score any stream of machine days into `scored_days` and `alert_log`, counting each batch's flags in `order`."""
+    """Score any stream of machine days into `scored_days` and `alert_log`, counting its flags in `order`."""
     counter = FlagCounter(folder, order)
     scored = AppendTable(folder.child("scored_days"), f"{SCORED_DAY}, counter int, alert int")
     alert_log = AppendTable(folder.child("alert_log"), LOG_ENTRY)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with kept(batch) as arrived:
-            predicted = model.predict(arrived, [*MACHINE_DAY, "equipment_name", "rul", "received_at"])
-            with counter.counting(flag_deviations(predicted, "predicted_rul"), number) as counted:
-                scored.append(counted, number)
-                alert_log.append(log_entries(counted, "predicted_rul"), number)
+        predicted = materialize(model.predict(batch, [*MACHINE_DAY, "equipment_name", "rul", "received_at"]))
+        counted = counter.count(flag_deviations(predicted, "predicted_rul"), number)
+        scored.append(counted, number)
+        alert_log.append(log_entries(counted, "predicted_rul"), number)
+
+    def take_in(files: DataFrame, intake: int) -> None:
+        arrived = first_arrivals(files, intake, folder, MACHINE_DAY)
+        work_off(arrived, intake, [*order, "equipment_id"], pace.rows_per_batch, folder, handle)
 
-    run_stream(first_arrivals(days, MACHINE_DAY), folder, handle, pace)
+    run_stream(days, folder, take_in, pace)
     return scored.read()
 
 
+@tidy
 def monitor_rul_stream(
     spark: SparkSession,
     data_dir: str,
@@ -102,10 +123,11 @@ def monitor_rul_stream(
     before the first start. Appends to the returned `scored_days` and to the operators' `alert_log`. Repeated days
     count once, and late days count when they arrive.
     """
-    folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings", pace)
+    folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings")
     return monitor_days(days, _life_model(spark, data_dir, folder, trained), DAY_ORDER, folder, pace)
 
 
+@tidy
 def replay_monitor_stream(
     spark: SparkSession,
     data_dir: str,
@@ -116,20 +138,20 @@ def replay_monitor_stream(
 ) -> DataFrame:
     """Rehearse the monitor on the stored life histories, and give the series of its live chart with its alerts.
 
-    All machines age together: their days go by `dia` to `inbox`, in several deliveries, and the monitor resumes
-    after each. Besides the monitor's outputs, writes the returned `series`: per machine and day the six sensors,
-    true and predicted remaining life, and the 0/1 flag and alert.
+    All machines age together: their days go through the monitor by `dia`, in about that many `deliveries`.
+    Besides the monitor's outputs, writes the returned `series`: per machine and day the six sensors, true and
+    predicted remaining life, and the 0/1 flag and alert.
     """
     folder = OutputFolder(spark, output_dir)
-    model, inbox = _life_model(spark, data_dir, folder, trained), folder.path("inbox")
-    days = materialize(read_table(spark, data_dir, "rul_readings").distinct())
-    for _ in replay(days, ["dia", "equipment_id"], table_path(inbox, "rul_readings"), deliveries):
-        scored = monitor_days(read_stream(spark, inbox, "rul_readings"), model, ["dia"], folder)
-    charted = scored.join(days.select(*MACHINE_DAY, *DAILY_SENSORS), list(MACHINE_DAY))
+    model, rows = _life_model(spark, data_dir, folder, trained), read_table(spark, data_dir, "rul_readings").count()
+    pace = Pace(rows_per_batch=max(math.ceil(rows / deliveries), 1))
+    scored = monitor_days(read_stream(spark, data_dir, "rul_readings"), model, ["dia"], folder, pace)
+    charted = scored.join(machine_days(spark, data_dir, DAILY_SENSORS), list(MACHINE_DAY))
     panels = {"sensors": DAILY_SENSORS, "life": ("rul", "predicted_rul"), "events": ("flag", "alert")}
     return folder.write_table("series", panel_series(charted, MACHINE_DAY, panels))
 
 
+@tidy
 def monitor_messages_stream(
     spark: SparkSession,
     data_dir: str,
@@ -150,18 +172,20 @@ def monitor_messages_stream(
     alerts = AppendTable(folder.child("alerts"), f"{ALERT}, message_id bigint")
 
     def handle(batch: DataFrame, number: int) -> None:
-        with kept(batch) as decoded:
-            quarantine_of(folder).append(rejected(decoded), number)
-            predicted = model.predict(accepted(decoded), ["message_id", *MACHINE_DAY, "rul", "received_at"])
-            with counter.counting(flag_deviations(predicted, "predicted_rul"), number) as counted:
-                scored.append(counted, number)
-                alerts.append(_alerts(counted), number)
-
-    messages = first_deliveries(read_stream(spark, data_dir, "sensor_messages", pace))
-    run_stream(with_daily_reading(messages).drop("raw", "body"), folder, handle, pace)
+        predicted = materialize(model.predict(batch, ["message_id", *MACHINE_DAY, "rul", "received_at"]))
+        counted = counter.count(flag_deviations(predicted, "predicted_rul"), number)
+        scored.append(counted, number)
+        alerts.append(_alerts(counted), number)
+
+    def take_in(files: DataFrame, intake: int) -> None:
+        arrived = new_messages(files, intake, folder, with_daily_reading, f"{DAILY_READING}, rul int")
+        work_off(arrived, intake, MESSAGE_ORDER, pace.rows_per_batch, folder, handle)
+
+    run_stream(read_stream(spark, data_dir, "sensor_messages"), folder, take_in, pace)
     return scored.read()
 
 
+@tidy
 def maintenance_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -173,11 +197,13 @@ def maintenance_alerts_stream(
     counter, alerts = FlagCounter(folder, DAY_ORDER), AppendTable(folder.child("alerts"), ALERT)
 
     def handle(batch: DataFrame, number: int) -> None:
-        with counter.counting(batch, number) as counted:
-            alerts.append(_alerts(counted), number)
+        alerts.append(_alerts(counter.count(batch, number)), number)
+
+    def take_in(files: DataFrame, intake: int) -> None:
+        arrived = first_arrivals(files, intake, folder, MACHINE_DAY)
+        work_off(arrived, intake, [*DAY_ORDER, "equipment_id"], pace.rows_per_batch, folder, handle)
 
     # Only flagged days can raise an alert, so only they are shuffled and remembered.
-    estimates = flag_deviations(read_stream(spark, data_dir, "rul_estimates", pace), "estimated_rul")
-    flagged = estimates.where(F.col("flag") == 1).select(*MACHINE_DAY, "received_at", "flag")
-    run_stream(first_arrivals(flagged, MACHINE_DAY), folder, handle, pace)
+    estimates = flag_deviations(read_stream(spark, data_dir, "rul_estimates"), "estimated_rul")
+    run_stream(estimates.where(F.col("flag") == 1).select(*MACHINE_DAY, "received_at", "flag"), folder, take_in, pace)
     return alerts.read()

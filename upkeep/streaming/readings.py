@@ -15,6 +15,7 @@ from upkeep.sources.csv_lines import parse_records, read_upload_folder, record_l
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import SENSORS
 from upkeep.sources.tables import read_table
+from upkeep.sources.workspace import tidy
 from upkeep.streaming.runner import CATCH_UP, Pace, file_reader, fit_once, kept, read_stream, run_stream
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
@@ -48,6 +49,7 @@ def score_uploads(lines: DataFrame, readings: DataFrame, folder: OutputFolder, p
     return predictions.read()
 
 
+@tidy
 def score_failures_stream(
     spark: SparkSession,
     data_dir: str,
@@ -68,6 +70,7 @@ def score_failures_stream(
     return score_uploads(lines, read_table(spark, data_dir, "readings"), OutputFolder(spark, output_dir), pace)
 
 
+@tidy
 def running_sensor_profile_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:

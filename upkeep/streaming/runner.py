@@ -16,9 +16,12 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from upkeep.sources.outputs import OutputFolder, exists
 from upkeep.sources.schemas import TABLES, ddl
 from upkeep.sources.tables import table_path
+from upkeep.sources.workspace import tidy
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_BATCH = 500_000_000
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
@@ -30,6 +33,9 @@ class Pace:
 
     Without an `interval` (such as '5 seconds') it takes what has arrived and ends. With one it keeps running,
     and after a failure it restarts from its checkpoint, waiting twice as long each time.
+
+    Most streams take `files_per_batch` files at a time. Those that count rows in order of arrival must see all
+    waiting files to order them, and take `rows_per_batch` rows at a time instead.
     """
 
     interval: str | None = None
@@ -37,6 +43,7 @@ class Pace:
     restarts: int = 12
     first_wait_seconds: float = 1.0
     longest_wait_seconds: float = 60.0
+    rows_per_batch: int = ROWS_PER_BATCH
 
 
 CATCH_UP = Pace()
@@ -110,4 +117,4 @@ def run_stream(
     """Give each batch's new or changed rows to `handle`, which may get a batch again after a failure."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", folder.path("checkpoint"))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    _run_with_restarts(folder.spark, writer.foreachBatch(handle).trigger(**trigger), pace)
+    _run_with_restarts(folder.spark, writer.foreachBatch(tidy(handle)).trigger(**trigger), pace)

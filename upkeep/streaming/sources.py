@@ -7,8 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upkeep.operators.ordering import with_positions
-from upkeep.sources.outputs import OutputFolder
+from upkeep.streaming.backlog import equal_parts
 
 # A Kafka message is numbered by its partition, followed by this many bits of its offset.
 _OFFSET_BITS = 48
@@ -37,12 +36,6 @@ def replay(df: DataFrame, order: Sequence[str], path: str, deliveries: int) -> I
     A streaming job that reads that table sees the history unfold as if it were live. Rows that tie in `order`
     come in any order among themselves.
     """
-    if deliveries < 1:
-        raise ValueError("A replay needs at least one delivery")
-    rows = df.count()
-    numbered = with_positions(df, order, "_position")
-    parts = numbered.withColumn("delivery", F.expr(f"_position * {deliveries} div {max(rows, 1)}")).drop("_position")
-    staged = OutputFolder(df.sparkSession).write_table("deliveries", parts, partition_by=["delivery"])
-    for delivery in range(deliveries):
-        staged.where(F.col("delivery") == delivery).drop("delivery").write.mode("append").parquet(path)
+    for delivery, rows in enumerate(equal_parts(df, order, deliveries)):
+        rows.write.mode("append").parquet(path)
         yield delivery

@@ -47,21 +47,29 @@ class KeyedTable:
         if self.merge_every < 2:
             raise ValueError("A merge needs at least two folders")
 
-    def _latest(self, paths: Sequence[str]) -> DataFrame:
-        versions = read_if_present(self.folder.spark, f"{self.schema}, batch bigint", *paths)
+    def _versions(self, paths: Sequence[str]) -> DataFrame:
+        return read_if_present(self.folder.spark, f"{self.schema}, batch bigint", *paths)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.keys, [*map(F.desc, self.newest_by), F.desc("batch")], 1).drop("place")
 
     def _paths(self, level: int, slots: int) -> list[str]:
         return [self.folder.path(f"level-{level}-{slot}") for slot in range(slots)]
 
     def read(self) -> DataFrame:
-        return self._latest([self.folder.root]).drop("batch")
+        return self._latest(self._versions([self.folder.root])).drop("batch")
 
-    def before(self, batch: int) -> DataFrame:
-        """The rows as the running batch found them, even if an earlier attempt at it has already written."""
+    def versions_before(self, batch: int) -> DataFrame:
+        """All stored versions that the running batch found, even if an earlier attempt at it has already written."""
         in_use = [batch // self.merge_every**level % self.merge_every for level in range(batch.bit_length())]
-        paths = [path for level, slots in enumerate(in_use) for path in self._paths(level, slots)]
-        return self._latest(paths).drop("batch")
+        return self._versions([path for level, slots in enumerate(in_use) for path in self._paths(level, slots)])
+
+    def before(self, batch: int, only: DataFrame | None = None) -> DataFrame:
+        """The rows as the running batch found them, or `only` those with the keys of another table."""
+        versions = self.versions_before(batch)
+        if only is not None:
+            versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._latest(versions).drop("batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows. Every batch must call this, also one without rows."""
@@ -71,4 +79,4 @@ class KeyedTable:
             self.folder.write_table(f"level-{level}-{slot}", versions)
             if slot + 1 < self.merge_every:
                 return
-            versions = self._latest(self._paths(level, self.merge_every))
+            versions = self._latest(self._versions(self._paths(level, self.merge_every)))
