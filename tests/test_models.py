@@ -1,23 +1,29 @@
 """The learners against brute force, against MLlib, and against held-out rows."""
 
 import math
+from dataclasses import replace
+from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame_of, pick, points_of, rows_of
-from upkeep.functions.regression_trees import Limits, regression_trees
-from upkeep.models import boosting, tuning
+from upkeep.functions.regression_trees import regression_trees
+from upkeep.models import boosting, random_forest, tuning
 from upkeep.models.binning import BinnedRows
+from upkeep.models.classifier import TrainRows
 from upkeep.models.features import labelled_points
-from upkeep.models.forest import Forest, ForestShape
+from upkeep.models.forest import Forest
 from upkeep.models.kernel import Basis
 from upkeep.models.linear import CrossFit, Hinge, LogLoss, Problem, solve
 from upkeep.models.random_forest import RandomForest
+from upkeep.models.regression_tree import fit_regression_tree
 from upkeep.models.remaining_life import RemainingLifeModel
 from upkeep.operators.points import Points, sum_over
 from upkeep.plans import classification, life_histories
@@ -40,6 +46,11 @@ def train(spark):
     return points_of(spark, points, label=labels, fold=np.arange(3000, dtype=np.int32) % 5)
 
 
+@pytest.fixture(scope="module")
+def binned(train):
+    return BinnedRows.of(train, 4, folds=5)
+
+
 @pytest.fixture(scope="module")
 def unseen(spark):
     points, labels = ring_problem(3000, seed=1)
@@ -62,53 +73,86 @@ def best_split(points, targets):
     return min(sides, key=lambda left: sum(targets[side].var() * side.sum() for side in (left, ~left)))
 
 
-def test_tree_splits_equal_an_exhaustive_search():
-    def fitted(points, targets, depth):
-        values = np.full(len(targets), targets.mean())
-        if depth and len(targets) >= 9:
-            for side in (left := best_split(points, targets), ~left):
-                values[side] = fitted(points[side], targets[side], depth - 1)
-        return values
+def exhaustive_tree(points, targets, asked, depth=math.inf, min_split=2):
+    """What a tree that tries every split predicts for the `asked` points. It cuts midway between two values."""
+    values = np.full(len(asked), targets.mean())
+    if depth and len(targets) >= min_split and np.ptp(targets) and np.ptp(points, axis=0).any():
+
+        def squares_explained(split):
+            left = points[:, split[0]] <= split[1]
+            return sum(Fraction(targets[side].sum().item()) ** 2 / int(side.sum()) for side in (left, ~left))
+
+        cuts = [(axis, (a + b) / 2) for axis, along in enumerate(points.T) for a, b in pairwise(np.unique(along))]
+        axis, cut = max(cuts, key=squares_explained)
+        for side in (np.less_equal, np.greater):
+            known, wanted = side(points[:, axis], cut), side(asked[:, axis], cut)
+            values[wanted] = exhaustive_tree(points[known], targets[known], asked[wanted], depth - 1, min_split)
+    return values
 
+
+def test_a_tree_cut_back_equals_an_exhaustive_search_with_those_limits():
     random = np.random.default_rng(4)
     points, targets = random.normal(size=(120, 3)).round(1), random.normal(size=120)
-    expected, root = fitted(points, targets, depth=4), np.zeros(1, int)
-    limited = regression_trees(points, np.ones((1, 120)), targets[None], None, Limits(4, 9), random)
+    expected, root = exhaustive_tree(points, targets, points, depth=4, min_split=9), np.zeros(1, int)
+    whole = regression_trees(points, np.ones((1, 120)), targets[None], None, random)
+    stop = (whole.depths() >= 4) | (whole.weight < 9)
+    np.testing.assert_allclose(whole.values_if_stopped(stop)[whole.descend(points, root)], expected)
+    limited = whole.cut_back(stop)
     np.testing.assert_allclose(limited.value[limited.descend(points, root)], expected)
-    whole = regression_trees(points, np.ones((1, 120)), targets[None], None, Limits(), random)
-    cut_back = whole.values_if_stopped((whole.depths() >= 4) | (whole.weight < 9))
-    np.testing.assert_allclose(cut_back[whole.descend(points, root)], expected)
+    assert len(limited.left) == 2 * len(set(expected)) - 1
 
 
-def test_an_unpruned_tree_over_many_cells_fits_every_row(spark, tiny_cells, output):
+@pytest.mark.parametrize("capacity", [150, 1000])
+def test_the_regression_tree_predicts_unseen_rows_as_an_exhaustive_one_at_any_capacity(spark, output, capacity):
     random = np.random.default_rng(6)
-    targets = np.where(np.arange(3000) < 1000, random.integers(0, 400, 3000), 7)
-    points = random.normal(size=(3000, 3)) + 9 * (targets == 7)[:, None]
-    examples = points_of(spark, points, weight=np.ones(3000, int), total=targets)
-    tree = Forest.fit(examples, ForestShape(), output)
-    assert frame_of(tree.predict(examples.frame, "fitted"), "id").fitted.tolist() == targets.tolist()
-    assert max(row.weight[0] for row in tree.branches.collect()) <= 200
+    points, asked = random.normal(size=(2, 500, 3)).round(2)
+    noisy = (10**6 * (points[:, 1] + points[:, 2] ** 2 + random.normal(0, 0.3, 500))).astype(int)
+    targets = np.where(points[:, 0] > 0.3, 7 * 10**6, noisy)
+    tree = fit_regression_tree(points_of(spark, points, weight=np.ones(500, int), total=targets), output, capacity)
+    found = frame_of(Forest.load(output).predict(points_of(spark, asked).frame, "fitted"), "id").fitted
+    assert found.tolist() == exhaustive_tree(points, targets, asked).tolist()
+    assert max(row.weight[0] for row in tree.branches.collect() if len(row.weight) > 1) <= capacity
+
 
+def test_shuffled_rows_get_the_predictions_of_broadcast_trees(train, binned, unseen, monkeypatch, output):
+    def predictions():
+        tree = Forest.load(output.child("tree")).predict(unseen, "probability")
+        return [frame_of(each, "id") for each in (tree, RandomForest.load(output).with_probability(unseen))]
 
-@pytest.mark.parametrize("shape", [ForestShape(), ForestShape(groves=2, grove_trees=3, bootstrap=True)])
-def test_shuffled_rows_get_the_predictions_of_a_broadcast_forest(train, unseen, tiny_cells, monkeypatch, output, shape):
     monkeypatch.setattr("upkeep.models.forest.NODES_PER_ROW", 16)
     examples = Points(train.frame.selectExpr("id", "features", "1 AS weight", "label AS total"), train.count)
-    broadcast = frame_of(Forest.fit(examples, shape, output).predict(unseen, "chance"), "id")
+    fit_regression_tree(examples, output.child("tree"), capacity=2500)
+    RandomForest.fit(binned, {"trees": 6, "max_depth": None, "min_split": 2}, output, grove_trees=3)
+    broadcast = predictions()
     monkeypatch.setattr("upkeep.operators.joins.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("upkeep.models.forest.LEAST_SHIFT_ROWS", 1)
-    assert frame_of(Forest.load(output).predict(unseen, "chance"), "id").equals(broadcast)
-    assert brute_force.roc_auc(broadcast.label, broadcast.chance) >= 0.8
+    monkeypatch.setattr("upkeep.models.forest.SHIFT_ROWS", 500)
+    for shuffled, expected in zip(predictions(), broadcast, strict=True):
+        assert shuffled.equals(expected) and brute_force.roc_auc(expected.label, expected.probability) >= 0.8
+
+
+def test_every_tree_of_a_forest_is_its_own_from_the_root_and_cell_sizes_change_none(binned, output, request):
+    setting = {"trees": 20, "max_depth": 2, "min_split": 2}
+    groves = rows_of(RandomForest.fit(binned, setting, output).forest.branches.sort("cell"))
+    roots = {root for grove in groves for root in list(zip(grove["feature"], grove["weight"], grove["value"]))[:10]}
+    assert len(roots) == 20 and all(len(grove["left"]) <= 10 * 7 for grove in groves)
+    request.getfixturevalue("tiny_cells")
+    assert rows_of(RandomForest.fit(binned, setting, output).forest.branches.sort("cell")) == groves
 
 
-def test_a_forest_stops_at_its_depth_even_within_the_trunk(train, tiny_cells, output):
-    setting = {"trees": 1, "max_depth": 2, "min_split": 2}
-    tree = RandomForest.fit(BinnedRows.of(train, 4), setting, output)
-    assert 2 < frame_of(tree.with_probability(train.frame)).probability.nunique() <= 4
+def test_cross_validation_scores_the_very_forest_that_would_be_saved(train, binned, output):
+    settings = [{"trees": 20, "max_depth": None, "min_split": 2}, {"trees": 10, "max_depth": 6, "min_split": 5}]
+    scored = random_forest.search(TrainRows(train, 4, 5, lambda: binned), settings).held_out
+    tallies = scored.where("setting = 1 AND fold = 0").collect()
 
+    without_fold = {name: F.slice(name, 2, 4) for name in ("rows", "failures")}
+    others = BinnedRows(binned.bins, Points(binned.counts.frame.withColumns(without_fold), binned.counts.count), 4)
+    held = RandomForest.fit(others, settings[1], output).with_probability(train.frame.where("fold = 0"))
+    expected = sorted(frame_of(held).probability)
+    assert sorted(row.score for row in tallies for _ in range(row.positives + row.negatives)) == pytest.approx(expected)
 
-def test_the_forest_is_as_good_as_mllibs(train, unseen, output):
-    ours = RandomForest.fit(BinnedRows.of(train, 4), classification.PLAIN_FOREST, output)
+
+def test_the_forest_is_as_good_as_mllibs(train, binned, unseen, output):
+    ours = RandomForest.fit(binned, {"trees": 100, "max_depth": 10, "min_split": 2}, output)
     theirs = RandomForestClassifier(numTrees=100, maxDepth=10, seed=1).fit(as_vectors(train.frame))
     chance = vector_to_array("probability")[1].alias("p")
     scored = frame_of(theirs.transform(as_vectors(unseen)).select("label", chance))
@@ -117,26 +161,22 @@ def test_the_forest_is_as_good_as_mllibs(train, unseen, output):
     np.testing.assert_allclose(decrease / decrease.sum(), theirs.featureImportances.toArray(), atol=0.05)
 
 
-def test_boosted_leaves_follow_from_all_earlier_trees(train, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_STAGE", 4)
-    model = boosting.GradientBoosting.fit(BinnedRows.of(train, 4), {"learning_rate": 0.3, "max_depth": 2, "trees": 9})
-    points, labels = ring_problem(3000, seed=0)
-    bins = np.ascontiguousarray(model.bins.of(points).T)
-    assert (model.ensemble.leaves(bins)[0] // 2 == ~best_split(bins.T, labels)).all()
-
-    margins = np.full(3000, math.log(labels.mean() / (1 - labels.mean())))
-    for tree in range(9):
-        chance, leaves = 1 / (1 + np.exp(-margins)), model.ensemble.leaves(bins)[tree]
-        for inside in (leaves == leaf for leaf in set(leaves)):
-            margins[inside] += 0.3 * (labels - chance)[inside].sum() / (chance * (1 - chance))[inside].sum()
-    found = frame_of(model.with_probability(train.frame), "id").probability
-    np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-5)
+def test_bins_come_from_all_rows_and_only_the_fit_is_bounded(spark):
+    values = np.random.default_rng(2).normal(size=6000)
+    rare = np.where(np.arange(6000) == 77, 9.0, -0.01)
+    points = np.column_stack([values, np.where(np.arange(6000) % 3, 0, values), rare])
+    labelled = points_of(spark, points, label=np.arange(6000, dtype=np.int32) % 2)
+    bounded = BinnedRows.of(labelled, 3, max_rows=1000, bins=10)
+    even, filled, two_valued = (np.bincount(bins) for bins in bounded.bins.of(points).T)
+    assert even == pytest.approx([600] * 10, abs=15) and two_valued.tolist() == [5999, 1]
+    assert len(filled) == 10 and sorted(filled)[-2] < 300
+    assert frame_of(bounded.counts.frame).rows.str[0].sum() == pytest.approx(1000, abs=100)
 
 
-def test_boosting_without_overlap_is_the_textbook_method(train, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_STAGE", 7)
+def test_the_boosted_model_that_tuning_saves_is_the_textbook_one(train, binned, output):
     setting, (points, labels) = {"learning_rate": 0.3, "max_depth": 2, "trees": 6}, ring_problem(3000, seed=0)
-    model = boosting.GradientBoosting.fit(BinnedRows.of(train, 4), setting, overlap=False)
+    boosting.search(TrainRows(train, 4, 5, lambda: binned), [setting, setting | {"trees": 9}]).keep(0, output)
+    model = boosting.GradientBoosting.load(output)
     bins, margins = model.bins.of(points), np.full(3000, math.log(labels.mean() / (1 - labels.mean())))
     for _ in range(6):
         chance, leaves = 1 / (1 + np.exp(-margins)), [np.arange(3000)]
@@ -149,13 +189,22 @@ def test_boosting_without_overlap_is_the_textbook_method(train, monkeypatch):
     np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-5)
 
 
+def test_boosting_in_passes_grows_the_same_trees_as_in_a_task(binned, monkeypatch):
+    setting = {"learning_rate": 0.3, "max_depth": 2, "trees": 5}
+    in_a_task = boosting.GradientBoosting.fit(binned, setting).ensemble
+    monkeypatch.setattr("upkeep.models.binning.TASK_COMBINATIONS", 100)
+    monkeypatch.setattr("upkeep.operators.points._LEAST_PASS_ROWS", 1000)
+    monkeypatch.setattr(boosting, "TREES_PER_STAGE", 2)
+    np.testing.assert_equal(vars(boosting.GradientBoosting.fit(binned, setting).ensemble), vars(in_a_task))
+
+
 def test_the_hinge_solver_reaches_mllibs_minimum(train):
     points, labels = ring_problem(3000, seed=0)
 
     def objective(weights, intercept):
         return weights @ weights / 2 + np.maximum(0, 1 - (2 * labels - 1) * (points @ weights + intercept)).sum()
 
-    (ours,) = solve(train, [Problem(Basis.linear(4), Hinge(), c=1.0)])
+    ((ours, _),) = solve(train, [Problem(Basis.linear(4), Hinge(), c=1.0)])
     theirs = LinearSVC(regParam=1 / 3000, standardization=False).fit(as_vectors(train.frame))
     assert objective(ours[:-1], ours[-1]) <= 1.001 * objective(theirs.coefficients.toArray(), theirs.intercept)
 
@@ -171,12 +220,17 @@ def test_each_logistic_fit_of_a_search_is_the_minimum_without_its_fold(train):
             np.testing.assert_allclose(margins[held, place], points[held] @ weights[:-1] + weights[-1], atol=1e-4)
 
 
-def test_radial_machines_converge_in_a_few_passes_despite_far_outliers(spark, fleet_dir, monkeypatch, caplog):
+def test_radial_machines_converge_in_a_few_passes_despite_far_outliers(spark, fleet_dir, monkeypatch):
     monkeypatch.setattr("upkeep.models.linear.MAX_PASSES", 25)
     points = labelled_points(read_table(spark, fleet_dir, "readings"))
     basis = Basis.radial(points)
-    solve(points, [Problem(basis, Hinge(), c) for c in (0.1, 1.0, 10.0)])
-    assert "not converged" not in caplog.text
+    assert all(each.converged for each in solve(points, [Problem(basis, Hinge(), c) for c in (0.1, 1.0, 10.0)]))
+
+
+def test_a_fit_that_does_not_converge_is_recorded(train, output, monkeypatch):
+    monkeypatch.setattr("upkeep.models.linear.MAX_PASSES", 2)
+    tuning.tune(replace(tuning.LOGISTIC_REGRESSION, grid={"c": (10.0,)}), TrainRows.of(train, 4), output)
+    assert output.read_table("cross_validation").first().converged is False
 
 
 def test_landmarks_reproduce_the_radial_kernel(train):
@@ -204,8 +258,9 @@ def test_sums_of_many_tasks_are_merged_in_a_tree(spark, monkeypatch):
     ],
     ids=[family.name for family in tuning.FAMILIES],
 )
-def test_cross_validation_foretells_the_saved_models_quality(train, unseen, output, family, grid, least_auc):
-    found = tuning.tune(tuning.Family(family.name, family.model, family.search, grid), train, 4, output)
+def test_cross_validation_foretells_the_saved_models_quality(train, binned, unseen, output, family, grid, least_auc):
+    found = tuning.tune(replace(family, grid=grid), TrainRows(train, 4, 5, lambda: binned), output)
+    assert frame_of(output.read_table("cross_validation")).converged.all()
     assert found.best == (0 if family is tuning.LOGISTIC_REGRESSION else 1)
     achieved = auc_of(family.model.load(output), unseen)
     assert achieved >= least_auc and achieved == pytest.approx(max(found.mean_auc), abs=0.02)

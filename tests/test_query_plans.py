@@ -26,6 +26,8 @@ LEARNERS = {
 # The results that have their rows per column, pair or model, whatever the input.
 FIXED_ROWS = {
     "maintenance_analysis_run": 25,
+    "analyze_stored_table": 18,
+    "write_exploration_report": 318,
     "fit_feature_scaler": 11,
     "explore_readings": 15,
     "correlation_matrix": 225,
@@ -85,7 +87,7 @@ def test_only_learners_refuse_empty_tables(spark, tmp_path):
 
     for name in TABLES:
         write_table(tmp_path, name, [])
-    steps = {name: partial(rows, job) for name, job in JOBS.items() if name != "predict_failures"}
+    steps = {name: partial(rows, job) for name, job in JOBS.items()}
     outcomes = attempt_all(spark, steps)
     assert {name: type(error) for name, error in outcomes.errors.items()} == dict.fromkeys(LEARNERS, ValueError)
     assert outcomes.results.pop("full_profile_report") > 0

@@ -81,6 +81,16 @@ class Trees(NamedTuple):
                 stop[children], value[children] = True, value[stopped]
         return value
 
+    def cut_back(self, stop: np.ndarray) -> Trees:
+        """These trees without whatever lies below the nodes marked in `stop`."""
+        is_split, reached, nodes = self.is_split & ~stop, np.zeros(len(stop), bool), self.roots
+        while len(nodes):
+            reached[nodes], children = True, self.left[nodes[is_split[nodes]]]
+            nodes = np.concatenate([children, children + 1])
+        numbers = np.cumsum(reached) - 1
+        left, threshold = np.where(is_split, numbers[self.left], numbers), np.where(is_split, self.threshold, np.inf)
+        return Trees(*(array[reached] for array in self._replace(left=left, threshold=threshold)))
+
     def gains(self) -> np.ndarray:
         """By how much each node's split lowers the squared error; 0 for leaves."""
         left, right = self.left, self.left + self.is_split

@@ -2,43 +2,98 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.operators.encoding import with_indicators
+from upkeep.functions.numeric import quoted
+from upkeep.operators.columns import categorical_columns, numeric_columns
+from upkeep.operators.encoding import Vocabulary, with_indicators
 from upkeep.operators.points import Points
-from upkeep.operators.scaling import Scaling, measure
+from upkeep.operators.scaling import Scaling, TableMeasures, measure
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import SENSORS
+from upkeep.sources.tables import SchemaError, literal_table
+from upkeep.sources.workspace import store
 
 # The process types that get an indicator. 'Hours Operated', null and other spellings are 0 in both.
 PROCESS_INDICATORS = {"process_type_oil_analysis": "Oil Analysis", "process_type_vibrations": "Vibrations"}
 FEATURES = (*SENSORS, *PROCESS_INDICATORS)
+# Every row carries all its features, and some fits hold a matrix of features by features.
+MAX_FEATURES = 1000
+
+
+class Feature(NamedTuple):
+    """A numeric column, or the 0/1 indicator of one `category` of a text column."""
+
+    name: str
+    column: str
+    is_indicator: bool = False
+    category: str | None = None
+
+    def value(self) -> Column:
+        column = F.col(quoted(self.column))
+        return (column.eqNullSafe(self.category) if self.is_indicator else column).cast("double")
+
+
+STANDARD_FEATURES = (
+    *(Feature(sensor, sensor) for sensor in SENSORS),
+    *(Feature(name, "process_type", True, category) for name, category in PROCESS_INDICATORS.items()),
+)
+_ENCODING_SCHEMA = "position int, name string, column string, is_indicator boolean, category string, fitted_rows bigint"
+
+
+def own_features(table: DataFrame, excluded: Sequence[str]) -> tuple[Feature, ...]:
+    """Every numeric column that is not excluded, then the indicators of every text column. Stops at other types."""
+    candidates = table.drop(*excluded)
+    numbers, texts = numeric_columns(candidates), categorical_columns(candidates)
+    if others := [name for name in candidates.columns if name not in numbers + texts]:
+        raise SchemaError(f"These columns are neither numbers nor text: {', '.join(others)}")
+    features = [Feature(name, name) for name in numbers]
+    for column in texts:
+        known = Vocabulary.learn(table, column, MAX_FEATURES)
+        features += [Feature(name, column, True, category) for name, category in zip(known.names, known.categories)]
+    if not 0 < len(features) <= MAX_FEATURES:
+        raise SchemaError(f"The table has {len(features)} features, but from 1 to {MAX_FEATURES} are needed")
+    return tuple(features)
 
 
 def encode_process_type(readings: DataFrame) -> DataFrame:
     return with_indicators(readings, "process_type", PROCESS_INDICATORS)
 
 
+def _by_position(features: Sequence[Feature]) -> dict[str, Column]:
+    """The features' values under neutral names, since Spark cannot tell names apart that differ only in case."""
+    return {f"_feature_{position}": feature.value() for position, feature in enumerate(features)}
+
+
 @dataclass(frozen=True)
 class ReadingFeatures:
     """The encoding, filling and scaling that turn a raw reading into a model's input."""
 
-    indicators: dict[str, str]
+    features: tuple[Feature, ...]
     scaling: Scaling
     fitted_rows: int
 
     @classmethod
-    def fit(cls, readings: DataFrame) -> ReadingFeatures:
-        measures = measure(encode_process_type(readings), FEATURES)
-        return cls(PROCESS_INDICATORS, Scaling.of(measures), measures.rows)
+    def fit(cls, readings: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES) -> ReadingFeatures:
+        values = _by_position(features)
+        return cls.of(measure(readings.withColumns(values), list(values)), features)
+
+    @classmethod
+    def of(cls, measures: TableMeasures, features: Sequence[Feature] = STANDARD_FEATURES) -> ReadingFeatures:
+        """From measures of just these features, in their order."""
+        scaling = replace(Scaling.of(measures), features=tuple(feature.name for feature in features))
+        return cls(tuple(features), scaling, measures.rows)
 
     def apply(self, readings: DataFrame, *keep: Column | str) -> DataFrame:
         """The `keep` columns and the array of `features` of a table or stream of raw readings."""
-        encoded = with_indicators(readings, "process_type", self.indicators)
-        return encoded.select(*keep, self.scaling.vector().alias("features"))
+        values = _by_position(self.features)
+        vector = replace(self.scaling, features=tuple(values)).vector()
+        return readings.withColumns(values).select(*keep, vector.alias("features"))
 
     def labelled(self, readings: DataFrame, *keep: str) -> DataFrame:
         """`apply`, with the reading_id as `id` and failure as `label`."""
@@ -46,11 +101,32 @@ class ReadingFeatures:
 
     def save(self, folder: OutputFolder) -> None:
         self.scaling.save(folder)
-        folder.write_document("encoding", {"indicators": self.indicators, "fitted_rows": self.fitted_rows})
+        rows = [(position, *feature, self.fitted_rows) for position, feature in enumerate(self.features)]
+        folder.write_table("encoding", literal_table(folder.spark, rows, _ENCODING_SCHEMA))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> ReadingFeatures:
-        return cls(scaling=Scaling.load(folder), **folder.read_document("encoding"))
+        rows = sorted(folder.read_table("encoding", _ENCODING_SCHEMA).collect())
+        return cls(tuple(Feature(*row[1:-1]) for row in rows), Scaling.load(folder), rows[0].fitted_rows)
+
+
+@dataclass(frozen=True)
+class StandardizedReadings:
+    """Raw `readings`, the `features` fitted on all of them, and the result as a working table for all learners."""
+
+    readings: DataFrame
+    features: ReadingFeatures
+    labelled: DataFrame
+
+    @classmethod
+    def of(cls, readings: DataFrame, features: ReadingFeatures | None = None) -> StandardizedReadings:
+        features = features or ReadingFeatures.fit(readings)
+        return cls(readings, features, store(features.labelled(readings), "standardized"))
+
+    @property
+    def points(self) -> Points:
+        """The rows without their label."""
+        return Points(self.labelled.drop("label"), self.features.fitted_rows)
 
 
 def labelled_points(readings: DataFrame) -> Points:

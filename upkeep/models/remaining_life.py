@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.models.forest import Forest, ForestShape
+from upkeep.models.forest import Forest
+from upkeep.models.regression_tree import fit_regression_tree
 from upkeep.operators.points import Points
 from upkeep.operators.scaling import Scaling, measure
 from upkeep.operators.splitting import with_split
@@ -41,7 +42,7 @@ class RemainingLifeModel:
         examples = Points.stored(merged)
         examples.require_rows()
         scaling.save(folder)
-        return cls(scaling, Forest.fit(examples, ForestShape(), folder))
+        return cls(scaling, fit_regression_tree(examples, folder))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> RemainingLifeModel:

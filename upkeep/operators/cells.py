@@ -32,12 +32,9 @@ _NODES_PER_CELL = 32
 Splitter = Callable[[pa.Table, float, float], Trees]
 
 
-def cell_capacity(rows: int, most: int = TASK_ROWS, trees: int = 1) -> int:
-    """The rows per cell to aim for when each of `trees` trees divides that many rows.
-
-    Several trees keep the cores busy with fewer cuts each, so their cells may be larger, up to `most`.
-    """
-    return max(min(CELL_ROWS_PER_ROOT * math.isqrt(rows) * trees, most), MIN_CELL_ROWS, rows * trees // MAX_CELLS)
+def cell_capacity(rows: int) -> int:
+    """The rows per cell to aim for when that many are divided."""
+    return max(min(CELL_ROWS_PER_ROOT * math.isqrt(rows), TASK_ROWS), MIN_CELL_ROWS, rows // MAX_CELLS)
 
 
 def with_cells(df: DataFrame, trees: Trees) -> DataFrame:
@@ -62,28 +59,28 @@ def per_cell(points: Points, work: Callable[[pa.Table], pa.Table], schema: str)
     return by_cell(points.frame, points.tasks).applyInArrow(work, schema)
 
 
-def _subtrees(sample: Points, split: Splitter, leaf_rows: float, rate: float) -> dict[int, Trees]:
+def _subtrees(sample: Points, split: Splitter, leaf_rows: float) -> dict[int, Trees]:
     def work(rows: pa.Table) -> pa.Table:
         tree = split(rows.sort_by("id"), leaf_rows, _NODES_PER_CELL * len(rows) / leaf_rows)
-        return tree._replace(weight=tree.weight / rate).to_row(cell=rows["cell"][0].as_py())
+        return tree.to_row(cell=rows["cell"][0].as_py())
 
     grown = per_cell(sample, work, f"cell bigint, {TREES_SCHEMA}").toArrow()
     return {cell: Trees.from_row(grown, row) for row, cell in enumerate(grown["cell"].to_pylist())}
 
 
-def carve(points: Points, split: Splitter, capacity: int, roots: int = 1) -> Trees:
-    """Trees whose leaves hold about `capacity` rows or fewer. With several, the rows name their `root`.
+def carve(points: Points, split: Splitter, capacity: int) -> Trees:
+    """A tree whose leaves hold about `capacity` rows or fewer.
 
     Each pass splits every cell on a sample that fits into a task. One pass serves billions of rows.
     """
-    trees, largest = Trees.unsplit(roots), points.count // roots
+    trees, largest = Trees.unsplit(1), points.count
     fewest, most = _CELL_SAMPLE
     while largest > capacity:
         rate = min(capacity / largest, most / capacity)
         largest = max(capacity, int(fewest / rate))
-        drawn = uniform(f"cells of {largest}", "id", *(["root"] if roots > 1 else [])) < rate
+        drawn = uniform(f"cells of {largest}", "id") < rate
         sample = Points(with_cells(points.frame.where(drawn), trees), int(points.count * rate))
-        trees = trees.grafted(_subtrees(sample, split, largest * rate, rate))
+        trees = trees.grafted(_subtrees(sample, split, largest * rate))
     return trees
 
 

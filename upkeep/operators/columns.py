@@ -53,8 +53,8 @@ def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`finite_values` with each value once, and its number of `copies`.
 
-    Sensors have a limited resolution, so this grows far more slowly than the table. Bigints are counted before
-    they become doubles, which cannot tell large ones apart.
+    Filled gaps, labels and other repeated values shrink to a row each, but measured values still grow with the
+    table. Bigints are counted before they become doubles, which cannot tell large ones apart.
     """
     bigints, copies = [name for name in columns if df.schema[name].dataType == LongType()], F.count("*").alias("copies")
     parts = [finite_values(df.groupBy(name).agg(copies), [name], ["copies"]) for name in bigints]

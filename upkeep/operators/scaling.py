@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.functions.numeric import finite
-from upkeep.operators.columns import melt
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.tables import literal_table
 
@@ -52,18 +51,11 @@ def mean_within_range(value: Column | str) -> Column:
 
 
 def measure(df: DataFrame, columns: Sequence[str]) -> TableMeasures:
-    """Measure the numeric columns in a single pass."""
-    values = melt(df, columns).withColumn("value", finite("value"))
-    figures = values.groupBy("column_name").agg(
-        F.count("*").alias("rows"),
-        F.struct(
-            F.count("value"), mean_within_range("value"), F.var_pop("value"), F.min("value"), F.max("value")
-        ).alias("measures"),
-    )
-    found = {row.column_name: row for row in figures.collect()}
-    if not found:
-        return TableMeasures(0, {name: ColumnMeasures() for name in columns})
-    return TableMeasures(found[columns[0]].rows, {name: ColumnMeasures(*found[name].measures) for name in columns})
+    """Measure the numeric columns in a single aggregate."""
+    values = df.select(*map(finite, columns)).toDF(*(f"v{place}" for place in range(len(columns))))
+    figures = [F.struct(F.count(v), mean_within_range(v), F.var_pop(v), F.min(v), F.max(v)) for v in values.columns]
+    rows, *found = values.agg(F.count("*"), *figures).first()
+    return TableMeasures(rows, {name: ColumnMeasures(*own) for name, own in zip(columns, found, strict=True)})
 
 
 def fill_with_means(df: DataFrame, measures: TableMeasures) -> DataFrame:

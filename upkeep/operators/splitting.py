@@ -95,10 +95,10 @@ def _deal(df: DataFrame, keys: Sequence[str], by: str | None, quota: Quota, purp
     return part
 
 
-def with_split(
+def split_column(
     df: DataFrame, keys: Sequence[str], test_share: float, by: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Add `split`: 'test' for exactly ceil(test_share * n) random rows, else 'train'. Keys must be unique.
+) -> Column:
+    """'test' for exactly ceil(test_share * n) random rows, else 'train'. Keys must be unique.
 
     The classes in `by` share the test rows in proportion, by largest remainder, ties to the smaller class.
     """
@@ -112,8 +112,14 @@ def with_split(
             tests[stratum] += 1
         return {stratum: [tests[stratum], size - tests[stratum]] for stratum, size in sizes.items()}
 
-    part = _deal(df, keys, by, quota, "split", seed)
-    return df.withColumn("split", F.when(part == 0, "test").otherwise("train"))
+    return F.when(_deal(df, keys, by, quota, "split", seed) == 0, "test").otherwise("train")
+
+
+def with_split(
+    df: DataFrame, keys: Sequence[str], test_share: float, by: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Add the `split_column` as `split`."""
+    return df.withColumn("split", split_column(df, keys, test_share, by, seed))
 
 
 def with_folds(df: DataFrame, keys: Sequence[str], by: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

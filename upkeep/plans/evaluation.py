@@ -17,7 +17,7 @@ from upkeep.session import run_all
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.report_store import ReportStore
 from upkeep.sources.tables import read_table
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize, tidy
 
 __all__ = [
     "model_score_summary",
@@ -41,6 +41,7 @@ def _logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores").where(usable).distinct()
 
 
+@tidy
 def model_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the classifiers of each run by accuracy, precision, recall, F1, ROC AUC and average precision."""
     predictions = materialize(_logged_predictions(spark, data_dir).drop("reading_id"))
@@ -49,16 +50,19 @@ def model_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select(*RUN_AND_MODEL, "n", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc")
 
 
+@tidy
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each classifier's hits and misses in each run, by true and predicted class."""
     return metrics.confusion_cells(_logged_predictions(spark, data_dir), RUN_AND_MODEL)
 
 
+@tidy
 def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall and F1 per class, with plain and weighted averages, for every model and run."""
     return metrics.class_reports(_logged_predictions(spark, data_dir), RUN_AND_MODEL)
 
 
+@tidy
 def upsert_model_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one stored class report per model: run after run replaces its models' reports and leaves the others.
 
@@ -71,22 +75,26 @@ def upsert_model_reports(spark: SparkSession, data_dir: str, output_dir: str | N
     return store.read()
 
 
+@tidy
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact ROC curve of each classifier's scores in each run."""
     return curves.roc_points(curves.score_tallies(_logged_predictions(spark, data_dir), RUN_AND_MODEL), RUN_AND_MODEL)
 
 
+@tidy
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact precision-recall curve of each classifier's scores in each run."""
     return curves.pr_points(curves.score_tallies(_logged_predictions(spark, data_dir), RUN_AND_MODEL), RUN_AND_MODEL)
 
 
+@tidy
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each classifier's ROC AUC to within 0.002 and its average precision to within 0.01, cheaply."""
     predictions = _logged_predictions(spark, data_dir)
     return curves.estimated_curve_areas(predictions, RUN_AND_MODEL, roc_error=0.002, pr_error=0.01)
 
 
+@tidy
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each alarm device's raw scores into flags for those strictly above its 98th percentile."""
     scores = read_table(spark, data_dir, "detector_scores").where(is_finite("score")).distinct()
@@ -94,17 +102,20 @@ def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("detector", "reading_id", "score", "threshold", "flag")
 
 
+@tidy
 def detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each alarm device's top 2% against the confirmed anomalies by precision, recall and F1."""
     truth = read_table(spark, data_dir, "readings").select("reading_id", "anomaly")
     return metrics.flag_quality(contamination_flags(spark, data_dir).join(truth, "reading_id"), "anomaly")
 
 
+@tidy
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far every two alarm devices flag the same readings."""
     return metrics.flag_agreement(contamination_flags(spark, data_dir), "reading_id")
 
 
+@tidy
 def anomaly_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points of each alarm device's chart: sample index, load and flag."""
     steps = {

@@ -23,7 +23,7 @@ from upkeep.operators.summaries import describe
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import DAILY_SENSORS, MACHINE_DAY
 from upkeep.sources.tables import read_table
-from upkeep.sources.workspace import materialize
+from upkeep.sources.workspace import materialize, tidy
 
 __all__ = [
     "explore_rul_readings",
@@ -56,6 +56,7 @@ def _life_density(days: DataFrame) -> DataFrame:
     return density_curves(days, ["rul"]).drop("column_name")
 
 
+@tidy
 def explore_rul_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the life histories as CSV and explore them.
 
@@ -75,17 +76,20 @@ def explore_rul_readings(spark: SparkSession, data_dir: str, output_dir: str | N
     return folder.write_tables(tables)["summary"]
 
 
+@tidy
 def first_rul_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the first five machine days."""
     return _preview(read_table(spark, data_dir, "rul_readings"))
 
 
+@tidy
 def equipment_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each machine's display name on its first recorded day."""
     machines = read_table(spark, data_dir, "rul_readings").groupBy("equipment_id")
     return machines.agg(F.min("dia").alias("first_dia"), F.min_by("equipment_name", "dia").alias("equipment_name"))
 
 
+@tidy
 def fleet_snapshot_points(spark: SparkSession, data_dir: str, *, day: int = SNAPSHOT_DAY) -> DataFrame:
     """Compare all machines at one age in a bubble chart of temperature over logarithmic speed, sized by flow."""
     days = machine_days(spark, data_dir, ["rpm", "temperatura", "flujo", "anomaly", "equipment_name"])
@@ -93,21 +97,25 @@ def fleet_snapshot_points(spark: SparkSession, data_dir: str, *, day: int = SNAP
     return bubble_points(days.where(F.col("dia") == day), "equipment_id", **roles)
 
 
+@tidy
 def rul_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the smooth distribution of remaining life over all machine days."""
     return _life_density(materialize(machine_days(spark, data_dir, ["rul"]).select("rul")))
 
 
+@tidy
 def rul_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily sensors with each other and with remaining life, each pair where both are present."""
     return pairwise_correlations(machine_days(spark, data_dir, SENSORS_AND_LIFE), SENSORS_AND_LIFE)
 
 
+@tidy
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure monotone relations among the daily sensors and remaining life, unmoved by spikes or curved wear."""
     return rank_correlations(machine_days(spark, data_dir, SENSORS_AND_LIFE), SENSORS_AND_LIFE)
 
 
+@tidy
 def rul_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the machine days with a known remaining life 80/20 at random, with the size of each row's split."""
     days = split_labelled_days(read_table(spark, data_dir, "rul_readings"), columns=())
@@ -115,6 +123,7 @@ def rul_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(F.broadcast(sizes), "split").select(*days.columns, "split_rows")
 
 
+@tidy
 def train_rul_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test the regression tree that predicts remaining days from the six daily sensors.
 

@@ -9,6 +9,7 @@ from upkeep.operators.profile_report import long_form, write_profile
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.schemas import LABELS, READING_NUMBERS, SENSORS, UPLOADED_READING
 from upkeep.sources.tables import read_table
+from upkeep.sources.workspace import tidy
 
 __all__ = [
     "full_profile_report",
@@ -29,6 +30,7 @@ __all__ = [
 SKETCHED_PERCENTS = (5, 25, 50, 75, 95, 98)
 
 
+@tidy
 def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Produce the complete automatic profile of the readings, for a first look at unfamiliar data.
 
@@ -40,54 +42,64 @@ def full_profile_report(spark: SparkSession, data_dir: str, output_dir: str | No
     return long_form(write_profile(readings, "reading_id", "equipment_id", OutputFolder(spark, output_dir)))
 
 
+@tidy
 def readings_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the shape of the readings: each column's position, type and number of present values."""
     return summaries.table_info(read_table(spark, data_dir, "readings"))
 
 
+@tidy
 def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, deviation, extremes and exact quartiles of every numeric column."""
     return summaries.describe(read_table(spark, data_dir, "readings"), READING_NUMBERS)
 
 
+@tidy
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column: gaps, distinct values, moments, quantiles and spread."""
     return summaries.profile(read_table(spark, data_dir, "readings"), READING_NUMBERS)
 
 
+@tidy
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each column's ten most frequent values, which exposes stuck sensors and misspelt categories."""
     return frequencies.most_frequent(read_table(spark, data_dir, "readings"), list(UPLOADED_READING))
 
 
+@tidy
 def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each sensor's ten smallest and ten largest values, with how often they occur."""
     extremes = frequencies.extremes(read_table(spark, data_dir, "readings"), "reading_id", SENSORS)
     return extremes.withColumnRenamed("column_name", "sensor")
 
 
+@tidy
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that were stored more than once with the same content."""
     groups = frequencies.duplicates(read_table(spark, data_dir, "readings"), "reading_id")
     return groups.select("first_reading_id", "last_reading_id", "equipment_id", "time_step", "copies")
 
 
+@tidy
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the combinations in which sensors are missing together, and the machines that show each."""
     patterns = frequencies.gap_patterns(read_table(spark, data_dir, "readings"), SENSORS, "equipment_id")
     return patterns.withColumnRenamed("owners", "machines")
 
 
+@tidy
 def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly the absence of one column goes with the absence of another."""
     return frequencies.gap_correlations(read_table(spark, data_dir, "readings"), ["process_type", *SENSORS])
 
 
+@tidy
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of columns that are constant, unique, often missing or zero, skewed, imbalanced or correlated."""
     return summaries.column_alerts(read_table(spark, data_dir, "readings"), READING_NUMBERS, LABELS)
 
 
+@tidy
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each sensor's quantiles in one pass, to within 0.1% of its values in rank."""
     readings = read_table(spark, data_dir, "readings")
@@ -95,11 +107,13 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumnRenamed("column_name", "sensor")
 
 
+@tidy
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values of every column in one pass."""
     return sketches.estimated_distinct_counts(read_table(spark, data_dir, "readings"))
 
 
+@tidy
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find in one pass the values that make up over 0.2% of a sensor's, such as saturated or frozen ones."""
     values = sketches.estimated_frequent_values(read_table(spark, data_dir, "readings"), SENSORS, share=0.002)

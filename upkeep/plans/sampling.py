@@ -13,6 +13,7 @@ from upkeep.operators.points import Points
 from upkeep.operators.splitting import split_sizes, with_folds
 from upkeep.sources.outputs import OutputFolder
 from upkeep.sources.tables import read_table
+from upkeep.sources.workspace import tidy
 
 __all__ = [
     "build_training_sets",
@@ -24,15 +25,17 @@ __all__ = [
 ]
 
 
+@tidy
 def build_training_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the classifiers' train and test sets: standardize, balance with synthetic rows, then split 70/30.
 
     Writes `training_sets`, and the features' `scaling` and `encoding`.
     """
-    sets = TrainingSets.balance_then_split(read_table(spark, data_dir, "readings"), OutputFolder(spark, output_dir))
+    sets = TrainingSets.build(read_table(spark, data_dir, "readings"), OutputFolder(spark, output_dir))
     return sets.rows.drop("sample_no")
 
 
+@tidy
 def build_training_sets_split_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make train and test sets without leakage: split first, then fill, scale and balance from the train rows.
 
@@ -42,6 +45,7 @@ def build_training_sets_split_first(spark: SparkSession, data_dir: str, output_d
     return sets.rows.drop("sample_no")
 
 
+@tidy
 def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the readings 70/30 at random with the same failure share on both sides.
 
@@ -52,12 +56,14 @@ def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None
     return OutputFolder(spark, output_dir).write_tables(tables)["split"]
 
 
+@tidy
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every reading to one of five cross-validation folds of equal size and equal failure share."""
     readings = read_table(spark, data_dir, "readings").select("reading_id", "failure")
     return with_folds(readings, ["reading_id"], "failure")
 
 
+@tidy
 def nearest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each failed reading's five most similar failed readings across the fleet, exactly."""
     readings = read_table(spark, data_dir, "readings")
@@ -71,6 +77,7 @@ def nearest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def oversample_minority(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the synthetic rows that balance the failure classes, between near neighbours of the smaller class.
 
