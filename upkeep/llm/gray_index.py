@@ -62,7 +62,8 @@ class GrayIndex:
                 distances = spent[:, None] + np.bitwise_count(differing)
                 children = nodes[:, None] * FANOUT + np.arange(patterns.shape[1])
                 near = np.flatnonzero((distances <= max_distance) & (children < size))
-                pending.append((depth + 1, asking[near // patterns.shape[1]], children.take(near), distances.take(near)))
+                still_asking = asking[near // patterns.shape[1]]
+                pending.append((depth + 1, still_asking, children.take(near), distances.take(near)))
             if held and (held >= MATCHES or not pending):
                 yield np.concatenate(matches, axis=1)
                 matches, held = [], 0

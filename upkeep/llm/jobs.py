@@ -20,7 +20,7 @@ from upkeep.llm.simhash import near_duplicates
 from upkeep.llm.token_counts import count_tokens, length_histogram
 from upkeep.llm.token_files import read_token_files, write_token_files
 from upkeep.llm.tokenizing import vocabulary_file
-from upkeep.sources.workspace import new_folder
+from upkeep.sources.workspace import new_folder, tidy
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -28,17 +28,20 @@ PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
 
 
+@tidy
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's licences and the strictest of their categories, to decide what may be trained on."""
     return scan_licenses(read_documents(spark, data_dir))
 
 
-def n_best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+@tidy
+def n_best_segmentations(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document in its four best ways, and say whether each decodes to the text again."""
     return encode_n_best(read_documents(spark, data_dir), vocabulary_file(PIECE_MODEL, tokenizer_dir))
 
 
-def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+@tidy
+def token_length_histogram(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the documents of each encoded length, with totals, quantiles and the tokens left at that limit."""
     counts = count_tokens(read_documents(spark, data_dir), vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
     return length_histogram(counts)
@@ -50,7 +53,8 @@ def piece_records(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+@tidy
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 ids, and say where each piece of a document lies."""
     vocabulary = vocabulary_file(WORD_VOCABULARY, tokenizer_dir)
     return piece_records(pack_documents(read_documents(spark, data_dir), vocabulary))
@@ -60,6 +64,7 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
+@tidy
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data as kind:start:end, with counts and a digest of the main kinds."""
 
@@ -75,6 +80,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and say whether it is good enough to keep, calibrated on the table `labels`."""
     verdicts = judge_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
@@ -82,12 +88,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly_score", "threshold")
 
 
+@tidy
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near copies."""
     components = near_duplicates(read_documents(spark, data_dir)).drop("text_key")
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+@tidy
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the documents, predict all, and mark the fifth that was held out.
 
@@ -98,8 +106,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "family")
 
 
+@tidy
 def token_file_contents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as compressed token files, and list what reading them back finds."""
     folder = output_dir or new_folder(spark, "tokens")
@@ -107,7 +116,25 @@ def token_file_contents(
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@tidy
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document which row of its group of equal texts stays."""
     groups = exact_duplicates(read_documents(spark, data_dir)).drop("text_key")
     return groups.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        n_best_segmentations,
+        token_length_histogram,
+        packed_pieces,
+        personal_data_report,
+        quality_verdicts,
+        near_duplicate_components,
+        language_predictions,
+        token_file_contents,
+        exact_duplicate_groups,
+    )
+}

@@ -197,7 +197,7 @@ def personal_spans(
     """
 
     def without_covered(spans: Column) -> Column:
-        return let(_reaches(spans), lambda reach: F.filter(spans, lambda span, i: span.required | (span.end > reach[i])))
+        return let(_reaches(spans), lambda reach: F.filter(spans, lambda one, i: one.required | (one.end > reach[i])))
 
     def of_all_kinds(bound: Column) -> Column:
         return F.concat(*(_confirmed_spans(bound, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
