@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upkeep.cli import main
 from upkeep.llm.documents import read_documents, read_labels
 from upkeep.llm.exact_duplicates import drop_exact_duplicates
 from upkeep.llm.jobs import WORD_VOCABULARY, piece_records
@@ -18,18 +19,22 @@ from upkeep.llm.quality import drop_low_quality
 from upkeep.llm.simhash import drop_near_duplicates
 from upkeep.llm.tokenizing import vocabulary_file
 from upkeep.sources.outputs import OutputFolder
+from upkeep.sources.workspace import tidy
 
 
+@tidy
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules or their calibrated forest reject."""
     return drop_low_quality(docs, read_labels(spark, sf_dir))
 
 
+@tidy
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the one with the smallest id."""
     return drop_exact_duplicates(docs)
 
 
+@tidy
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked by steps of at most two bits, keep the one with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
@@ -40,6 +45,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return mask_personal_data(docs)
 
 
+@tidy
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 ids: one row per piece, with its place and its ids."""
     return piece_records(pack_documents(docs, vocabulary_file(WORD_VOCABULARY)), "ids")
@@ -54,9 +60,14 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`. Each is stored as Parquet under its name and read by the next."""
     output, docs = OutputFolder(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py")
