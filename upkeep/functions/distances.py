@@ -33,8 +33,18 @@ def tiles(points: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1)
 
 
+def _joined(groups: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    return np.sort(np.concatenate([np.empty(0, int), *(groups[group] for group in chosen)]))
+
+
+def _closest(distances: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """The closest groups that together have `count` points, if there are that many."""
+    order = np.argsort(distances)
+    return order[: np.searchsorted(np.cumsum(sizes[order]), count) + 1]
+
+
 class TiledPoints:
-    """Points with the bounding box of each tile, which lets a search pass over most of them."""
+    """Points in tiles and tiles in blocks, each with its bounding box, which lets a search pass over most of them."""
 
     def __init__(self, points: np.ndarray) -> None:
         self.points = points
@@ -42,21 +52,27 @@ class TiledPoints:
         self.sizes = np.array([len(tile) for tile in self.tiles])
         self.low = np.array([points[tile].min(axis=0) for tile in self.tiles])
         self.high = np.array([points[tile].max(axis=0) for tile in self.tiles])
-
-    def _members(self, chosen: np.ndarray) -> np.ndarray:
-        return np.sort(np.concatenate([np.empty(0, int), *(self.tiles[tile] for tile in chosen)]))
+        self._blocks = tiles((self.low + self.high) / 2)
+        self._block_sizes = np.array([self.sizes[block].sum() for block in self._blocks])
+        self._block_low = np.array([self.low[block].min(axis=0) for block in self._blocks])
+        self._block_high = np.array([self.high[block].max(axis=0) for block in self._blocks])
 
     def around(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """At least `count` points, if there are that many, from the tiles closest to the queries."""
-        closest = np.argsort((((self.low + self.high) / 2 - queries.mean(axis=0)) ** 2).sum(axis=1))
-        return self._members(closest[: np.searchsorted(np.cumsum(self.sizes[closest]), count) + 1])
+        """At least `count` points, if there are that many, from tiles close to the queries."""
+        centre = queries.mean(axis=0)
+        block_gaps = box_gaps(centre, centre, self._block_low, self._block_high)
+        near = _joined(self._blocks, _closest(block_gaps, self._block_sizes, count))
+        distances = (((self.low[near] + self.high[near]) / 2 - centre) ** 2).sum(axis=1)
+        return _joined(self.tiles, near[_closest(distances, self.sizes[near], count)])
 
     def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """The points of all tiles that some query can reach."""
-        reach = reach * (1 + SLACK)
-        near = np.flatnonzero(box_gaps(queries.min(axis=0), queries.max(axis=0), self.low, self.high) <= reach.max())
+        reach, low, high = reach * (1 + SLACK), queries.min(axis=0), queries.max(axis=0)
+        block_gaps = box_gaps(low, high, self._block_low, self._block_high)
+        near = _joined(self._blocks, np.flatnonzero(block_gaps <= reach.max()))
+        near = near[box_gaps(low, high, self.low[near], self.high[near]) <= reach.max()]
         gaps = box_gaps(queries[:, None], queries[:, None], self.low[near], self.high[near])
-        return self._members(near[(gaps <= reach[:, None]).any(axis=0)])
+        return _joined(self.tiles, near[(gaps <= reach[:, None]).any(axis=0)])
 
 
 def chunks(positions: np.ndarray, partners: int) -> Iterator[np.ndarray]:
