@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from upkeep.jobs import JOBS
 from upkeep.session import build_session
 from upkeep.sources.outputs import OutputFolder
-from upkeep.streaming.runner import ROWS_PER_BATCH, Pace
+from upkeep.streaming.runner import FILES_PER_BATCH, ROWS_PER_BATCH, Pace
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -58,7 +58,9 @@ def build_parser(jobs: Jobs = JOBS, program: str = "upkeep") -> argparse.Argumen
             command.add_argument(flag, default=option.default, **_OPTION_KINDS[option.annotation])
         if _takes(job, "pace"):
             command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval like '5 seconds'")
-            command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
+            command.add_argument(
+                "--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most input files that one batch takes"
+            )
             command.add_argument(
                 "--rows-per-batch", type=int, default=ROWS_PER_BATCH, help="the most rows in one batch of a monitor"
             )

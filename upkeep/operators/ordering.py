@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from upkeep.functions.draws import random_bits
+from upkeep.functions.numeric import quoted
 from upkeep.session import shuffle_width
 from upkeep.sources.tables import literal_table
 
@@ -96,7 +97,7 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         passed += size
     offsets = F.broadcast(literal_table(df.sparkSession, starts, "_block int, _start bigint"))
     place = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    return rows.join(offsets, "_block").select(*df.columns, (F.col("_start") + place - 1).alias(name))
+    return rows.join(offsets, "_block").select(*map(quoted, df.columns), (F.col("_start") + place - 1).alias(name))
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -27,7 +27,7 @@ from upkeep.sources.workspace import materialize, tidy
 from upkeep.streaming.backlog import work_off
 from upkeep.streaming.deduplication import first_arrivals
 from upkeep.streaming.messages import DAILY_READING, MESSAGE_ORDER, new_messages
-from upkeep.streaming.runner import CATCH_UP, Pace, fit_once, read_stream, run_stream
+from upkeep.streaming.runner import ALL_WAITING, CATCH_UP, Pace, fit_once, read_stream, run_stream
 from upkeep.streaming.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def monitor_rul_stream(
     before the first start. Appends to the returned `scored_days` and to the operators' `alert_log`. Repeated days
     count once, and late days count when they arrive.
     """
-    folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings")
+    folder, days = OutputFolder(spark, output_dir), read_stream(spark, data_dir, "rul_readings", ALL_WAITING)
     return monitor_days(days, _life_model(spark, data_dir, folder, trained), DAY_ORDER, folder, pace)
 
 
@@ -145,7 +145,7 @@ def replay_monitor_stream(
     folder = OutputFolder(spark, output_dir)
     model, rows = _life_model(spark, data_dir, folder, trained), read_table(spark, data_dir, "rul_readings").count()
     pace = Pace(rows_per_batch=max(math.ceil(rows / deliveries), 1))
-    scored = monitor_days(read_stream(spark, data_dir, "rul_readings"), model, ["dia"], folder, pace)
+    scored = monitor_days(read_stream(spark, data_dir, "rul_readings", ALL_WAITING), model, ["dia"], folder, pace)
     charted = scored.join(machine_days(spark, data_dir, DAILY_SENSORS), list(MACHINE_DAY))
     panels = {"sensors": DAILY_SENSORS, "life": ("rul", "predicted_rul"), "events": ("flag", "alert")}
     return folder.write_table("series", panel_series(charted, MACHINE_DAY, panels))
@@ -181,7 +181,7 @@ def monitor_messages_stream(
         arrived = new_messages(files, intake, folder, with_daily_reading, f"{DAILY_READING}, rul int")
         work_off(arrived, intake, MESSAGE_ORDER, pace.rows_per_batch, folder, handle)
 
-    run_stream(read_stream(spark, data_dir, "sensor_messages"), folder, take_in, pace)
+    run_stream(read_stream(spark, data_dir, "sensor_messages", ALL_WAITING), folder, take_in, pace)
     return scored.read()
 
 
@@ -204,6 +204,6 @@ def maintenance_alerts_stream(
         work_off(arrived, intake, [*DAY_ORDER, "equipment_id"], pace.rows_per_batch, folder, handle)
 
     # Only flagged days can raise an alert, so only they are shuffled and remembered.
-    estimates = flag_deviations(read_stream(spark, data_dir, "rul_estimates"), "estimated_rul")
+    estimates = flag_deviations(read_stream(spark, data_dir, "rul_estimates", ALL_WAITING), "estimated_rul")
     run_stream(estimates.where(F.col("flag") == 1).select(*MACHINE_DAY, "received_at", "flag"), folder, take_in, pace)
     return alerts.read()

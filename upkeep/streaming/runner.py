@@ -20,6 +20,7 @@ from upkeep.sources.workspace import tidy
 
 log = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 10_000
 ROWS_PER_BATCH = 500_000_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -39,7 +40,7 @@ class Pace:
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
     restarts: int = 12
     first_wait_seconds: float = 1.0
     longest_wait_seconds: float = 60.0
@@ -47,6 +48,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+ALL_WAITING = Pace(files_per_batch=None)
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
