@@ -227,6 +227,14 @@ def test_radial_machines_converge_in_a_few_passes_despite_far_outliers(spark, fl
     assert all(each.converged for each in solve(points, [Problem(basis, Hinge(), c) for c in (0.1, 1.0, 10.0)]))
 
 
+def test_a_fit_converges_although_no_row_lies_in_the_hinges_corner_on_the_way(spark, monkeypatch):
+    monkeypatch.setattr("upkeep.models.linear.MAX_PASSES", 50)
+    point = points_of(spark, np.zeros((1, 2)))
+    problem = Problem(Basis.radial(point), Hinge(margin=0.0, corner=1e-3, warm_up=6), c=50.0, pull=1.0)
+    ((weights, converged),) = solve(point, [problem])
+    assert converged and weights == pytest.approx([1, -1], abs=0.01)
+
+
 def test_a_fit_that_does_not_converge_is_recorded(train, output, monkeypatch):
     monkeypatch.setattr("upkeep.models.linear.MAX_PASSES", 2)
     tuning.tune(replace(tuning.LOGISTIC_REGRESSION, grid={"c": (10.0,)}), TrainRows.of(train, 4), output)
