@@ -61,3 +61,8 @@ def test_the_filter_drops_junk_by_its_text_and_keeps_repeated_clean_rows(spark):
     labels = literal_table(spark, [*((number, 1) for number in range(100)), (300, 0), (301, 0)], LABELS)
     left = drop_low_quality(docs, labels)
     assert left.dtypes == docs.dtypes and in_order(row[:2] for row in left.collect()) == in_order(clean)
+
+
+def test_one_wrong_label_does_not_condemn_a_clean_corpus(spark):
+    docs = documents(spark, [(number, prose(number)) for number in range(5)])
+    assert drop_low_quality(docs, literal_table(spark, [(2, 0)], LABELS)).count() == 5

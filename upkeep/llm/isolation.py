@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The score of a row that takes just the usual number of splits.
+USUAL_SCORE = 0.5
+
 
 def expected_depth(rows: int) -> float:
     """The mean number of random splits that isolate one of so many rows."""
@@ -50,7 +53,7 @@ class IsolationTrees:
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1: above a half where fewer splits than usual isolate a row."""
         if not self.usual_length:
-            return np.full(len(rows), 0.5)
+            return np.full(len(rows), USUAL_SCORE)
         trees, leaves = self.cuts.shape
         total, every = np.zeros(len(rows)), np.arange(len(rows))
         for features, cuts, path_lengths in zip(self.features, self.cuts, self.path_lengths):

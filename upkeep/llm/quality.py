@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from upkeep.functions.arrays import matrix
 from upkeep.functions.draws import SEED, uniform
 from upkeep.llm.documents import document_id
-from upkeep.llm.isolation import IsolationTrees
+from upkeep.llm.isolation import USUAL_SCORE, IsolationTrees
 from upkeep.llm.survivors import keep_documents
 from upkeep.llm.text_statistics import STATISTICS, text_statistics
 from upkeep.operators.joins import attach
@@ -107,13 +107,15 @@ def judge_quality(
     A document fails the base rules with under ten words, as a null or empty text has, or with over a fifth of
     its words in repeated passages. The forest learns from the other documents, each tree from `rows_per_tree` of
     them, and rejects those that score above the threshold that `labels` (`doc_id`, `quality` 0 or 1) calibrate.
-    A score at the threshold is kept. Equal texts get equal verdicts.
+    A score at the threshold is kept, and no labels can turn the filter against ordinary documents that exceed no
+    allowance. Equal texts get equal verdicts.
     """
     statistics = store(text_statistics(docs).withColumn("base_failed", fails_base_rules()), "statistics")
     passed = ~F.col("base_failed")
     forest = grow_forest(statistics.where(passed), trees, rows_per_tree)
     scored = store(statistics.withColumn("anomaly_score", anomaly_score(forest)), "scores")
-    threshold = calibrate_threshold(scored.where(passed), labels)
+    plain_score = forest.score(np.zeros((1, len(ALLOWANCES)))).round(_SCORE_DIGITS).item()
+    threshold = max(calibrate_threshold(scored.where(passed), labels), min(plain_score, USUAL_SCORE))
     kept = passed & (F.col("anomaly_score") <= threshold)
     verdict = ("base_failed", "anomaly_score", F.lit(threshold).alias("threshold"), kept.alias("kept"))
     return scored.select("doc_id", *STATISTICS, *verdict, "text_key")

@@ -33,7 +33,7 @@ _PORTION_BYTES = 2**20
 
 def _same_rows(columns: list[np.ndarray]) -> np.ndarray:
     """A number for each row of the columns, equal exactly for equal rows and counted up from 0."""
-    rows = np.stack(columns, axis=1).astype(np.int32)
+    rows = np.stack(columns, axis=1, dtype=np.int32)
     packed = pa.Array.from_buffers(pa.binary(4 * len(columns)), len(rows), [None, pa.py_buffer(rows.ravel())])
     return vector(packed.dictionary_encode().indices)
 
