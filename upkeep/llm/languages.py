@@ -13,11 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.arrays import matrix, matrix_column, ragged_column, vector
-from upkeep.functions.draws import SEED, random_bits
+from upkeep.functions.draws import SEED, uniform
 from upkeep.llm.documents import MAX_MODEL_BYTES, document_id, ids_and_texts, per_worker, portions, whole_text
 from upkeep.operators.ordering import top_per_group
 from upkeep.sources.tables import literal_table
@@ -46,6 +46,7 @@ MAX_EPOCHS = 1000
 # A winner that clears the margin of all its machines scores 0.95 or more at that step.
 MARGIN_SLOPE = 3.0
 
+_MAX_MACHINES = MAX_MODEL_BYTES // (4 << SLOT_BITS) - 1
 _MIXER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 2**18
 _TEXTS_AT_ONCE = 128
@@ -146,19 +147,21 @@ class LanguageModel:
 def _examples(docs: DataFrame, rows_per_language: int) -> tuple[list[str], DataFrame]:
     """The labels, and the features of each one's first rows in a random order, with their `place` in it.
 
-    A first pass finds where each label's draw ends, so that only the texts up to there are shuffled.
+    Counting the draws by their logarithm shows where each label has enough. So only the few texts up to there are
+    shuffled, however many rows a label has.
     """
-    drawn = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), random_bits("languages", document_id()).alias("draw"), whole_text().alias("text")
-    )
-    drawn = drawn.where(F.col("text").rlike(r"\p{L}"))
-    firsts = top_per_group(drawn.drop("text"), ["lang"], [F.col("draw")], rows_per_language)
-    most = MAX_MODEL_BYTES // (4 << SLOT_BITS)
-    ends = firsts.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(most + 1)
+    labelled = docs.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
+    draw = uniform("languages", document_id(), "text").alias("draw")
+    drawn = labelled.select(F.col("lang").cast("string"), draw, whole_text().alias("text"))
+    level = F.ceil(4 * F.log2(F.col("draw") + 2.0**-53))
+    earlier = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    tallies = drawn.groupBy("lang", level.alias("level")).count().withColumn("earlier", earlier)
+    needed = tallies.where(F.col("earlier") < rows_per_language).groupBy("lang").agg(F.max("level"))
+    ends = needed.orderBy("lang").take(_MAX_MACHINES + 2)
     bounds = F.broadcast(literal_table(docs.sparkSession, ends, "lang string, last bigint"))
 
-    near = drawn.join(bounds, "lang").where(F.col("draw") <= F.col("last"))
-    chosen = top_per_group(near, ["lang"], [F.col("draw"), F.xxhash64("text")], rows_per_language)
+    near = drawn.join(bounds, "lang").where(level <= F.col("last")).distinct()
+    chosen = top_per_group(near, ["lang"], [F.col("draw")], rows_per_language)
     schema = "lang string, place int, slots array<bigint>, values array<float>"
     return [row.lang for row in ends], chosen.select("lang", "place", "text").mapInArrow(_sparse_examples, schema)
 
@@ -178,7 +181,7 @@ def train_language_model(
     for language in languages:
         families.setdefault(family_of.get(language, language), []).append(language)
     sizes = [len(families), *map(len, families.values())]
-    if sum(size * (size - 1) // 2 for size in sizes) * (4 << SLOT_BITS) >= MAX_MODEL_BYTES:
+    if sum(size * (size - 1) // 2 for size in sizes) > _MAX_MACHINES:
         raise ValueError("There are too many labels for one model; group more of them into families")
 
     sides = [
