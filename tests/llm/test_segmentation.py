@@ -27,10 +27,11 @@ def model(model_file):
 
 def best_scores(model, text, count):
     """Carries the best few scores of every prefix through the whole text."""
-    normalized, best = model.processor.normalize(text), [[0.0]]
+    library = model.processor
+    normalized, best = library.normalize(text), [[0.0]]
     for end in range(1, len(normalized) + 1):
-        parts = {start: normalized[start:end] for start in range(end)}
-        edges = {end - 1: model.unknown_score} | {s: model.pieces[p][1] for s, p in parts.items() if p in model.pieces}
+        parts = {start: library.piece_to_id(normalized[start:end]) for start in range(end)}
+        edges = {end - 1: model.unknown_score} | {s: library.get_score(id_) for s, id_ in parts.items() if id_}
         best.append(sorted((sum_ + score for s, score in edges.items() for sum_ in best[s]), reverse=True)[:count])
     return best[-1]
 

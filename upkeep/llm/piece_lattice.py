@@ -9,6 +9,7 @@ from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from sentencepiece import SentencePieceProcessor
 
 from upkeep.functions.arrays import vector
@@ -19,41 +20,37 @@ SPACE = "▁"
 # A character without a piece scores so much less than the worst piece, as in SentencePiece itself.
 UNKNOWN_PENALTY = 10.0
 
-# An edge has its start, its ids and its score. A lattice lists the edges that end at each position.
+# An edge has its length, its ids and its score. A lattice lists the edges that end at each position.
 Edge = tuple[int, tuple[int, ...], float]
 _BEST_PATH = pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("margin", pa.float64())])
 
 
-def forward_scores(lattice: list[list[Edge]]) -> tuple[list[float], list[Edge | None], list[float]]:
-    """Viterbi's pass. For each position: the best score up to it, the last edge taken, and its lead on any other."""
-    scores, taken, leads = [0.0], [None], [math.inf]
+def forward_scores(lattice: list[list[Edge]]) -> list[float]:
+    """Viterbi's pass: the score of the best path up to each position."""
+    scores = [0.0]
     for edges in lattice[1:]:
-        best, second, chosen = -math.inf, -math.inf, None
-        for edge in edges:
-            score = scores[edge[0]] + edge[2]
-            if score > best:
-                best, second, chosen = score, best, edge
-            elif score > second:
-                second = score
+        best = -math.inf
+        for length, _, score in edges:
+            if (score := score + scores[-length]) > best:
+                best = score
         scores.append(best)
-        taken.append(chosen)
-        leads.append(best - second)
-    return scores, taken, leads
+    return scores
 
 
-def best_paths(lattice: list[list[Edge]]) -> Iterator[tuple[float, list[Edge]]]:
-    """All paths, best first, each with what it loses against the best.
+def best_paths(lattice: list[list[Edge]]) -> Iterator[tuple[float, list[tuple[int, tuple[int, ...]]]]]:
+    """All paths, best first, each as what it loses against the best and its edges' starts and ids.
 
     A* grows paths backwards from the end. The forward score is exactly the best that the rest can add, so paths
     are completed in order. Of equally good ones the longest is grown first, which keeps ties from fanning out.
     """
-    forward, order = forward_scores(lattice)[0], count()
+    forward, order = forward_scores(lattice), count()
     agenda = [(0.0, len(lattice) - 1, next(order), None)]
     while agenda:
         loss, position, _, tail = heapq.heappop(agenda)
-        for edge in lattice[position]:
-            detour = forward[position] - (forward[edge[0]] + edge[2])
-            heapq.heappush(agenda, (loss + detour, edge[0], next(order), (edge, tail)))
+        for length, ids, score in lattice[position]:
+            start = position - length
+            detour = forward[position] - (score + forward[start])
+            heapq.heappush(agenda, (loss + detour, start, next(order), ((start, ids), tail)))
         if position == 0:
             path = []
             while tail:
@@ -67,7 +64,7 @@ class PieceModel:
 
     def __init__(self, model: bytes) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
-        self.pieces: dict[str, tuple[tuple[int], float]] = {}
+        self.pieces = Automaton()
         self.byte_ids: dict[int, int] = {}
         # No edge crosses a place between two characters whose bytes meet in no piece.
         self.separable = np.ones((256, 256), bool)
@@ -82,39 +79,42 @@ class PieceModel:
                 surfaces.append(processor.decode([id_]).encode())
             else:
                 surfaces.append(piece.replace(SPACE, " ").encode())
-                self.pieces[piece] = ((id_,), processor.get_score(id_))
+                self.pieces.add_word(piece, (len(piece), (id_,), processor.get_score(id_)))
                 for pair in pairwise(piece.encode()):
                     self.separable[pair] = False
-        self.prefixes = {piece[:length] for piece in self.pieces for length in range(1, len(piece))}
-        self.unknown_score = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
+        self.pieces.make_automaton()
+        self.characters = {piece for piece in self.pieces if len(piece) == 1}
+        self.unknown_score = min(score for *_, score in self.pieces.values()) - UNKNOWN_PENALTY
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.added_prefix = b" " if processor.normalize("a").startswith(SPACE) else b""
         self.memo = WordMemo(lambda words: pa.array(map(self._best_path, words), _BEST_PATH))
 
     def lattice(self, normalized: str) -> list[list[Edge]]:
-        pieces, prefixes, size = self.pieces, self.prefixes, len(normalized)
-        ending: list[list[Edge]] = [[] for _ in range(size + 1)]
-        for start, character in enumerate(normalized):
-            if character not in pieces:
-                spelt = tuple(self.byte_ids[byte] for byte in character.encode() if byte in self.byte_ids)
-                ending[start + 1].append((start, spelt or (self.processor.unk_id(),), self.unknown_score))
-            for end in range(start + 1, size + 1):
-                part = normalized[start:end]
-                if part in pieces:
-                    ending[end].append((start, *pieces[part]))
-                if part not in prefixes:
-                    break
+        ending: list[list[Edge]] = [[] for _ in range(len(normalized) + 1)]
+        for last, edge in self.pieces.iter(normalized):
+            ending[last + 1].append(edge)
+        if not self.characters.issuperset(normalized):
+            for end, character in enumerate(normalized, 1):
+                if character not in self.characters:
+                    spelt = tuple(self.byte_ids[byte] for byte in character.encode() if byte in self.byte_ids)
+                    ending[end].append((1, spelt or (self.processor.unk_id(),), self.unknown_score))
         return ending
 
     def _best_path(self, word: str) -> tuple[list[int], float, float]:
         """A word's best ids, their score, and its margin over the second-best path."""
-        scores, taken, leads = forward_scores(self.lattice(word))
-        ids, margin, position = [], math.inf, len(word)
+        lattice = self.lattice(word)
+        forward, ids, margin, position = forward_scores(lattice), [], math.inf, len(word)
         while position:
-            margin = min(margin, leads[position])
-            position, last, _ = taken[position]
-            ids += last[::-1]
-        return ids[::-1], scores[-1], margin
+            step = 0
+            for length, piece, score in lattice[position]:
+                detour = forward[position] - (score + forward[position - length])
+                if not (detour or step):
+                    step = length
+                    ids += piece[::-1]
+                elif detour < margin:
+                    margin = detour
+            position -= step
+        return ids[::-1], forward[-1], margin
 
     def segment(self, texts: list[str], n_best: int) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text, the scores and ids of its `n_best` best segmentations, or of all if there are fewer.
@@ -132,8 +132,8 @@ class PieceModel:
             open_words = sorted((first + np.argsort(margins[first:last], kind="stable")[: n_best - 1]).tolist())
             chained, word_at = [[]], []
             for word in open_words:
-                own, shift = self.lattice(words[word].as_py())[1:], len(word_at)
-                chained += [[(start + shift, piece, score) for start, piece, score in edges] for edges in own]
+                own = self.lattice(words[word].as_py())[1:]
+                chained += own
                 word_at += [word] * len(own)
             starts, ends = [first, *(word + 1 for word in open_words)], [*open_words, last]
             settled = [ids[borders[start] : borders[end]] for start, end in zip(starts, ends)]
@@ -141,7 +141,7 @@ class PieceModel:
             found, best_score = [], float(scores[first:last].sum())
             for loss, path in islice(best_paths(chained), n_best):
                 chosen = {word: [] for word in open_words}
-                for start, piece, _ in path:
+                for start, piece in path:
                     chosen[word_at[start]] += piece
                 parts = [part for pair in zip(chosen.values(), settled[1:]) for part in pair]
                 found.append((best_score - loss, np.concatenate([settled[0], *parts], dtype=np.int32)))
