@@ -22,6 +22,7 @@ from upkeep.llm.packing import assemble_sequences, pack_documents
 from upkeep.llm.token_counts import length_quantiles, truncated_totals
 from upkeep.llm.token_files import read_token_files, write_token_files
 from upkeep.llm.tokenizing import TextEncoder, vocabulary_file
+from upkeep.session import session_setting
 
 
 def encoded(encoder, texts):
@@ -137,3 +138,12 @@ def test_a_row_repeated_very_often_is_spread_over_shards_and_wide_ids_survive(sp
     assert max(shard.documents for shard in manifest) < 250
     found = tuples(read_token_files(spark, str(tmp_path)), "ids")
     assert len(found) == 608 and all(ids.endswith(b"\xff" * 4) for (ids,) in found)
+
+
+def test_a_task_goes_on_in_a_new_shard_when_one_is_full(spark, tmp_path):
+    docs = documents(spark, [(number, "one two") for number in range(400)])
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+        manifest = write_token_files(docs, vocabulary_file(BYTE_VOCABULARY), str(tmp_path), shard_bytes=1)
+    assert max(shard.documents for shard in manifest.collect()) <= 20
+    found = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert sorted(found.collect()) == [(number, 3 * number) for number in range(400)]

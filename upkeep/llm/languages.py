@@ -171,9 +171,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`; the machines are fitted side by side.
 
-    At most `rows_per_language` rows of each language are used, drawn from the whole table by a hash of their id.
-    A family's side of a machine takes as many, in equal parts from its languages. Too many labels for a model
-    that can be sent to the executors are an error.
+    At most `rows_per_language` distinct rows of each language are used, drawn by hash from the whole table. A
+    family's side of a machine takes as many, in equal parts from its languages. Too many labels for a model that
+    can be sent to the executors are an error.
     """
     languages, examples = _examples(docs, rows_per_language)
     family_of = {language: family for family, members in related.items() for language in members}
