@@ -26,7 +26,7 @@ from upkeep.operators.points import Points
 from upkeep.sources.outputs import OutputFolder
 
 # A task grows a branch on this many rows in less time than a pass over the table takes.
-LEAST_BRANCH_ROWS = 20_000
+LEAST_BRANCH_ROWS = 50_000
 
 
 def _best_splits(located: DataFrame, blocks_per_unit: int) -> list[Row]:
