@@ -10,13 +10,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec, TypeVar
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,10 +60,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/upkeep-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def store(
+    df: DataFrame, purpose: str, partition_by: str | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Compute `df` once, into a Parquet working table, of which later steps read only what they need."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
     return _running.note(df.sparkSession.read.schema(df.schema).parquet(path))
 
 
@@ -83,6 +86,20 @@ def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, lis
     return table, list(table.agg(*aggregates).first())
 
 
+def keep_alive(df: DataFrame, table: DataFrame) -> DataFrame:
+    """`df`, counted as a reader of a working table whose files its tasks open by themselves."""
+    # The optimizer removes this condition; `tidy` looks at the plan before it does.
+    return df.where(F.lit(True) | table.exists())
+
+
+def is_parquet_scan(df: DataFrame) -> bool:
+    """Whether `df` only projects and filters Parquet files, so that each row has the same place in every scan."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def _folders_read(df: DataFrame) -> set[str]:
     """The checkpoints and the folders of files that `df` reads, also in subqueries."""
 
