@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.arrays import ragged_column, vector
+from upkeep.llm.flags import flag_documents
 from upkeep.llm.golomb import decode, encode
 from upkeep.llm.survivors import keep_documents, mark_survivors, traceable_texts
 from upkeep.operators.joins import attach
 from upkeep.session import shuffle_width
-from upkeep.sources.workspace import store
+from upkeep.sources.workspace import materialize, store
 
 SPARE_BITS = 10
 ROWS_PER_SENDER = 2**21
@@ -118,7 +119,8 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame
     hashed = store(texts.withColumn("text", _normalized_text()).select("doc_id", "text_key", digest), "digests")
     suspects = find_suspects(hashed.select(_address(), F.xxhash64("text_sha256").alias("hash")), spare_bits)
 
-    suspected = attach(texts.select(_address(), "doc_id", "text"), suspects, ["address"])
+    flags = materialize(suspects.select(F.col("address").alias("key"), F.lit(True).alias("flag")))
+    suspected = flag_documents(texts, _address(), flags).where("flag").select("document.*")
     verified = suspected.groupBy(_normalized_text().alias("text")).agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )

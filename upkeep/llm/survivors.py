@@ -6,16 +6,15 @@ of its text, so ids may be null or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.llm.documents import document_id, whole_text
-from upkeep.operators.joins import attach, sized_join
+from upkeep.llm.flags import flag_documents
+from upkeep.operators.joins import attach
 from upkeep.operators.ordering import top_per_group
 from upkeep.sources.workspace import materialize_with, store
 
-_BYTES_PER_LOSS = 56
-
 
 def traceable_texts(docs: DataFrame) -> DataFrame:
     """Each document's `doc_id`, `text_key` and `text`."""
@@ -44,23 +43,26 @@ def mark_survivors(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return decided.withColumn("kept", leads & wins).drop("row", "winner")
 
 
+def _identity(doc_id: Column, text_key: Column) -> Column:
+    return F.concat_ws(":", doc_id, text_key)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` (`doc_id`, `text_key`, `kept`) lets stay.
 
     Of rows with the same id and text that were not all kept, one stays if any was. Only the identities that lose
-    a row are joined, so the texts are not shuffled while those are few enough to broadcast.
+    a row are brought to the documents, each flagged with whether one of its rows stays.
     """
-    outcomes = verdicts.groupBy(F.struct("doc_id", "text_key").alias("identity")).agg(
-        F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
+    outcomes = verdicts.groupBy("doc_id", "text_key").agg(
+        F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("flag")
     )
-    losses, (count, repeats) = materialize_with(
-        outcomes.where(~F.col("all_stay")).drop("all_stay"), F.count("*"), F.count_if("one_stays")
+    losing = outcomes.where(~F.col("all_stay"))
+    losses, (repeats,) = materialize_with(
+        losing.select(_identity(F.col("doc_id"), F.col("text_key")).alias("key"), "flag"), F.count_if("flag")
     )
-    identity = F.struct(document_id().alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    wrapped = docs.select(identity.alias("identity"), F.struct("*").alias("document"))
-    judged = sized_join(wrapped, losses, count * _BYTES_PER_LOSS, ["identity"], "left")
-    kept = judged.where(F.col("one_stays").isNull()).select("document")
+    judged = flag_documents(docs, _identity(document_id(), F.xxhash64("text")), losses)
+    kept = judged.where(F.col("flag").isNull()).select("document")
     if repeats:
-        first = top_per_group(judged.where("one_stays"), ["identity"], [F.xxhash64(F.to_json("document"))], 1)
+        first = top_per_group(judged.where("flag"), ["key"], [F.xxhash64(F.to_json("document"))], 1)
         kept = kept.union(first.select("document"))
     return kept.select("document.*")
