@@ -1,6 +1,9 @@
 """Licence recognition on notices and licence texts. The copyright holders are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import documents, in_order, prose, stored_rows, tuples
 from upkeep.llm import jobs
@@ -19,6 +22,31 @@ BSD = HEADING + BSD_PERMISSION + BSD_SOURCE + BSD_BINARY
 MIT_PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy, on these conditions: "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+GPL_OPENING = (
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"
+    "Everyone is permitted to copy and distribute verbatim copies of this license document. "
+)
+AGPL_MENTION = "You may combine it with a work licensed under the GNU Affero General Public License. "
+GPL_CLOSING = "You should also get your employer (if you work as a programmer) to sign a disclaimer. "
+
+# The whole licence texts that Debian and its relatives ship.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_TEXTS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 CASES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -51,6 +79,20 @@ CASES = {
     "This code is not licensed under the MIT License.": ([], "unknown"),
     "A student at MIT lost a driving licence.": ([], "unknown"),
     "Er kam mit dem Zug.": ([], "none"),
+    "Dieser Text steht unter der MIT-Lizenz.": (["MIT"], "permissive"),
+    "Lizenziert unter der Apache-Lizenz, Version 2.0.": (["Apache-2.0"], "permissive"),
+    "Dieser Text steht nicht unter der MIT-Lizenz.": ([], "unknown"),
+    "Ce texte est publié sous licence CC BY-SA 4.0.": (["CC-BY-SA-4.0"], "copyleft"),
+    "Ce texte n'est pas publié sous licence MIT.": ([], "unknown"),
+    "Publicado bajo la licencia GPL v3.": (["GPL-3.0-only"], "copyleft"),
+    "Alle Rechte vorbehalten.": (["All-Rights-Reserved"], "reserved"),
+    "Tous droits réservés.": (["All-Rights-Reserved"], "reserved"),
+    "Todos los derechos reservados.": (["All-Rights-Reserved"], "reserved"),
+    "The contents of this file are subject to the Mozilla Public License Version 1.1.": (["MPL-1.1"], "weak_copyleft"),
+    GPL_OPENING + AGPL_MENTION * 5000 + GPL_CLOSING: (["GPL-3.0-only"], "copyleft"),
+    GPL_OPENING + GPL_CLOSING + "Licensed under CC BY-ND 4.0.": (["CC-BY-ND-4.0", "GPL-3.0-only"], "restricted"),
+    GPL_OPENING + "Released under the MIT License.": (["GPL-3.0-only", "MIT"], "copyleft"),
+    GPL_OPENING + MIT_PERMISSION + MIT_NOTICE + GPL_CLOSING: (["GPL-3.0-only", "MIT"], "copyleft"),
     "All rights reserved. " * 20_000: (["All-Rights-Reserved"], "reserved"),
     f"{prose(3, 100_000)}\nReleased under the ISC license": (["ISC"], "permissive"),
 }
@@ -62,6 +104,13 @@ def test_rules_need_their_sentences_in_order(spark):
     assert found[0].sentence_ids == ["COPYRIGHT", "RESERVED", "BSD_PERMISSION", "BSD_SOURCE", "BSD_BINARY"]
 
 
+def test_a_whole_licence_text_gives_its_own_name_alone(spark):
+    if not (files := [name for name in SYSTEM_TEXTS if (SYSTEM_FOLDER / name).exists()]):
+        pytest.skip("This system ships no licence texts")
+    docs = documents(spark, list(enumerate((SYSTEM_FOLDER / name).read_text() for name in files)))
+    assert [row.licenses for row in scan_licenses(docs).sort("doc_id").collect()] == [[SYSTEM_TEXTS[x]] for x in files]
+
+
 def test_every_notice_in_a_corpus_is_found_and_nothing_else(spark, corpus_dir):
     notices = {
         "All rights reserved.": "All-Rights-Reserved",

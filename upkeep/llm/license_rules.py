@@ -28,11 +28,34 @@ LEGAL_STEMS = (
     "gpl",
     "ed under",
     "available under",
+    "lizenz",
+    "rechte vorbehalten",
+    "droits réservés",
+    "derechos reservados",
 )
 
+# The titles of the GNU licence texts, after the word "GNU".
+_GNU_TITLES = {
+    "GPL-1.0": "general public license version 1 february 1989",
+    "GPL-2.0": "general public license version 2 june 1991",
+    "GPL-3.0": "general public license version 3 29 june 2007",
+    "LGPL-2.0": "library general public license version 2 june 1991",
+    "LGPL-2.1": "lesser general public license version 2 1 february 1999",
+    "LGPL-3.0": "lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "affero general public license version 3 19 november 2007",
+    "GFDL-1.2": "free documentation license version 1 2 november 2002",
+    "GFDL-1.3": "free documentation license version 1 3 3 november 2008",
+}
+
+# "Under the licence" in German, French and Spanish.
+_UNDER_LICENSE = r"unter (?:der|einer) (?:\w+ ){0,6}lizenz|sous (?:la )?license|bajo (?:la |una )?licensia"
+
 # Sentences of well-known licence texts and notices. The first pattern found gives the identifier.
 SENTENCES = {
-    "DENIAL": r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under",
+    "DENIAL": (
+        r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under"
+        rf"|\b(?:nicht|pas|no) (?:\S+ ){{0,2}}(?:{_UNDER_LICENSE}|lizenziert unter)\b"
+    ),
     "MIT_PERMISSION": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"above copyright notice and this permission notice (?:\w+ ){0,4}shall be included in all copies",
     "ISC_PERMISSION": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or",
@@ -46,11 +69,14 @@ SENTENCES = {
     "UNLICENSE": r"free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": r"\b(?:(?:released|placed) in(?:to)?|dedicated to|this \w+ is in) the public domain",
     "APACHE_TITLE": r"^apache license version 2 0 january 2004",
-    "GPL_2_TITLE": r"^gnu general public license version 2 june 1991",
-    "GPL_3_TITLE": r"^gnu general public license version 3 29 june 2007",
+    "ARTISTIC_INTENT": r"intent of this document is to state the conditions under which a package may be copied",
+    "MPL-1.1_TITLE": r"^mozilla public license version 1 1$",
+    "MPL-1.1_CLOSING": r"use the text of this exhibit a rather than the text found in the original code",
+    **{f"{name}_TITLE": f"^gnu {title}" for name, title in _GNU_TITLES.items()},
+    "GNU_CLOSING": r"should also get your employer if you work as a programmer|nontrivial examples of program code",
     "VERBATIM": r"everyone is permitted to copy and distribute verbatim copies of this license document",
     "AS_IS": r"\bsoftware is provided (?:\w+ ){0,10}as is\b|\bwithout any warranty\b|\bon an as is basis\b",
-    "RESERVED": r"\ball rights reserved\b",
+    "RESERVED": r"\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|los derechos reservados)\b",
     "COPYRIGHT": r"\bcopyright (?:copyright |c )?[0-9]{4}\b",
 }
 
@@ -58,11 +84,12 @@ SENTENCES = {
 GRANT = (
     r"\b(?:licensed|licenses|released|distributed|published|provided|available|modify it|redistribute it) "
     r"(?:\w+ ){0,6}under\b|\b(?:subject to the terms of|governed by)\b|^license\b|\bspdx license identifier\b"
+    rf"|\b(?:modify this document under|this file are subject to|lizenziert unter|{_UNDER_LICENSE})\b"
 )
 
 # What may stand between a licence's name and its version, then the major and the minor number.
 VERSION = (
-    r"(?: (?:public )?license)?(?: as published by the free software foundation)?(?: either)?"
+    r"(?: (?:public )?license| lizenz)?(?: as published by the free software foundation)?(?: either)?"
     r"(?: version | ver | ?v ?| )([0-9])(?: ([0-9]))?\b"
 )
 LATER_VERSIONS = r"\bany later version\b|\bor later\b"
@@ -87,7 +114,7 @@ def _creative_commons(*terms: str) -> Name:
 
 
 NAMES = (
-    Name("MIT", "permissive", r"mit(?= license| or | and |$)", versioned=False),
+    Name("MIT", "permissive", r"mit(?= license| or | and |$)|der mit lizenz", versioned=False),
     Name("ISC", "permissive", r"isc(?= license| or | and |$)", versioned=False),
     Name("BSD-2-Clause", "permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd", versioned=False),
     Name("BSD-3-Clause", "permissive", r"bsd 3 clause|(?:3 clause|new|modified) bsd", versioned=False),
@@ -95,7 +122,7 @@ NAMES = (
     Name("Zlib", "permissive", r"zlib(?= license|$)", versioned=False),
     Name("Unlicense", "public_domain", r"unlicense", versioned=False),
     Name("CC0-1.0", "public_domain", r"cc0|creative commons zero", versioned=False),
-    Name("Apache", "permissive", r"apache(?= license| v?[0-9])"),
+    Name("Apache", "permissive", r"apache(?= license| lizenz| v?[0-9])"),
     Name("BSL", "permissive", r"boost software license|bsl(?= 1 0)"),
     Name("MPL", "weak_copyleft", r"mozilla public license|mpl"),
     Name("EPL", "weak_copyleft", r"eclipse public license|epl"),
@@ -108,11 +135,24 @@ NAMES = (
 
 
 class Rule(NamedTuple):
-    """Consecutive sentences that make a licence. A step may be `A|B`, and may end in `?` or `*`."""
+    """Consecutive sentences that make a licence. A step may be `A|B`, and may end in `?` or `*`.
+
+    A long licence mentions others and quotes a sample notice, which grant nothing. If its `closing` sentence
+    follows, with only those of `BODY` in between, they all belong to it.
+    """
 
     identifier: str
     category: str
     steps: str
+    closing: str = ""
+
+
+BODY = r"OTHER|UNKNOWN|COPYRIGHT|RESERVED|AS_IS|GRANTS:\S+"
+
+
+def _gnu_text(name: str) -> Rule:
+    category = next(each.category for each in NAMES if name.startswith(f"{each.identifier}-"))
+    return Rule(f"{name}-only", category, f"{name}_TITLE COPYRIGHT|OTHER* VERBATIM", "GNU_CLOSING")
 
 
 # Rules are tried in this order, and each uses up its sentences, so the longer form of a licence comes first.
@@ -129,8 +169,9 @@ RULES = (
     Rule("Zlib", "permissive", f"{_HEADING} AS_IS OTHER|UNKNOWN? ZLIB_PERMISSION"),
     Rule("BSL-1.0", "permissive", f"{_HEADING} BOOST_PERMISSION"),
     Rule("Apache-2.0", "permissive", "APACHE_TITLE"),
-    Rule("GPL-2.0-only", "copyleft", "GPL_2_TITLE COPYRIGHT|OTHER* VERBATIM"),
-    Rule("GPL-3.0-only", "copyleft", "GPL_3_TITLE COPYRIGHT|OTHER* VERBATIM"),
+    Rule("Artistic-1.0", "weak_copyleft", "ARTISTIC_INTENT"),
+    Rule("MPL-1.1", "weak_copyleft", "MPL-1.1_TITLE", "MPL-1.1_CLOSING"),
+    *map(_gnu_text, _GNU_TITLES),
     Rule("Unlicense", "public_domain", "UNLICENSE"),
     Rule("Public-Domain", "public_domain", "PUBLIC_DOMAIN"),
     Rule("All-Rights-Reserved", "reserved", "COPYRIGHT? RESERVED"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from upkeep.llm.documents import document_id, whole_text
 from upkeep.llm.expressions import let
 from upkeep.llm.license_rules import (
+    BODY,
     CATEGORIES,
     GRANT,
     LATER_VERSIONS,
@@ -76,15 +77,16 @@ def sentence_identifiers(text: Column) -> Column:
 
 def _rule_pattern(rule: Rule) -> str:
     steps = (re.fullmatch(r"(.*?)([?*]?)", step).groups() for step in rule.steps.split())
-    return "(?<= )" + "".join(f"(?:(?:{names}) ){'{0,16}' if repeat == '*' else repeat}" for names, repeat in steps)
+    opening = "".join(f"(?:(?:{names}) ){'{0,16}' if repeat == '*' else repeat}" for names, repeat in steps)
+    return f"(?<= ){opening}" + (f"(?:(?:(?:{BODY}) )*+{rule.closing} )?" if rule.closing else "")
 
 
 def matched_licenses(identifiers: Column) -> Column:
     """The sorted names of the licences that the rules find in a sequence of identifiers."""
-    granted = F.regexp_replace(identifiers, r"(?<= )(?:RESERVED )?GRANTS:", "=")
+    granted = F.regexp_replace(identifiers, r"(?<= )RESERVED (?=GRANTS:)", "")
     for rule in RULES:
         granted = F.regexp_replace(granted, _rule_pattern(rule), f"={rule.identifier} ")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(granted, F.lit(r"=(\S+)"))))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(granted, F.lit(r"(?:=|GRANTS:)(\S+)"))))
 
 
 def strictest_category(licenses: Column) -> Column:
