@@ -27,3 +27,17 @@ def ragged_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.List
 def matrix_column(rows: np.ndarray) -> pa.ListArray:
     """A matrix as a column with one list per row."""
     return ragged_column(rows.ravel(), np.full(len(rows), rows.shape[1]))
+
+
+def sorted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of 64-bit integers, none negative, in ascending order of the first and then of the second."""
+    low_bits = int(second.max(initial=0)).bit_length()
+    bits = low_bits + int(first.max(initial=0)).bit_length()
+    if bits > 63:
+        order = np.lexsort((second, first))
+        return first[order], second[order]
+    # NumPy sorts plain numbers several times faster than it finds their order.
+    packed = (first << low_bits | second).astype(np.uint32 if bits <= 32 else np.int64, copy=False)
+    packed.sort()
+    packed = packed.astype(np.int64, copy=False)
+    return packed >> low_bits, packed & (2**low_bits - 1)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from upkeep.functions.arrays import ragged_column, vector
+from upkeep.functions.arrays import ragged_column, sorted_pairs, vector
 
 TREES_SCHEMA = (
     "feature array<bigint>, threshold array<double>, left array<bigint>, weight array<double>, value array<double>"
@@ -145,7 +145,7 @@ def split_gain(left_weight: np.ndarray, right_weight: np.ndarray, mean_gap: np.n
 def grow(points: np.ndarray, root_sizes: Sequence[int], choose: Chooser, max_nodes: float = math.inf) -> Trees:
     """Grow one tree on each consecutive run of `root_sizes` points. No level is split beyond `max_nodes`."""
     members, sizes = np.arange(len(points)), np.asarray(root_sizes)
-    levels, nodes = [], 0
+    levels, nodes, values = [], 0, points.ravel()
     while len(sizes):
         feature, threshold, weight, value = choose(Level(len(levels), members, sizes, np.cumsum(sizes) - sizes))
         nodes += len(sizes)
@@ -153,8 +153,9 @@ def grow(points: np.ndarray, root_sizes: Sequence[int], choose: Chooser, max_nod
         levels.append((feature, np.where(is_split, threshold, np.inf), weight.astype(float), value))
         members, splitting = members[np.repeat(is_split, sizes)], np.flatnonzero(is_split)
         parent = np.repeat(np.arange(len(splitting)), sizes[splitting])
-        child = 2 * parent + (points[members, feature[splitting][parent]] > threshold[splitting][parent])
-        members, sizes = members[np.argsort(child, kind="stable")], np.bincount(child)
+        along = values.take(members * points.shape[1] + feature[splitting].take(parent))
+        child, members = sorted_pairs(2 * parent + (along > threshold[splitting].take(parent)), members)
+        sizes = np.bincount(child)
     feature, threshold, weight, value = map(np.concatenate, zip(*levels, strict=True))
     is_split = threshold < np.inf
     left = np.where(is_split, len(root_sizes) + 2 * (np.cumsum(is_split) - 1), np.arange(nodes))
