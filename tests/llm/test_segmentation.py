@@ -1,6 +1,7 @@
 """N-best segmentation against plain enumeration and against SentencePiece's own lattice search."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
@@ -36,8 +37,10 @@ def best_scores(model, text, count):
     return best[-1]
 
 
+@pytest.mark.parametrize("slack", [0, 256])
 @pytest.mark.parametrize("count", [1, 2, 4, 25])
-def test_the_search_finds_the_best_scores_of_whole_texts(model, count):
+def test_the_search_finds_the_best_scores_of_whole_texts(model, count, slack, monkeypatch):
+    monkeypatch.setattr("upkeep.llm.piece_lattice.AGENDA_SLACK", slack)
     draw = random.Random(count)
     fragments = ["the", " ", "  ", "ing", "a", "\n", "é", "漢", "🦩", "tion", "aaaa", ". "]
     texts = ["", " ", "a", "the the the the the the", prose(1, 25)]
@@ -57,6 +60,18 @@ def test_the_search_agrees_with_the_librarys_own(model, model_file):
         assert [score for score, _ in found] == [sum(map(library.get_score, ids.tolist())) for _, ids in found]
 
 
+def test_one_very_long_word_is_searched_in_little_memory(model):
+    word = "".join(random.Random(0).choices("acgt", k=30_000))
+    tracemalloc.start()
+    try:
+        (found,) = model.segment([word], 4)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [model.processor.decode(ids.tolist()) for _, ids in found] == [word] * 4
+    assert peak_bytes < 200 * len(word)
+
+
 def test_every_segmentation_decodes_to_its_text(spark, corpus_dir, model_file):
     found = jobs.n_best_segmentations(spark, corpus_dir).withColumn("text", decoded(spark, F.col("ids"), model_file))
     rows, scores = found.drop("ids").collect(), defaultdict(dict)

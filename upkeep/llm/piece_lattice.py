@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,16 @@ from upkeep.llm.words import WordMemo, cut_words, cuts_between
 SPACE = "▁"
 # A character without a piece scores so much less than the worst piece, as in SentencePiece itself.
 UNKNOWN_PENALTY = 10.0
+# The search's agenda is cleared of hopeless paths once it holds so many of them.
+AGENDA_SLACK = 256
 
 # An edge has its length, its ids and its score. A lattice lists the edges that end at each position.
 Edge = tuple[int, tuple[int, ...], float]
+Lattice = list[tuple[Edge, ...]]
 _BEST_PATH = pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("margin", pa.float64())])
 
 
-def forward_scores(lattice: list[list[Edge]]) -> list[float]:
+def forward_scores(lattice: Lattice) -> list[float]:
     """Viterbi's pass: the score of the best path up to each position."""
     scores = [0.0]
     for edges in lattice[1:]:
@@ -37,25 +40,30 @@ def forward_scores(lattice: list[list[Edge]]) -> list[float]:
     return scores
 
 
-def best_paths(lattice: list[list[Edge]]) -> Iterator[tuple[float, list[tuple[int, tuple[int, ...]]]]]:
-    """All paths, best first, each as what it loses against the best and its edges' starts and ids.
+def best_paths(lattice: Lattice, wanted: int) -> Iterator[tuple[float, list[Edge]]]:
+    """The `wanted` best paths, best first, each as what it loses against the best and its edges.
 
     A* grows paths backwards from the end. The forward score is exactly the best that the rest can add, so paths
     are completed in order. Of equally good ones the longest is grown first, which keeps ties from fanning out.
+    Every path on the agenda can be completed without further loss, so only its first `wanted` can matter.
     """
     forward, order = forward_scores(lattice), count()
     agenda = [(0.0, len(lattice) - 1, next(order), None)]
-    while agenda:
+    while agenda and wanted:
+        if len(agenda) > wanted + AGENDA_SLACK:
+            agenda = heapq.nsmallest(wanted, agenda)
         loss, position, _, tail = heapq.heappop(agenda)
-        for length, ids, score in lattice[position]:
+        for edge in lattice[position]:
+            length, _, score = edge
             start = position - length
             detour = forward[position] - (score + forward[start])
-            heapq.heappush(agenda, (loss + detour, start, next(order), ((start, ids), tail)))
+            heapq.heappush(agenda, (loss + detour, start, next(order), (edge, tail)))
         if position == 0:
             path = []
             while tail:
                 edge, tail = tail
                 path.append(edge)
+            wanted -= 1
             yield loss, path
 
 
@@ -69,7 +77,7 @@ class PieceModel:
         # No edge crosses a place between two characters whose bytes meet in no piece.
         self.separable = np.ones((256, 256), bool)
         self.separable[:, 0x80:0xC0] = False
-        surfaces = []
+        surfaces, edges = [], {}
         for id_ in range(processor.get_piece_size()):
             piece = processor.id_to_piece(id_)
             if processor.is_byte(id_):
@@ -79,25 +87,30 @@ class PieceModel:
                 surfaces.append(processor.decode([id_]).encode())
             else:
                 surfaces.append(piece.replace(SPACE, " ").encode())
-                self.pieces.add_word(piece, (len(piece), (id_,), processor.get_score(id_)))
+                edges[piece] = len(piece), (id_,), processor.get_score(id_)
                 for pair in pairwise(piece.encode()):
                     self.separable[pair] = False
+        for piece in edges:
+            suffixes = (piece[start:] for start in range(len(piece)))
+            self.pieces.add_word(piece, tuple(edges[suffix] for suffix in suffixes if suffix in edges))
         self.pieces.make_automaton()
-        self.characters = {piece for piece in self.pieces if len(piece) == 1}
-        self.unknown_score = min(score for *_, score in self.pieces.values()) - UNKNOWN_PENALTY
+        self.characters = {piece for piece in edges if len(piece) == 1}
+        self.unknown_score = min(score for *_, score in edges.values()) - UNKNOWN_PENALTY
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.added_prefix = b" " if processor.normalize("a").startswith(SPACE) else b""
         self.memo = WordMemo(lambda words: pa.array(map(self._best_path, words), _BEST_PATH))
 
-    def lattice(self, normalized: str) -> list[list[Edge]]:
-        ending: list[list[Edge]] = [[] for _ in range(len(normalized) + 1)]
-        for last, edge in self.pieces.iter(normalized):
-            ending[last + 1].append(edge)
+    def lattice(self, normalized: str) -> Lattice:
+        """The pieces that end at a position are the suffixes of the longest, so positions can share their edges."""
+        ending: Lattice = [()] * (len(normalized) + 1)
+        for last, edges in self.pieces.iter(normalized):
+            if len(edges) > len(ending[last + 1]):
+                ending[last + 1] = edges
         if not self.characters.issuperset(normalized):
             for end, character in enumerate(normalized, 1):
                 if character not in self.characters:
                     spelt = tuple(self.byte_ids[byte] for byte in character.encode() if byte in self.byte_ids)
-                    ending[end].append((1, spelt or (self.processor.unk_id(),), self.unknown_score))
+                    ending[end] += ((1, spelt or (self.processor.unk_id(),), self.unknown_score),)
         return ending
 
     def _best_path(self, word: str) -> tuple[list[int], float, float]:
@@ -130,7 +143,7 @@ class PieceModel:
 
         for first, last in pairwise(text_borders.tolist()):
             open_words = sorted((first + np.argsort(margins[first:last], kind="stable")[: n_best - 1]).tolist())
-            chained, word_at = [[]], []
+            chained, word_at = [()], []
             for word in open_words:
                 own = self.lattice(words[word].as_py())[1:]
                 chained += own
@@ -139,10 +152,11 @@ class PieceModel:
             settled = [ids[borders[start] : borders[end]] for start, end in zip(starts, ends)]
 
             found, best_score = [], float(scores[first:last].sum())
-            for loss, path in islice(best_paths(chained), n_best):
-                chosen = {word: [] for word in open_words}
-                for start, piece in path:
-                    chosen[word_at[start]] += piece
+            for loss, path in best_paths(chained, n_best):
+                chosen, position = {word: [] for word in open_words}, 0
+                for length, piece, _ in path:
+                    chosen[word_at[position]] += piece
+                    position += length
                 parts = [part for pair in zip(chosen.values(), settled[1:]) for part in pair]
                 found.append((best_score - loss, np.concatenate([settled[0], *parts], dtype=np.int32)))
             yield found
