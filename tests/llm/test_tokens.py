@@ -43,10 +43,34 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     assert encoded(encoder, [""]) == [[]] and encoded(encoder, ["a "]) == [brute_force.token_ids(name, "a ")]
 
 
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+def test_no_character_is_encoded_otherwise_beside_a_cut(name):
+    characters = (chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
+    texts = [f"{each}。{each}  \n7{each}'s 漢{each}" for each in characters]
+    whole = Tokenizer.from_file(vocabulary_file(name)).encode_batch_fast(texts, add_special_tokens=False)
+    assert encoded(TextEncoder(Path(vocabulary_file(name)).read_bytes()), texts) == [each.ids for each in whole]
+
+
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+@pytest.mark.parametrize("alphabet", ["0123456789,.'", "漢字文書、。，！？：；", "かなカナー、。", "ქართული "])
+def test_long_texts_without_latin_words_reach_the_tokenizer_in_short_parts(name, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=20_000))
+    encoder = TextEncoder(Path(vocabulary_file(name)).read_bytes())
+    assert encoded(encoder, [text]) == [brute_force.token_ids(name, text)]
+    assert max(map(len, encoder.memo.words.to_pylist())) < 200
+
+
+def test_an_added_token_is_never_cut():
+    tokenizer = Tokenizer.from_file(vocabulary_file(BYTE_VOCABULARY))
+    tokenizer.add_special_tokens(["終。", "<7>"])
+    text = "文終。字，<7>7>"
+    assert encoded(TextEncoder(tokenizer.to_str().encode()), [text]) == [tokenizer.encode(text).ids]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(vocabulary_file(BYTE_VOCABULARY)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    text = "first,second.\nthird"
+    text = "first,second.\nthird 1,2 漢。字"
     expected = Tokenizer.from_str(json.dumps(definition)).encode(text).ids
     assert encoded(TextEncoder(json.dumps(definition).encode()), [text]) == [expected]
 

@@ -34,6 +34,12 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+# Chinese and Japanese have no spaces to cut at. Their letters (hiragana, katakana, ideographs) and their punctuation.
+_UNSPACED_LETTERS = np.r_[0x3041:0x3097, 0x30A1:0x30FB, 0x4E00:0x9FA6]
+_CLAUSE_MARKS = "、。，！？：；"
+# The first two bytes of every white space character that has three.
+_WIDE_SPACE_OPENINGS = (0xE19A, 0xE280, 0xE281, 0xE380)
+
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
@@ -60,21 +66,37 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 
 def _separable_bytes(definition: dict) -> np.ndarray:
-    """Between which two bytes a text may be cut: where white space begins, and between a letter and punctuation."""
+    """Between which two bytes a text may be cut: where white space begins, and from a letter or digit to a mark."""
     separable = np.zeros((256, 256), bool)
     if _encodes_words_apart(definition):
         separable[ord("!") :, list(string.whitespace.encode())] = True
-        separable[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        letters_and_digits = (string.ascii_letters + string.digits).encode()
+        separable[np.ix_(list(letters_and_digits), list(string.punctuation.encode()))] = True
         for token in definition["added_tokens"]:
             spelling = list(token["content"].encode())
             separable[spelling[:-1], spelling[1:]] = False
     return separable
 
 
+def _separable_marks(definition: dict) -> list[int]:
+    """The code points of the clause marks before which a text may be cut."""
+    spelt = "".join(token["content"] for token in definition["added_tokens"])
+    return [ord(mark) for mark in _CLAUSE_MARKS if mark not in spelt] if _encodes_words_apart(definition) else []
+
+
+def _clause_cuts(data: np.ndarray, marks: list[int]) -> np.ndarray:
+    """The positions in UTF-8 bytes at which one of `marks` follows a letter of a script without spaces."""
+    starts = np.flatnonzero((data & 0xF0) == 0xE0)
+    high, middle, low = (data[starts + place].astype(np.uint16) for place in range(3))
+    codes = (high & 0x0F) << 12 | (middle & 0x3F) << 6 | (low & 0x3F)
+    return starts[1:][(np.diff(starts) == 3) & np.isin(codes[:-1], _UNSPACED_LETTERS) & np.isin(codes[1:], marks)]
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, but asks it once per distinct word.
 
-    That is several times faster on prose. A tokenizer whose steps might look across words gets whole texts.
+    That is several times faster on prose, and it spares memory, of which the library takes hundreds of bytes per
+    byte that it is given at once. A tokenizer whose steps might look across words gets whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -83,7 +105,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.separable = _separable_bytes(json.loads(definition))
+        parsed = json.loads(definition)
+        self.separable, self.marks = _separable_bytes(parsed), _separable_marks(parsed)
         self.memo = WordMemo(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
@@ -92,9 +115,10 @@ class TextEncoder:
 
     def _find_cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = cuts_between(data, self.separable)
-        # White space beyond ASCII begins with one of these bytes, and a run of white space must stay whole.
-        after_wide_space = (data[cuts - 2] == 0xC2) | np.isin(data[cuts - 3], (0xE1, 0xE2, 0xE3))
-        return cuts[~after_wide_space]
+        # A run of white space must stay whole, also where it begins beyond ASCII.
+        third_last, second_last = (data.take(cuts - back, mode="clip").astype(np.uint16) for back in (3, 2))
+        after_wide_space = (second_last == 0xC2) | np.isin(third_last << 8 | second_last, _WIDE_SPACE_OPENINGS)
+        return np.concatenate([cuts[~after_wide_space], _clause_cuts(data, self.marks)])
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if one is given, and the borders between the texts."""
