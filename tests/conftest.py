@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 
