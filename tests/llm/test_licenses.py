@@ -124,3 +124,25 @@ def test_every_notice_in_a_corpus_is_found_and_nothing_else(spark, corpus_dir):
         for doc_id, text in stored_rows(corpus_dir)
     ]
     assert tuples(jobs.license_scan(spark, corpus_dir), "doc_id", "licenses") == in_order(expected)
+
+
+def test_a_notice_is_found_however_it_is_spaced_and_without_other_legal_words(spark):
+    cases = {
+        "All rights\nreserved.": "reserved",
+        "All rights  reserved.": "reserved",
+        "All rights\N{NO-BREAK SPACE}reserved.": "reserved",
+        "Alle Rechte\nvorbehalten": "reserved",
+        " * Tous droits\n * réservés": "reserved",
+        "Todos los derechos\treservados": "reserved",
+        "It is dedicated to the public\ndomain.": "public_domain",
+        "Released\nunder MIT": "permissive",
+        "You may modify it under Apache 2.0": "permissive",
+        "Use is governed by the MPL 2.0": "weak_copyleft",
+        "It is subject to the terms of the EPL": "weak_copyleft",
+        'The software is provided "as is".': "unknown",
+        BSD_ADVERTISING: "unknown",
+        BSD_ENDORSEMENT: "unknown",
+        "The public reserved a domain and asked for rights.": "none",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases)))).sort("doc_id").collect()
+    assert dict(zip(cases, (row.category for row in found), strict=True)) == cases

@@ -11,7 +11,7 @@ from typing import NamedTuple
 # From the fewest conditions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "reserved")
 
-# Only texts with one of these stems are split into sentences.
+# A sentence with one of these stems sounds legal, even if no pattern knows it.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -34,6 +34,24 @@ LEGAL_STEMS = (
     "derechos reservados",
 )
 
+# A text is split into sentences if it holds all words of one of these cues, wherever and however spaced. Whatever
+# `SENTENCES` or `GRANT` can match must hold a cue, so a new pattern without a legal stem needs one here.
+CUES = (
+    *LEGAL_STEMS,
+    "advertising materials mentioning",
+    "endorse promote products",
+    "intent package copied",
+    "exhibit original code",
+    "employer programmer",
+    "nontrivial examples",
+    "software provided",
+    "basis as is",
+    "modify under",
+    "subject terms",
+    "subject file",
+    "governed by",
+)
+
 # The titles of the GNU licence texts, after the word "GNU".
 _GNU_TITLES = {
     "GPL-1.0": "general public license version 1 february 1989",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from upkeep.llm.expressions import let
 from upkeep.llm.license_rules import (
     BODY,
     CATEGORIES,
+    CUES,
     GRANT,
     LATER_VERSIONS,
     LEGAL_STEMS,
@@ -34,8 +35,12 @@ _OWN_LINE = r"(?m)^[^\w\n©]*+(?:copyright\W{1,4}(?:c\W{1,4})?[0-9]|©|spdx-lice
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)\s+|:(?<=conditions:)|\n[^\w\n]*+\n"
 
 
-def _sounds_legal(lower_case: Column) -> Column:
-    return reduce(or_, (lower_case.contains(stem) for stem in LEGAL_STEMS))
+def _sounds_legal(sentence: Column) -> Column:
+    return reduce(or_, (sentence.contains(stem) for stem in LEGAL_STEMS))
+
+
+def _holds_cue(lower_case: Column) -> Column:
+    return reduce(or_, (reduce(and_, map(lower_case.contains, cue.split())) for cue in CUES))
 
 
 def _sentences(lower_case: Column) -> Column:
@@ -70,7 +75,7 @@ def sentence_identifiers(text: Column) -> Column:
     def identify(lower_case: Column) -> Column:
         joined = F.array_join(F.transform(_sentences(lower_case), _identifier), " ")
         spaced = F.regexp_replace(F.concat(F.lit(" "), joined, F.lit(" ")), "(?:OTHER )++", "OTHER ")
-        return F.when(_sounds_legal(lower_case), spaced).otherwise(" ")
+        return F.when(_holds_cue(lower_case), spaced).otherwise(" ")
 
     return let(F.lower(text), identify)
 
