@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, prose, stored_rows
@@ -66,3 +67,30 @@ def test_the_filter_drops_junk_by_its_text_and_keeps_repeated_clean_rows(spark):
 def test_one_wrong_label_does_not_condemn_a_clean_corpus(spark):
     docs = documents(spark, [(number, prose(number)) for number in range(5)])
     assert drop_low_quality(docs, literal_table(spark, [(2, 0)], LABELS)).count() == 5
+
+
+def test_one_extreme_document_among_very_many_clean_ones_is_rejected(spark):
+    # Deliberately corrupted for the test.
+    clean, junk = prose(1, 20), prose(1, 20).replace(" ", "######## ")
+    docs = spark.range(100_001).toDF("doc_id").withColumn("text", F.when(F.col("doc_id") == 7, junk).otherwise(clean))
+    verdicts = judge_quality(docs, literal_table(spark, [(1, 1), (2, 1), (7, 0)], LABELS))
+    assert [row.doc_id for row in verdicts.where("NOT kept").collect()] == [7]
+
+
+def test_extreme_rows_do_not_hide_milder_ones_among_the_plain():
+    rows = np.concatenate([np.zeros(5000), 10.0 ** np.arange(12)])[:, None]
+    scores = IsolationTrees.grow(rows, 20, 256, seed=1).score(rows)
+    assert scores[5000:].min() > scores[0]
+
+
+def test_a_partitioned_table_of_counts_gives_the_trees_of_its_rows(spark):
+    points, counts = np.random.default_rng(0).normal(size=(20, 3)), np.arange(1, 21) ** 2
+    table = spark.createDataFrame(zip(points.tolist(), counts.tolist()), "features array<double>, count bigint")
+    spread, whole = (IsolationTrees.grow(rows, 5, 256, seed=1) for rows in (table, points.repeat(counts, axis=0)))
+    assert all(map(np.array_equal, spread.trees, whole.trees))
+
+
+def test_a_frequent_kind_of_outlier_scores_as_high_when_its_rows_vary():
+    plain, varied = np.zeros((5000, 1)), np.random.default_rng(0).normal(100, 1, (150, 1))
+    scores = IsolationTrees.grow(np.vstack([plain, varied]), 100, 256, seed=1).score(varied)
+    assert scores.min() > UNCALIBRATED_THRESHOLD

@@ -1,64 +1,109 @@
-"""Isolation trees (Liu, Ting and Zhou 2008) as complete binary trees, which score a batch level by level."""
+"""Isolation trees (Liu, Ting and Zhou 2008), grown level by level from the ranges and counts of all rows.
+
+A tree grown on a draw cannot split on a feature that varies only in rare rows. So nothing is drawn here. Instead a
+row counts as isolated once its node holds at most one in `resolution` of all rows, which keeps the scores on the
+scale of trees with that many rows and leaves fewer than that many nodes to split per tree and level.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from upkeep.functions.arrays import matrix, vector
+from upkeep.functions.trees import Trees, separating
 
 # The score of a row that takes just the usual number of splits.
 USUAL_SCORE = 0.5
 
+_RANGES = "node bigint, feature bigint, rows bigint, low double, high double"
+
 
-def expected_depth(rows: int) -> float:
+def expected_depth(rows: np.ndarray | float) -> np.ndarray:
     """The mean number of random splits that isolate one of so many rows."""
-    if rows <= 2:
-        return float(max(rows - 1, 0))
-    return 2 * (np.log(rows - 1) + np.euler_gamma - (rows - 1) / rows)
+    others = np.maximum(rows - 1, 1)
+    return np.where(rows <= 2, np.maximum(rows - 1, 0), 2 * (np.log(others) + np.euler_gamma - others / (others + 1)))
+
+
+def _ranges(trees: Trees, first: int, points: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """For each feature and each leaf from node `first` on: the `rows` there, and their `low` and `high` value."""
+    leaves = trees.descend(points, trees.roots[:, None]).ravel()
+    visits = np.flatnonzero(leaves >= first)
+    visits = visits[np.argsort(leaves[visits])]
+    nodes, starts = np.unique(leaves[visits], return_index=True)
+    members, width = visits % len(points), points.shape[1]
+    values = points.T.take(members, axis=1)
+    return pa.record_batch(
+        {
+            "node": np.repeat(nodes, width),
+            "feature": np.tile(np.arange(width), len(nodes)),
+            "rows": np.repeat(np.add.reduceat(counts[members], starts), width),
+            "low": np.minimum.reduceat(values, starts, axis=1).T.ravel(),
+            "high": np.maximum.reduceat(values, starts, axis=1).T.ravel(),
+        }
+    )
+
+
+def _ranges_of_all(rows: DataFrame | np.ndarray, trees: Trees, first: int) -> pa.Table | pa.RecordBatch:
+    if isinstance(rows, np.ndarray):
+        return _ranges(trees, first, rows, np.ones(len(rows), np.int64))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _ranges(trees, first, matrix(batch["features"]), vector(batch["count"]))
+
+    merged = rows.mapInArrow(measure, _RANGES).groupBy("node", "feature").agg(
+        F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    return merged.toArrow().sort_by([("node", "ascending"), ("feature", "ascending")])
 
 
 @dataclass(frozen=True)
 class IsolationTrees:
-    """Arrays with one row per tree. Node 1 is the root, and node n has the children 2n and 2n + 1.
+    """Trees in which a leaf's value is the path length of the rows that end there."""
 
-    Below a node that is not split, the infinite cuts send every row to the left, down to the last level.
-    """
-
-    features: np.ndarray
-    cuts: np.ndarray
-    path_lengths: np.ndarray
+    trees: Trees
     usual_length: float
 
     @classmethod
-    def grow(cls, pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> IsolationTrees:
-        """Grow each tree on its own draw from the rows of `pool`."""
-        random, size = np.random.default_rng(seed), min(rows_per_tree, len(pool))
-        height = max(size - 1, 0).bit_length()
-        shape = (trees, 2**height)
-        features, cuts, path_lengths = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
-        for tree in range(trees):
-            pending = [(1, 0, pool[random.choice(len(pool), size, replace=False)])]
-            while pending:
-                node, depth, rows = pending.pop()
-                varying = np.flatnonzero((rows != rows[:1]).any(axis=0))
-                if depth == height or not len(varying):
-                    path_lengths[tree, (node << (height - depth)) - 2**height] = depth + expected_depth(len(rows))
-                    continue
-                features[tree, node] = feature = varying[random.integers(len(varying))]
-                cuts[tree, node] = cut = random.uniform(rows[:, feature].min(), rows[:, feature].max())
-                right = rows[:, feature] > cut
-                pending += [(2 * node, depth + 1, rows[~right]), (2 * node + 1, depth + 1, rows[right])]
-        return cls(features, cuts, path_lengths, expected_depth(size))
+    def grow(cls, rows: DataFrame | np.ndarray, trees: int, resolution: int, seed: int) -> IsolationTrees:
+        """Grow every tree on all `rows`: a matrix, or a table of `features` and their `count`, read once per level.
+
+        The depth has no limit, so a few extreme rows cannot use up the splits that would set others apart. Once
+        a group is set apart sooner than usual, splits within it can only shorten its rows' paths: otherwise a
+        frequent kind of outlier would look ordinary just because its own rows are hard to tell apart.
+        """
+        random, grown = np.random.default_rng(seed), Trees.unsplit(trees)
+        first, depth, total, usual, longest = 0, 0, 0, 0.0, np.inf
+        while first < len(grown.left) and len(found := _ranges_of_all(rows, grown, first)):
+            nodes = np.arange(first, len(grown.left))
+            counts, low, high = (vector(found[name]).reshape(len(nodes), -1) for name in ("rows", "low", "high"))
+            total = total or int(counts[0, 0])
+            usual = float(expected_depth(min(resolution, total)))
+            weight = counts[:, 0] * min(resolution, total) / total
+            feature = np.where(low < high, random.random(low.shape), -1).argmax(axis=1)
+            low, high = low[nodes - first, feature], high[nodes - first, feature]
+            cut = np.where(weight > 1, separating(random.uniform(low, high), low, high), np.inf)
+
+            split, end = cut < np.inf, len(grown.left)
+            left = np.where(split, end + 2 * (np.cumsum(split) - 1), nodes)
+            length = np.minimum(depth + expected_depth(weight), longest)
+            longest = np.where((depth > 0) & (length < usual), length, np.inf)[split].repeat(2)
+            level = Trees(feature, cut, left, weight, length)
+            children = Trees.unsplit(2 * split.sum())
+            parts = (array[:first] for array in grown), level, children._replace(left=children.left + end)
+            grown, first, depth = Trees(*map(np.concatenate, zip(*parts, strict=True))), end, depth + 1
+        return cls(grown, usual)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1: above a half where fewer splits than usual isolate a row."""
-        if not self.usual_length:
+        if not self.usual_length or not len(rows):
             return np.full(len(rows), USUAL_SCORE)
-        trees, leaves = self.cuts.shape
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for features, cuts, path_lengths in zip(self.features, self.cuts, self.path_lengths):
-            nodes = np.ones(len(rows), np.int64)
-            for _ in range(leaves.bit_length() - 1):
-                nodes = 2 * nodes + (rows[every, features[nodes]] > cuts[nodes])
-            total += path_lengths[nodes - leaves]
-        return 2 ** (-total / trees / self.usual_length)
+        distinct, places = np.unique(rows, axis=0, return_inverse=True)
+        lengths = self.trees.value[self.trees.descend(distinct, self.trees.roots[:, None])]
+        return (2 ** (-sum(lengths) / len(lengths) / self.usual_length))[places.ravel()]

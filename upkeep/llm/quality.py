@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.arrays import matrix
-from upkeep.functions.draws import SEED, uniform
+from upkeep.functions.draws import SEED
 from upkeep.llm.documents import document_id
 from upkeep.llm.isolation import USUAL_SCORE, IsolationTrees
 from upkeep.llm.survivors import keep_documents
@@ -19,7 +19,8 @@ from upkeep.sources.workspace import store
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 TREES = 100
-ROWS_PER_TREE = 256
+# A document is isolated once its node holds at most one in so many of all documents.
+RESOLUTION = 256
 UNCALIBRATED_THRESHOLD = 0.7
 # Shares are taken as if each text had so many more plain words, lest a short one look odd by chance.
 PRIOR_WORDS = 20
@@ -38,6 +39,7 @@ ALLOWANCES = {
 }
 
 _SCORE_DIGITS = 4
+_VECTORS_PER_TASK = 10_000
 
 
 def fails_base_rules() -> Column:
@@ -61,13 +63,13 @@ def rule_features() -> Column:
     return F.array(*(F.greatest(measured[rule] - allowed, F.lit(0.0)) for rule, allowed in ALLOWANCES.items()))
 
 
-def grow_forest(statistics: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE) -> IsolationTrees:
-    """Grow the trees on draws from a pool of at most `trees * rows_per_tree` rows, chosen by hash from all."""
-    size = trees * rows_per_tree
-    drawn = statistics.select(uniform("quality", "doc_id", "text_key").alias("draw"), rule_features().alias("features"))
-    near = drawn.where(F.col("draw") * statistics.count() < 2 * size).distinct()
-    pool = near.orderBy("draw", "features").limit(size).toArrow()
-    return IsolationTrees.grow(matrix(pool["features"]), trees, rows_per_tree, SEED)
+def grow_forest(statistics: DataFrame, trees: int = TREES, resolution: int = RESOLUTION) -> IsolationTrees:
+    """Grow the trees on all rows. Those with equal features, as all plain prose has, are counted and read as one."""
+    counted = store(statistics.groupBy(rule_features().alias("features")).count(), "features")
+    # Every task reports on every node of a level, so it should have many more rows than a tree has nodes.
+    tasks = counted.count() // _VECTORS_PER_TASK + 1
+    packed = store(counted.repartition(tasks), "packed-features").coalesce(tasks)
+    return IsolationTrees.grow(packed, trees, resolution, SEED)
 
 
 def anomaly_score(forest: IsolationTrees) -> Column:
@@ -99,20 +101,18 @@ def calibrate_threshold(scored: DataFrame, labels: DataFrame) -> float:
     return float(scores[rejected - 1 : rejected + 1].mean())
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = TREES, resolution: int = RESOLUTION) -> DataFrame:
     """Each document's `text_statistics`, `base_failed`, `anomaly_score`, the `threshold`, and whether it is `kept`.
 
     A document fails the base rules with under ten words, as a null or empty text has, or with over a fifth of
-    its words in repeated passages. The forest learns from the other documents, each tree from `rows_per_tree` of
-    them, and rejects those that score above the threshold that `labels` (`doc_id`, `quality` 0 or 1) calibrate.
+    its words in repeated passages. Every tree of the forest learns from all the other documents, and the forest
+    rejects those that score above the threshold that `labels` (`doc_id`, `quality` 0 or 1) calibrate.
     A score at the threshold is kept, and no labels can turn the filter against ordinary documents that exceed no
     allowance. Equal texts get equal verdicts.
     """
     statistics = store(text_statistics(docs).withColumn("base_failed", fails_base_rules()), "statistics")
     passed = ~F.col("base_failed")
-    forest = grow_forest(statistics.where(passed), trees, rows_per_tree)
+    forest = grow_forest(statistics.where(passed), trees, resolution)
     scored = store(statistics.withColumn("anomaly_score", anomaly_score(forest)), "scores")
     plain_score = forest.score(np.zeros((1, len(ALLOWANCES)))).round(_SCORE_DIGITS).item()
     threshold = max(calibrate_threshold(scored.where(passed), labels), min(plain_score, USUAL_SCORE))
