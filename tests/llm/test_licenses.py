@@ -146,3 +146,20 @@ def test_a_notice_is_found_however_it_is_spaced_and_without_other_legal_words(sp
     }
     found = scan_licenses(documents(spark, list(enumerate(cases)))).sort("doc_id").collect()
     assert dict(zip(cases, (row.category for row in found), strict=True)) == cases
+
+
+def test_a_heading_may_name_any_number_of_holders(spark):
+    cases = []
+    for holders in (1, 9, 5000):
+        lines = "Copyright (c) 2020 Example Works\nMain Street\n\n" * holders
+        cases += [
+            (HEADING * holders + BSD_PERMISSION + BSD_SOURCE + BSD_BINARY, ["BSD-2-Clause"]),
+            (HEADING * holders + MIT_PERMISSION + MIT_NOTICE, ["MIT"]),
+            (HEADING * holders + "Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+            (GPL_OPENING.replace("\n\n", f"\n\n{lines}"), ["GPL-3.0-only"]),
+            (HEADING * holders + "Other work follows. " + MIT_PERMISSION + MIT_NOTICE, ["All-Rights-Reserved", "MIT"]),
+        ]
+    texts, licenses = zip(*cases, strict=True)
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
+    assert [row.licenses for row in found] == list(licenses)
+    assert found[-1].sentence_ids.count("RESERVED") == 5000

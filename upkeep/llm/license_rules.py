@@ -155,6 +155,8 @@ NAMES = (
 class Rule(NamedTuple):
     """Consecutive sentences that make a licence. A step may be `A|B`, and may end in `?` or `*`.
 
+    A step with `*` takes the whole run of its sentences, however long, and leaves none to the next step.
+
     A long licence mentions others and quotes a sample notice, which grant nothing. If its `closing` sentence
     follows, with only those of `BODY` in between, they all belong to it.
     """

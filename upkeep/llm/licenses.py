@@ -82,13 +82,19 @@ def sentence_identifiers(text: Column) -> Column:
 
 def _rule_pattern(rule: Rule) -> str:
     steps = (re.fullmatch(r"(.*?)([?*]?)", step).groups() for step in rule.steps.split())
-    opening = "".join(f"(?:(?:{names}) ){'{0,16}' if repeat == '*' else repeat}" for names, repeat in steps)
+    opening = "".join(f"(?:(?:{names}) ){'*+' if repeat == '*' else repeat}" for names, repeat in steps)
     return f"(?<= ){opening}" + (f"(?:(?:(?:{BODY}) )*+{rule.closing} )?" if rule.closing else "")
 
 
+def _short_headings(identifiers: Column) -> Column:
+    """Any number of copyright lines and reservations as two at most, so that no rule scans a long run repeatedly."""
+    holders = F.regexp_replace(identifiers, "(?<= )(?:COPYRIGHT )++", "COPYRIGHT ")
+    return F.regexp_replace(holders, "(?<= )(?:COPYRIGHT RESERVED |RESERVED )++", "RESERVED ")
+
+
 def matched_licenses(identifiers: Column) -> Column:
     """The sorted names of the licences that the rules find in a sequence of identifiers."""
-    granted = F.regexp_replace(identifiers, r"(?<= )RESERVED (?=GRANTS:)", "")
+    granted = F.regexp_replace(_short_headings(identifiers), r"(?<= )RESERVED (?=GRANTS:)", "")
     for rule in RULES:
         granted = F.regexp_replace(granted, _rule_pattern(rule), f"={rule.identifier} ")
     return F.sort_array(F.array_distinct(F.regexp_extract_all(granted, F.lit(r"(?:=|GRANTS:)(\S+)"))))
