@@ -154,8 +154,15 @@ RECOGNIZERS = (
 REQUIRED_KINDS = tuple(recognizer.kind for recognizer in RECOGNIZERS if recognizer.required)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    context = F.lower(F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))))
+def _part(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a text in UTF-32, where it is found at once. In UTF-8 it can only be found from the beginning."""
+    marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
+
+
+def _score(recognizer: Recognizer, wide: Column, start: Column, end: Column) -> Column:
+    before = _part(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    context = F.lower(F.concat_ws(" ", before, _part(wide, end, end + CONTEXT_CHARS)))
     supported, opposed = (
         context.rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}}|\.\p{{L}})").cast("int")
         for words in (recognizer.supporting, recognizer.opposing)
@@ -166,17 +173,20 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """One kind's spans. Their offsets are running sums over the matches and the gaps between them."""
 
-    def locate(matches: Column, gaps: Column) -> Column:
+    def locate(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            score = _score(recognizer, gaps[i], gaps[i + 1])
             start, kind, required = end - F.length(matches[i]), F.lit(recognizer.kind), F.lit(recognizer.required)
+            score = _score(recognizer, wide, start, end)
             return F.when(recognizer.confirms(matches[i]), F.struct(start, F.lit(rank), end, kind, score, required))
 
         ends = running(F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match)), lambda a, b: a + b)
         return F.filter(F.transform(ends, span), lambda each: each.isNotNull())
 
     def search(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
+        def with_gaps(gaps: Column) -> Column:
+            return let(F.encode(text, "UTF-32"), lambda wide: locate(matches, gaps, wide))
+
+        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), with_gaps))
 
     found = F.when(text.rlike(recognizer.hint), let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), search))
     return F.coalesce(found.cast(_SPANS), F.array().cast(_SPANS))
@@ -218,17 +228,12 @@ def find_personal_data(
 def masked(text: Column, spans: Column) -> Column:
     """`text` with a tag like [EMAIL] for each span. Spans that overlap share the tag of the first."""
 
-    # A part of a UTF-8 string can only be found from its beginning. In UTF-32 it is found at once.
     def rebuild(wide: Column, reach: Column) -> Column:
-        def part(start: Column, end: Column) -> Column:
-            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
-
         def up_to(span: Column, i: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= reach[i], F.concat(part(reach[i], span.start), tag))
+            return F.when(span.start >= reach[i], F.concat(_part(wide, reach[i], span.start), tag))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), part(reach[F.size(spans)], F.length(text)))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), _part(wide, reach[F.size(spans)], F.length(text)))
 
     rebuilt = let(F.encode(text, "UTF-32"), lambda wide: let(_reaches(spans), lambda reach: rebuild(wide, reach)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
