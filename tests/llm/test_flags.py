@@ -14,9 +14,8 @@ FLAGS = {doc_id: doc_id % 2 == 0 for doc_id in range(0, 300, 3)}
 
 
 @pytest.fixture
-def stored(spark, tmp_path, monkeypatch):
-    """Three files of many blocks, with nulls, repeated rows and columns named like the working ones."""
-    monkeypatch.setattr("upkeep.llm.flags.BLOCK_ROWS", 16)
+def stored(spark, tmp_path):
+    """Three files with nulls, repeated rows and columns named like the working ones."""
     path = str(tmp_path / "with space")
     spark.createDataFrame(ROWS, SCHEMA).repartition(3).write.parquet(path)
     return spark.read.parquet(path)
@@ -45,15 +44,15 @@ def test_few_flags_are_broadcast(stored):
     assert found(result) == expected(ROWS) and not shuffles(result)
 
 
-def test_many_flags_are_fetched_however_the_files_are_split(spark, stored, no_broadcasts):
+def test_many_flags_are_joined_however_the_files_are_split(spark, stored, no_broadcasts):
     result = flagged(stored.where("text is not null"))
     with session_setting(spark, "spark.sql.files.maxPartitionNum", "1"):
         assert found(result) == expected(row for row in ROWS if row[1])
-    assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
+    assert shuffles(result) and "EvalPython" not in result._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("flags", [{}, {7: True}])
-def test_blocks_without_flags(stored, no_broadcasts, flags):
+def test_documents_without_flags(stored, no_broadcasts, flags):
     assert found(flagged(stored, flags)) == expected(ROWS, flags)
 
 
@@ -61,13 +60,7 @@ def test_rows_without_a_fixed_place_are_joined(stored, no_broadcasts):
     assert found(flagged(stored.distinct())) == expected(set(ROWS))
 
 
-def test_a_folder_beyond_arrow_is_joined(stored, no_broadcasts, monkeypatch, caplog):
-    monkeypatch.setattr(type(stored), "inputFiles", lambda table: ["elsewhere://flags/bucket=0/part.parquet"])
-    assert found(flagged(stored)) == expected(ROWS)
-    assert "Arrow cannot open" in caplog.text
-
-
-def test_deduplication_with_fetched_flags_keeps_one_row_per_text(stored, no_broadcasts):
+def test_deduplication_with_shuffled_flags_keeps_one_row_per_text(stored, no_broadcasts):
     by_id = sorted(ROWS, key=lambda row: (row[0] is None, row[0]), reverse=True)
     survivors = {row[1]: row for row in by_id}
     assert Counter(map(tuple, tidy(drop_exact_duplicates)(stored).collect())) == Counter(survivors.values())

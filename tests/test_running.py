@@ -10,8 +10,6 @@ from upkeep import cli
 from upkeep.jobs import JOBS
 from upkeep.session import run_all
 from upkeep.sources.workspace import (
-    is_parquet_scan,
-    keep_alive,
     materialize,
     materialize_with,
     shared_folder,
@@ -63,18 +61,6 @@ def test_a_job_leaves_only_the_working_tables_that_its_result_reads(spark):
     assert sorted(result.collect()) == [(0, 2), (1, 2), (2, 2)] and given.count() == 3
 
 
-def test_a_table_that_is_kept_alive_stays_without_being_scanned(spark):
-    result = tidy(lambda: keep_alive(spark.range(2), store(spark.range(0), "aside")))()
-    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("upkeep-*/aside-*"))
-    assert result.count() == 2 and "FileScan" not in result._jdf.queryExecution().executedPlan().toString()
-
-
-def test_only_projections_and_filters_leave_a_parquet_scan(spark):
-    table = store(spark.range(3), "numbers")
-    assert is_parquet_scan(table) and is_parquet_scan(table.where("id > 0").selectExpr("id + 1"))
-    assert not any(map(is_parquet_scan, (spark.range(3), table.distinct(), table.limit(1), table.union(table))))
-
-
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

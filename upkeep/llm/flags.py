@@ -1,96 +1,18 @@
-"""Bringing flags that were worked out on narrow rows back to the documents, without moving their texts.
-
-A few flags are broadcast. More are filed in the shared folder under the blocks of the input files that hold their
-keys, and each task of the next scan fetches those of its own blocks. So only keys are shuffled, at any size.
-"""
+"""Bringing flags that were worked out on narrow rows back to the documents."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache, partial
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.operators.joins import estimated_bytes, fits_broadcast, salted_join, sized_join
-from upkeep.session import shuffle_width
-from upkeep.sources.workspace import is_parquet_scan, keep_alive, store
-
-log = logging.getLogger(__name__)
-
-BLOCK_ROWS = 2**16
-BUCKET_BYTES = 128 * 2**20
-# A task reads only the row groups whose range of blocks holds its own.
-_ROW_GROUP_BYTES = 2**20
-
-
-def _block(docs: DataFrame) -> Column:
-    """A name for each run of `BLOCK_ROWS` rows of an input file, however the files are split among tasks."""
-    source = docs.metadataColumn("_metadata")
-    return F.xxhash64(source["file_path"], F.call_function("div", source["row_index"], F.lit(BLOCK_ROWS)))
-
-
-def _file_by_block(docs: DataFrame, key: Column, flags: DataFrame, buckets: int) -> DataFrame:
-    """A working table with each flag once for every block that holds its key."""
-    places = store(docs.select(_block(docs).alias("block"), key.alias("key")).distinct(), "places")
-    placed = salted_join(places, flags, ["key"]).withColumn("bucket", F.pmod("block", F.lit(buckets)))
-    ordered = placed.repartition(buckets, "bucket").sortWithinPartitions("bucket", "block")
-    return store(ordered, "flags", "bucket", {"parquet.block.size": _ROW_GROUP_BYTES})
-
-
-def _arrow_reaches(uri: str) -> bool:
-    try:
-        files, path = FileSystem.from_uri(uri)
-        return files.get_file_info(path).type == FileType.File
-    except (pa.ArrowException, OSError):
-        return False
-
-
-def _read_block(files: Mapping[str, Sequence[str]], buckets: int, block: int) -> list[pa.Table]:
-    located = map(FileSystem.from_uri, files.get(f"bucket={block % buckets}", ()))
-    read = partial(pq.read_table, columns=["key", "flag"], filters=pc.field("block") == block, use_threads=False)
-    return [read(path, filesystem=system) for system, path in located]
-
-
-def _fetched_flag(uris: Sequence[str], buckets: int, block: Column, key: Column) -> Column:
-    files: dict[str, list[str]] = {}
-    for uri in uris:
-        files.setdefault(uri.split("/")[-2], []).append(uri)
-
-    @F.arrow_udf("boolean")
-    def fetch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        read = lru_cache(maxsize=1)(partial(_read_block, files, buckets))
-        for blocks, keys in batches:
-            if parts := [part for each in pc.unique(blocks).to_pylist() for part in read(each)]:
-                listed = pa.concat_tables(parts)
-                yield listed["flag"].take(pc.index_in(keys, listed["key"])).combine_chunks()
-            else:
-                yield pa.nulls(len(keys), pa.bool_())
-
-    return fetch(block, key)
+from upkeep.operators.joins import estimated_bytes, sized_join
 
 
 def flag_documents(docs: DataFrame, key: Column, flags: DataFrame) -> DataFrame:
     """Each row of `docs` as the struct `document`, with its `key` and that key's `flag`, or null if it has none.
 
     `flags` is a working table with a boolean `flag` for each distinct `key`, a string or an integer that is not
-    null. The texts are shuffled only if the flags are too many to broadcast and cannot be fetched either: when
-    `docs` is more than a projected and filtered Parquet table, or the shared folder is beyond Arrow's file
-    systems. The rows are the same in every case.
+    null. A few flags are broadcast. For more, the documents are shuffled once, with their frequent keys salted.
     """
     (size,) = flags.agg(estimated_bytes(flags)).first()
-    columns = key.alias("key"), F.struct("*").alias("document")
-    if not fits_broadcast(size) and is_parquet_scan(docs):
-        buckets = max(shuffle_width(docs.sparkSession), -(-size // BUCKET_BYTES))
-        filed = _file_by_block(docs, key, flags, buckets)
-        uris = filed.inputFiles()
-        if all(map(_arrow_reaches, uris[:1])):
-            flag = _fetched_flag(uris, buckets, _block(docs), key)
-            return keep_alive(docs.select(*columns, flag.alias("flag")), filed)
-        log.warning("Arrow cannot open %s, so the documents are shuffled to meet their flags", uris[0])
-    return sized_join(docs.select(*columns), flags, size, ["key"], "left")
+    return sized_join(docs.select(key.alias("key"), F.struct("*").alias("document")), flags, size, ["key"], "left")

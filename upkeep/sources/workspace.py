@@ -86,20 +86,6 @@ def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, lis
     return table, list(table.agg(*aggregates).first())
 
 
-def keep_alive(df: DataFrame, table: DataFrame) -> DataFrame:
-    """`df`, counted as a reader of a working table whose files its tasks open by themselves."""
-    # The optimizer removes this condition; `tidy` looks at the plan before it does.
-    return df.where(F.lit(True) | table.exists())
-
-
-def is_parquet_scan(df: DataFrame) -> bool:
-    """Whether `df` only projects and filters Parquet files, so that each row has the same place in every scan."""
-    plan = df._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-
-
 def _folders_read(df: DataFrame) -> set[str]:
     """The checkpoints and the folders of files that `df` reads, also in subqueries."""
 
