@@ -1,8 +1,8 @@
 """One unpruned regression tree, every split of which is the best over all rows and all thresholds.
 
 Nodes with too many rows for a task are split level by level, from running sums along each feature's distinct
-values. Below them, a task grows each branch by the same rule. So where the line between the two lies changes the
-plan, and never the tree.
+values. A histogram first rules out the ranges of values in which the best split cannot lie. Below those nodes, a task
+grows each branch by the same rule. So where the line between the two lies changes the plan, and never the tree.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.arrays import matrix, vector
@@ -21,38 +21,75 @@ from upkeep.functions.trees import Trees, separating
 from upkeep.models.forest import BRANCH_SCHEMA, Forest, branch_rows
 from upkeep.operators.cells import cell_capacity, per_cell, with_cells
 from upkeep.operators.columns import elements
-from upkeep.operators.ordering import running_totals
+from upkeep.operators.joins import estimated_bytes, sized_join
 from upkeep.operators.points import Points
 from upkeep.sources.outputs import OutputFolder
+from upkeep.sources.workspace import materialize_with
 
 # A task grows a branch on this many rows in less time than a pass over the table takes.
 LEAST_BRANCH_ROWS = 50_000
+_BLOCK = ("cell", "feature", "block")
+
+
+def _promising_blocks(along: DataFrame) -> DataFrame:
+    """The blocks of values that may hold the best split of a mixed cell, with the sums before them and in all.
+
+    A split gains excess^2 * n / (left * right), where the excess is by how much the left side's total exceeds its
+    share. Inside a block, the excess strays from the line between its ends by at most a quarter of the block's
+    rows times the range of its targets. A block is ruled out if that cannot match a split between two blocks.
+    """
+    blocks = along.groupBy(*_BLOCK).agg(
+        *(F.sum(name).alias(name) for name in ("weight", "total")),
+        *map(F.expr, ("min(total / weight) AS low", "max(total / weight) AS high", "min(value) AS first_value")),
+    )
+    cell, feature = Window.partitionBy("cell"), Window.partitionBy("cell", "feature").orderBy("block")
+    earlier = feature.rowsBetween(Window.unboundedPreceding, -1)
+    whole = feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    swept = blocks.withColumns(
+        {
+            "rows_before": F.zeroifnull(F.sum("weight").over(earlier)),
+            "sum_before": F.zeroifnull(F.sum("total").over(earlier)),
+            "total_rows": F.sum("weight").over(whole),
+            "total_sum": F.sum("total").over(whole),
+            "value_after": F.lead("first_value").over(feature),
+        }
+    )
+    n, start, weight = (F.col(name).cast("double") for name in ("total_rows", "rows_before", "weight"))
+    mean, end = F.col("total_sum") / n, start + weight
+    at_start, at_end = F.abs(swept.sum_before - start * mean), F.abs(swept.sum_before + swept.total - end * mean)
+    # The last term leaves room for `EVENNESS` and for rounding.
+    most = F.greatest(at_start, at_end) + weight * (swept.high - swept.low) / 4 + n * EVENNESS * (1 + F.abs(mean))
+    reached = F.zeroifnull(F.max(F.try_divide(at_end * at_end, end * (n - end))).over(cell))
+    promising = most * most >= reached * F.least(start * (n - start), end * (n - end))
+    mixed = F.min("low").over(cell) < F.max("high").over(cell)
+    kept = swept.withColumn("kept", mixed & promising).where("kept")
+    return kept.select(*_BLOCK, "rows_before", "sum_before", "total_rows", "total_sum", "value_after")
 
 
 def _best_splits(located: DataFrame, blocks_per_unit: int) -> list[Row]:
     """For each `cell` whose examples differ in their mean target, the split that lowers the squared error most."""
-    mean = F.col("total") / F.col("weight")
     along = located.select("cell", "weight", "total", elements("features", "feature", "value"))
-    values = along.groupBy("cell", "feature", "value").agg(
-        *(F.sum(name).alias(name) for name in ("weight", "total")), F.min(mean).alias("low"), F.max(mean).alias("high")
-    )
-    swept = running_totals(
-        values,
-        ["cell", "feature"],
-        ["value"],
-        {"rows": F.col("weight"), "sum": F.col("total")},
-        block=F.floor(F.col("value") * blocks_per_unit),
-        look_ahead=["value"],
+    along = along.withColumn("block", F.floor(F.col("value") * blocks_per_unit))
+    blocks = _promising_blocks(along)
+    blocks, (size,) = materialize_with(blocks, estimated_bytes(blocks))
+    inside = sized_join(along, blocks.select(*_BLOCK), size, _BLOCK)
+    values = inside.groupBy(*_BLOCK, "value").agg(*(F.sum(name).alias(name) for name in ("weight", "total")))
+    within = Window.partitionBy(*_BLOCK).orderBy("value")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = sized_join(values, blocks, size, _BLOCK).withColumns(
+        {
+            "rows": F.col("rows_before") + F.sum("weight").over(so_far),
+            "sum": F.col("sum_before") + F.sum("total").over(so_far),
+            "next_value": F.coalesce(F.lead("value").over(within), "value_after"),
+        }
     )
     left, right = F.col("rows").cast("double"), (F.col("total_rows") - F.col("rows")).cast("double")
     means = F.array(F.col("sum") / left, F.try_divide(F.col("total_sum") - F.col("sum"), right))
     gap = F.abs(means[0] - means[1]) + EVENNESS
     loss = -(left * right / (left + right) * (gap * gap))
     split = F.struct(loss, "feature", "value", "next_value", F.array(left, right).alias("rows"), means.alias("means"))
-    best = swept.groupBy("cell").agg(
-        F.min(F.when(right > 0, split)).alias("split"), (F.min("low") < F.max("high")).alias("mixed")
-    )
-    return best.where("mixed").select("cell", "split.*").collect()
+    best = swept.where(right > 0).groupBy("cell").agg(F.min(split).alias("split"))
+    return best.select("cell", "split.*").collect()
 
 
 def _stump(split: Row) -> Trees:
