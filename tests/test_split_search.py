@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import points_of
+from upkeep.functions.trees import Trees
 from upkeep.models import regression_tree
 
 
@@ -25,3 +26,17 @@ def test_most_values_are_ruled_out_and_the_best_split_is_still_found(spark, monk
     place, feature = np.unravel_index(gains.argmax(), gains.shape)
     assert (split.feature, split.value, split.next_value) == (feature, *np.sort(points[:, feature])[place : place + 2])
     assert kept[0].count() <= 30
+
+
+def test_tasks_hand_on_sums_and_promising_values_instead_of_every_value(spark):
+    points = np.random.default_rng(0).uniform(-1, 1, (20_000, 3))
+    targets = 100 * (points[:, 2] > -0.3137)
+    examples = points_of(spark, points, weight=np.ones(20_000, int), total=targets).frame.coalesce(2)
+    runs, along = regression_tree._in_runs(examples), regression_tree._values_in(Trees.unsplit(1), [0], 25)
+    summaries = regression_tree._summaries(runs, along)
+    assert runs.count() <= 4 and summaries.count() <= 2 * 3 * 50
+    assert tuple(summaries.agg(F.sum("weight"), F.sum("total")).first()) == (60_000, 3 * targets.sum())
+    assert regression_tree._values_near(runs, along, regression_tree._promising_blocks(summaries)).count() < 6000
+    (split,) = regression_tree._best_splits(runs, 25)
+    sides = points[targets == 0, 2].max(), points[targets > 0, 2].min()
+    assert (split.feature, split.value, split.next_value) == (2, *sides)

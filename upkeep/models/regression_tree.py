@@ -8,40 +8,139 @@ grows each branch by the same rule. So where the line between the two lies chang
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from upkeep.functions.arrays import matrix, vector
+from upkeep.functions.arrays import matrix, matrix_column, vector
 from upkeep.functions.draws import SEED
 from upkeep.functions.regression_trees import EVENNESS, regression_trees
 from upkeep.functions.trees import Trees, separating
 from upkeep.models.forest import BRANCH_SCHEMA, Forest, branch_rows
 from upkeep.operators.cells import cell_capacity, per_cell, with_cells
-from upkeep.operators.columns import elements
 from upkeep.operators.joins import estimated_bytes, sized_join
-from upkeep.operators.points import Points
+from upkeep.operators.points import TASK_ROWS, Points
 from upkeep.sources.outputs import OutputFolder
-from upkeep.sources.workspace import materialize_with
+from upkeep.sources.workspace import materialize, materialize_with
 
 # A task grows a branch on this many rows in less time than a pass over the table takes.
 LEAST_BRANCH_ROWS = 50_000
+# A large table is cut into about this many branches, as long as each has at most this many rows.
+_BRANCHES = 32
+_MOST_BRANCH_ROWS = 250_000
+_EXAMPLES_AT_ONCE = 200_000
+# Tasks know the promising blocks by one bit for each of this many hash slots.
+_BLOCK_SLOTS = 2**22
 _BLOCK = ("cell", "feature", "block")
+_BLOCK_SUMMARY = {"weight": "sum", "total": "sum", "low": "min", "high": "max", "first_value": "min"}
 
+# Gives tables with a `value`, its `_BLOCK`, `weight` and `total` for each example and feature in some batches.
+_Values = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 
-def _promising_blocks(along: DataFrame) -> DataFrame:
+
+def _flat(column: pa.Array) -> np.ndarray:
+    return vector(column.flatten() if pa.types.is_list(column.type) else column)
+
+
+def _widened(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.result_type(numbers, np.int64), copy=False)
+
+
+def _sums_schema(examples: DataFrame) -> str:
+    """`weight` and `total` in 64 bits. Whole numbers stay whole."""
+    types = dict(examples.dtypes)
+    return ", ".join(f"{name} {'bigint' if 'int' in types[name] else 'double'}" for name in ("weight", "total"))
+
+
+def _numbers(examples: DataFrame) -> DataFrame:
+    return examples.select("features", "weight", "total")
+
+
+def _in_runs(examples: DataFrame) -> DataFrame:
+    """Many examples to a row, end to end in arrays, which a pass reads far faster than single rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([matrix_column(_flat(column)[None]) for column in batch.columns], batch.schema.names)
+
+    schema = examples.select("features", *(F.array(name).alias(name) for name in ("weight", "total"))).schema
+    return materialize(_numbers(examples).mapInArrow(pack, schema.toNullable()))
+
+
+def _values_in(trunk: Trees, cells: Sequence[int], blocks_per_unit: int) -> _Values:
+    """Reads examples, single or in runs, and keeps those that reach these leaves of the trunk."""
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            weight, total = (_widened(_flat(batch[name])) for name in ("weight", "total"))
+            points = _flat(batch["features"]).reshape(len(weight), -1)
+            for start in range(0, len(points), _EXAMPLES_AT_ONCE):
+                leaves = trunk.descend(points[start : start + _EXAMPLES_AT_ONCE], np.zeros(1, int))
+                own = start + np.flatnonzero(np.isin(leaves, cells))
+                shared = {"cell": leaves[own - start], "weight": weight[own], "total": total[own]}
+                for feature, value in enumerate(points[own].T.copy()):
+                    block = np.floor(value * blocks_per_unit).astype(int)
+                    yield pa.table({"feature": np.full(len(own), feature), "block": block, "value": value, **shared})
+
+    return values
+
+
+def _summaries(examples: DataFrame, values: _Values) -> DataFrame:
+    """The `_BLOCK_SUMMARY` of each block, in parts: a task sums up its own examples."""
+
+    def merged(parts: Sequence[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(_BLOCK, use_threads=False).aggregate(list(_BLOCK_SUMMARY.items()))
+        named = sums.rename_columns({f"{name}_{how}": name for name, how in _BLOCK_SUMMARY.items()})
+        return named.select([*_BLOCK, *_BLOCK_SUMMARY])
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for table in values(batches):
+            mean = vector(table["total"]) / vector(table["weight"])
+            columns = [*table.select([*_BLOCK, "weight", "total"]).columns, mean, mean, table["value"]]
+            parts.append(merged([pa.table(columns, [*_BLOCK, *_BLOCK_SUMMARY])]))
+            if sum(map(len, parts)) > TASK_ROWS:
+                yield from merged(parts).to_batches()
+                parts = []
+        if parts:
+            yield from merged(parts).to_batches()
+
+    keys = "cell bigint, feature bigint, block bigint"
+    schema = f"{keys}, {_sums_schema(examples)}, low double, high double, first_value double"
+    return _numbers(examples).mapInArrow(summarize, schema)
+
+
+def _slot(cell: Column | np.ndarray, feature: Column | np.ndarray, block: Column | np.ndarray) -> Column | np.ndarray:
+    # Spark and NumPy disagree on the remainders of negative numbers, so the sum is kept positive.
+    return (cell * 2_654_435_761 + feature * 40_503 + block % _BLOCK_SLOTS + _BLOCK_SLOTS) % _BLOCK_SLOTS
+
+
+def _values_near(examples: DataFrame, values: _Values, blocks: DataFrame) -> DataFrame:
+    """All values in the blocks, and the few others whose block shares a hash slot with one of them."""
+    wanted = np.zeros(_BLOCK_SLOTS, bool)
+    wanted[vector(blocks.select(_slot(*map(F.col, _BLOCK))).distinct().toArrow()[0])] = True
+    bits = np.packbits(wanted)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_wanted = np.unpackbits(bits).view(bool)
+        for table in values(batches):
+            yield from table.filter(is_wanted[_slot(*(vector(table[name]) for name in _BLOCK))]).to_batches()
+
+    schema = f"feature bigint, block bigint, value double, cell bigint, {_sums_schema(examples)}"
+    return _numbers(examples).mapInArrow(sift, schema)
+
+
+def _promising_blocks(summaries: DataFrame) -> DataFrame:
     """The blocks of values that may hold the best split of a mixed cell, with the sums before them and in all.
 
     A split gains excess^2 * n / (left * right), where the excess is by how much the left side's total exceeds its
     share. Inside a block, the excess strays from the line between its ends by at most a quarter of the block's
     rows times the range of its targets. A block is ruled out if that cannot match a split between two blocks.
     """
-    blocks = along.groupBy(*_BLOCK).agg(
-        *(F.sum(name).alias(name) for name in ("weight", "total")),
-        *map(F.expr, ("min(total / weight) AS low", "max(total / weight) AS high", "min(value) AS first_value")),
-    )
+    blocks = summaries.groupBy(*_BLOCK).agg(*(F.expr(f"{how}({x}) AS {x}") for x, how in _BLOCK_SUMMARY.items()))
     cell, feature = Window.partitionBy("cell"), Window.partitionBy("cell", "feature").orderBy("block")
     earlier = feature.rowsBetween(Window.unboundedPreceding, -1)
     whole = feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,13 +165,17 @@ def _promising_blocks(along: DataFrame) -> DataFrame:
     return kept.select(*_BLOCK, "rows_before", "sum_before", "total_rows", "total_sum", "value_after")
 
 
-def _best_splits(located: DataFrame, blocks_per_unit: int) -> list[Row]:
-    """For each `cell` whose examples differ in their mean target, the split that lowers the squared error most."""
-    along = located.select("cell", "weight", "total", elements("features", "feature", "value"))
-    along = along.withColumn("block", F.floor(F.col("value") * blocks_per_unit))
-    blocks = _promising_blocks(along)
+def _best_splits(
+    examples: DataFrame, blocks_per_unit: int, trunk: Trees | None = None, cells: Sequence[int] = (0,)
+) -> list[Row]:
+    """For each `cell` whose examples differ in their mean target, the split that lowers the squared error most.
+
+    The cells are leaves of `trunk`. Without one, all examples lie in cell 0.
+    """
+    along = _values_in(trunk or Trees.unsplit(1), cells, blocks_per_unit)
+    blocks = _promising_blocks(_summaries(examples, along))
     blocks, (size,) = materialize_with(blocks, estimated_bytes(blocks))
-    inside = sized_join(along, blocks.select(*_BLOCK), size, _BLOCK)
+    inside = _values_near(examples, along, blocks)
     values = inside.groupBy(*_BLOCK, "value").agg(*(F.sum(name).alias(name) for name in ("weight", "total")))
     within = Window.partitionBy(*_BLOCK).orderBy("value")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -102,9 +205,9 @@ def _trunk(examples: Points, capacity: int) -> tuple[Trees, list[int]]:
     """The top of the tree, and those of its leaves that exceed `capacity` rows because they need no split."""
     trunk, settled = Trees.unsplit(1), []
     crowded = [0] if examples.count > capacity else []
+    runs, blocks_per_unit = _in_runs(examples.frame) if crowded else None, math.isqrt(examples.count) // 16 + 1
     while crowded:
-        located = with_cells(examples.frame, trunk).where(F.col("cell").isin(crowded))
-        stumps = {split.cell: _stump(split) for split in _best_splits(located, math.isqrt(examples.count) // 16 + 1)}
+        stumps = {split.cell: _stump(split) for split in _best_splits(runs, blocks_per_unit, trunk, crowded)}
         settled += [cell for cell in crowded if cell not in stumps]
         first_new, trunk = len(trunk.left), trunk.grafted(stumps)
         crowded = (first_new + np.flatnonzero(trunk.weight[first_new:] > capacity)).tolist()
@@ -123,7 +226,8 @@ def fit_regression_tree(examples: Points, folder: OutputFolder, capacity: int |
     Each example has distinct standardized `features`, `weight` rows and their `total` target. Whole targets add
     up exactly, so ties go to the first feature and its lowest threshold whatever the order of the rows.
     """
-    trunk, settled = _trunk(examples, capacity or max(cell_capacity(examples.count), LEAST_BRANCH_ROWS))
+    branch_size = max(LEAST_BRANCH_ROWS, min(examples.count // _BRANCHES, _MOST_BRANCH_ROWS))
+    trunk, settled = _trunk(examples, capacity or max(cell_capacity(examples.count), branch_size))
     located = with_cells(examples.frame, trunk).select("cell", "features", "weight", "total")
     if settled:
         is_settled = F.col("cell").isin(settled)
